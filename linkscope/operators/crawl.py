@@ -134,6 +134,13 @@ class CrawlOutput:
     attempts: DataFrame
 
 
+def materialise_snapshot(spark: SparkSession, latest: DataFrame, path: str) -> str:
+    """Write the latest fetches once (unless already committed) for repeated joins."""
+    if not _Files(spark).committed(path):
+        latest.select("url", "status", "html", "error", "ok").write.mode("overwrite").parquet(path)
+    return path
+
+
 class _Files:
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -153,6 +160,7 @@ def crawl(
     out_root: str,
     state_root: str,
     link_rule: str = "project",
+    snapshot_path: str | None = None,
 ) -> CrawlOutput:
     """Crawl every request over the snapshot ``latest``; write and return the results.
 
@@ -160,12 +168,13 @@ def crawl(
     ``<out_root>/attempts``, partitioned by ``run_id`` with dynamic partition
     overwrite, so rerunning a run replaces its rows and leaves other runs
     alone. ``state_root`` holds the per-level state; pass the same folder
-    again to resume a stopped crawl.
+    again to resume a stopped crawl. The snapshot is materialised once under
+    ``state_root`` unless ``snapshot_path`` names a copy written earlier by
+    :func:`materialise_snapshot`, which several crawls can then share.
     """
     files = _Files(spark)
-    snapshot_path = f"{state_root}/snapshot"
-    if not files.committed(snapshot_path):
-        latest.select("url", "status", "html", "error", "ok").write.mode("overwrite").parquet(snapshot_path)
+    if snapshot_path is None:
+        snapshot_path = materialise_snapshot(spark, latest, f"{state_root}/snapshot")
     snapshot = spark.read.parquet(snapshot_path)
 
     requests_path = f"{state_root}/requests"

@@ -34,3 +34,18 @@ def stored_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_appearances(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_appearances")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``<folder>/<name>.parquet`` files read as a stream, new files as they land.
+
+    Only files named like the table are picked up, so the table can share its
+    folder with others.
+    """
+    reader = (
+        spark.readStream.schema(schemas.TABLES[name])
+        .option("pathGlobFilter", f"{name}.parquet")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder.rstrip("/"))
