@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLASH = F.lit("/")
-
 # Scheme and authority at the start of a URL, as written.
 ORIGIN_PATTERN = r"^([A-Za-z][A-Za-z0-9+.\-]*)://[^/?#]*"
 
@@ -44,7 +42,7 @@ def is_valid_link(cut: Column) -> Column:
 
 
 def strip_trailing_slashes(value: Column) -> Column:
-    return F.rtrim(value, SLASH)
+    return F.rtrim(value, F.lit("/"))
 
 
 def resolve_link(page_url: Column, cut: Column) -> Column:

@@ -19,12 +19,16 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SCAN_TYPE = "hrefs array<string>, images int"
+SCAN_TYPE = T.StructType([
+    T.StructField("hrefs", T.ArrayType(T.StringType())),
+    T.StructField("images", T.IntegerType()),
+])
 
 
 class _MarkupScanner(HTMLParser):
