@@ -116,3 +116,12 @@ def score_pages(spark: SparkSession, folder: str) -> DataFrame:
     model = store.load_model()
     features = page_features(S.ok_pages(web_fetches(spark, folder)))
     return M.score(model, features).select("url", "prediction")
+
+
+def training_set_labels(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Smallest and largest label of the training part."""
+    rows = M.assign_split(
+        join_training_set(stored_features(spark, folder), stored_appearances(spark, folder))
+    ).where(F.col("part") == "train")
+    row = rows.agg(F.min("appearances"), F.max("appearances")).first()
+    return row[0], row[1]
