@@ -101,9 +101,12 @@ def fetch_urls(urls: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def fetch_level(frontier: DataFrame, latest: DataFrame, level: int, link_rule: str = "project") -> DataFrame:
-    """Fetch and measure one level: one row per (run_id, url) of the frontier."""
-    fetched = fetch_urls(frontier.select("url").distinct(), latest)
+def fetch_level(frontier: DataFrame, fetch, level: int, link_rule: str = "project") -> DataFrame:
+    """Fetch and measure one level: one row per (run_id, url) of the frontier.
+
+    ``fetch`` maps a table of distinct URLs to ``url, status, html, error, ok``.
+    """
+    fetched = fetch(frontier.select("url").distinct())
     ok = features_from_scan(scan_pages(fetched.where("ok")), link_rule)
     failed = fetched.where(~F.col("ok"))
     for c in ["links", *FEATURE_COLUMNS]:
@@ -161,9 +164,15 @@ def crawl(
     state_root: str,
     link_rule: str = "project",
     snapshot_path: str | None = None,
+    fetcher=None,
 ) -> CrawlOutput:
     """Crawl every request over the snapshot ``latest``; write and return the results.
 
+    With ``fetcher`` (a function from a table of URLs to ``url, status, html,
+    error, ok``, such as :func:`linkscope.sources.http.fetch_pages`) the crawl
+    fetches live instead of reading a snapshot; every level is written as soon
+    as it is fetched, so no page is fetched again when later stages rerun.
+
     Writes ``<out_root>/features``, ``<out_root>/appearances`` and
     ``<out_root>/attempts``, partitioned by ``run_id`` with dynamic partition
     overwrite, so rerunning a run replaces its rows and leaves other runs
@@ -173,9 +182,13 @@ def crawl(
     :func:`materialise_snapshot`, which several crawls can then share.
     """
     files = _Files(spark)
-    if snapshot_path is None:
-        snapshot_path = materialise_snapshot(spark, latest, f"{state_root}/snapshot")
-    snapshot = spark.read.parquet(snapshot_path)
+    if fetcher is None:
+        if snapshot_path is None:
+            snapshot_path = materialise_snapshot(spark, latest, f"{state_root}/snapshot")
+        snapshot = spark.read.parquet(snapshot_path)
+
+        def fetcher(urls: DataFrame) -> DataFrame:
+            return fetch_urls(urls, snapshot)
 
     requests_path = f"{state_root}/requests"
     if not files.committed(requests_path):
@@ -204,7 +217,7 @@ def crawl(
         if frontier.isEmpty():
             break
         if not files.committed(level_path(k)):
-            fetch_level(frontier, snapshot, k, link_rule).write.mode("overwrite").parquet(level_path(k))
+            fetch_level(frontier, fetcher, k, link_rule).write.mode("overwrite").parquet(level_path(k))
         levels.append(level_path(k))
         k += 1
 

@@ -65,9 +65,9 @@ def start(requests: DataFrame, initial_features: DataFrame, latest: DataFrame, o
         initial = spark.read.schema(schemas.FEATURES).parquet(initial_path)
         appended = _read_partitions(spark, appended_path, _appended_schema(), batch_id)
         store = initial.unionByName(appended.drop("batch_id"))
-        keyed = batch.withColumn("url", F.col("url"))
+        features_requests = batch.where(F.col("endpoint") == "features")
         classified = classify_requests(
-            keyed, store, spark.createDataFrame([], schemas.APPEARANCES), latest
+            features_requests, store, spark.createDataFrame([], schemas.APPEARANCES), latest
         )
         write_batch_partition(rejected_requests(classified), rejected_path, batch_id)
 
