@@ -127,3 +127,21 @@ def duplicate_link_pages(page_links: DataFrame) -> DataFrame:
         )
         .where(F.col("distinct_links") < F.col("links_count"))
     )
+
+
+def host_link_graph(page_links: DataFrame) -> DataFrame:
+    """Links aggregated to host pairs: src_host, dst_host, links and pages.
+
+    ``links`` counts link elements from pages of src_host to targets on
+    dst_host; ``pages`` counts the distinct source pages among them. Hosts
+    follow :func:`link_host` (null without '://'). The per-page partial
+    counts are taken first, so the second aggregate sees one row per
+    (page, host pair).
+    """
+    edges = link_edges(page_links).select(
+        "src", link_host("src").alias("src_host"), link_host("dst").alias("dst_host")
+    )
+    per_page = edges.groupBy("src_host", "dst_host", "src").agg(F.count("*").alias("n"))
+    return per_page.groupBy("src_host", "dst_host").agg(
+        F.sum("n").alias("links"), F.count("*").alias("pages")
+    )

@@ -119,3 +119,35 @@ def failed_linked_pages(spark: SparkSession, folder: str) -> DataFrame:
     appearances = L.link_appearances(links_of_pages(S.ok_pages(fetches)))
     failed = S.latest_outcomes(fetches).where(~F.col("ok")).select("url", "status", "error")
     return appearances.join(failed, "url").select("url", "status", "error", "appearances")
+
+
+def host_link_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Site-level link graph: links and linking pages per (source host, target host)."""
+    return L.host_link_graph(_page_links(spark, folder))
+
+
+def page_link_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Links added and removed between each URL's previous and latest ok fetch.
+
+    One row per (url, link, change) with change 'added' or 'removed'; a link
+    whose multiplicity changed appears with the difference as ``times``.
+    """
+    from ..functions.links import project_links
+    from ..functions.markup import scan_markup
+
+    pairs = S.latest_two_ok_fetches(web_fetches(spark, folder))
+    both = pairs.select(
+        "url",
+        project_links(F.col("url"), scan_markup("latest_html").getField("hrefs")).alias("new"),
+        project_links(F.col("url"), scan_markup("previous_html").getField("hrefs")).alias("old"),
+    )
+    counted = both.select("url", F.explode("new").alias("link"), F.lit(1).alias("d")).unionByName(
+        both.select("url", F.explode("old").alias("link"), F.lit(-1).alias("d"))
+    )
+    net = counted.groupBy("url", "link").agg(F.sum("d").alias("net")).where(F.col("net") != 0)
+    return net.select(
+        "url",
+        "link",
+        F.when(F.col("net") > 0, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
+        F.abs("net").cast("bigint").alias("times"),
+    )

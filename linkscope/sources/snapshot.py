@@ -112,3 +112,31 @@ def quarantine_fetches(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
         .dropDuplicates(["fetch_id"])
     )
     return passed, quarantined
+
+
+def latest_two_ok_fetches(fetches: DataFrame) -> DataFrame:
+    """url, html of its latest ok fetch and html of the ok fetch before it.
+
+    Only URLs with at least two distinct ok fetches appear. Both fetch keys
+    are found with slim aggregates (no markup moves), and the two bodies are
+    then picked by fetch_id, so a URL fetched constantly is never gathered
+    into one task.
+    """
+    ok_rows = fetches.where(is_ok()).select("url", "fetch_id", "fetched_at")
+    key = F.struct("fetched_at", "fetch_id")
+    newest = ok_rows.groupBy("url").agg(F.max(key).alias("k1"))
+    older = (
+        ok_rows.join(newest, "url")
+        .where(key < F.col("k1"))
+        .groupBy("url")
+        .agg(F.max(key).alias("k0"))
+    )
+    pairs = newest.join(older, "url").select(
+        "url", F.col("k1.fetch_id").alias("latest_id"), F.col("k0.fetch_id").alias("previous_id")
+    )
+    bodies = fetches.where(is_ok()).select("fetch_id", "html").dropDuplicates(["fetch_id"])
+    return (
+        pairs.join(bodies.withColumnRenamed("fetch_id", "latest_id").withColumnRenamed("html", "latest_html"), "latest_id")
+        .join(bodies.withColumnRenamed("fetch_id", "previous_id").withColumnRenamed("html", "previous_html"), "previous_id")
+        .select("url", "latest_html", "previous_html")
+    )

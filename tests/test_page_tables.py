@@ -127,3 +127,40 @@ def test_approximate_statistics(spark, table):
             assert t in listed
     keys = [(-r.estimate, r.url) for r in top]
     assert keys == sorted(keys)
+
+
+def test_host_link_graph(spark, table):
+    folder, _, _, ok = table
+    pl = brute.page_links(ok)
+
+    def host(t):
+        return t.split("://", 1)[1].split("/")[0] if "://" in t else None
+
+    agg = {}
+    for u, ls in pl.items():
+        for t in ls:
+            key = (host(u), host(t))
+            links_n, pages_set = agg.get(key, (0, set()))
+            agg[key] = (links_n + 1, pages_set | {u})
+    expected = [(a, b, n, len(p)) for (a, b), (n, p) in agg.items()]
+    assert_same_rows(links.host_link_graph(spark, folder), expected)
+
+
+def test_page_link_changes(spark, table):
+    folder, rows, _, _ = table
+    oks = {}
+    for r in rows:
+        if r["status"] == 200 and r["html"] is not None:
+            oks.setdefault(r["url"], {})[r["fetch_id"]] = r
+    expected = []
+    for url, by_id in oks.items():
+        ordered = sorted(by_id.values(), key=lambda r: (r["fetched_at"], r["fetch_id"]))
+        if len(ordered) < 2:
+            continue
+        new = Counter(brute.page_links({url: ordered[-1]["html"]})[url])
+        old = Counter(brute.page_links({url: ordered[-2]["html"]})[url])
+        for link in set(new) | set(old):
+            d = new[link] - old[link]
+            if d:
+                expected.append((url, link, "added" if d > 0 else "removed", abs(d)))
+    assert_same_rows(links.page_link_changes(spark, folder), expected)
