@@ -16,9 +16,19 @@ from .links import ranked
 LOOKUP_ENDPOINTS = ["features", "prediction"]
 
 
+def deduplicated(requests: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per request_id, keeping ``columns``.
+
+    Repeated deliveries of a request are identical rows, so a hash distinct
+    over the kept columns removes them; filters on those columns (such as an
+    endpoint list) are pushed below it to the scan.
+    """
+    return requests.select(*columns).distinct()
+
+
 def normalize_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id: endpoint, url, key, requested_at and valid."""
-    once = requests.dropDuplicates(["request_id"])
+    once = deduplicated(requests, ["request_id", "endpoint", "url", "requested_at"])
     key = request_key("url")
     return once.select(
         "request_id",
@@ -32,10 +42,10 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
 
 def requested_keys(requests: DataFrame, endpoints: list[str] | None = None) -> DataFrame:
     """request_id, endpoint and key of every distinct request with a non-empty key."""
-    clean = normalize_requests(requests)
     if endpoints is not None:
-        clean = clean.where(F.col("endpoint").isin(endpoints))
-    return clean.where(has_key("key")).select("request_id", "endpoint", "key")
+        requests = requests.where(F.col("endpoint").isin(endpoints))
+    once = deduplicated(requests, ["request_id", "endpoint", "url"])
+    return once.select("request_id", "endpoint", request_key("url").alias("key")).where(has_key("key"))
 
 
 def key_demand(keys: DataFrame) -> DataFrame:
@@ -72,34 +82,26 @@ def lookup_urls(requests: DataFrame, features: DataFrame, appearances: DataFrame
 
 def lookup_misses(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Keys of features and prediction requests with no stored features row."""
-    keys = requested_keys(requests, LOOKUP_ENDPOINTS)
-    missing = keys.join(
-        features.select(F.col("url").alias("key")), "key", "left_anti"
-    )
-    return key_demand(missing)
+    demand = key_demand(requested_keys(requests, LOOKUP_ENDPOINTS))
+    return demand.join(features.select("url"), "url", "left_anti")
 
 
-def classify_requests(
-    requests: DataFrame,
-    features: DataFrame,
-    answers: DataFrame,
-    outcomes: DataFrame,
-) -> DataFrame:
-    """Every features/prediction request with its outcome.
+def with_outcome(keyed: DataFrame, features: DataFrame, answers: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Adds ``outcome`` to rows carrying ``endpoint`` and ``key``.
 
-    ``answers`` holds the URLs with a stored count (observed or predicted).
-    A stored answer is a features row for 'features', and a features row or a
-    stored count for 'prediction'. Outcome is 'missing' (no key), 'stored',
-    'fetched' (no stored answer, latest fetch ok) or 'failed'.
+    ``answers`` holds the URLs with a stored count (observed or predicted),
+    ``outcomes`` the latest fetch of every URL with ``ok``. A stored answer is
+    a features row for 'features', and a features row or a stored count for
+    'prediction'. Outcome is 'missing' (no key), 'stored', 'fetched' (no
+    stored answer, latest fetch ok) or 'failed'.
     """
-    clean = normalize_requests(requests).where(F.col("endpoint").isin(LOOKUP_ENDPOINTS))
-    in_features = features.select(F.col("url").alias("key")).distinct().withColumn("has_features", F.lit(True))
-    in_answers = answers.select(F.col("url").alias("key")).distinct().withColumn("has_count", F.lit(True))
-    ok = outcomes.where("ok").select(F.col("url").alias("key")).withColumn("fetch_ok", F.lit(True))
+    def flag(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.col("url").alias("key")).distinct().withColumn(name, F.lit(True))
+
     joined = (
-        clean.join(in_features, "key", "left")
-        .join(in_answers, "key", "left")
-        .join(ok, "key", "left")
+        keyed.join(flag(features, "has_features"), "key", "left")
+        .join(flag(answers, "has_count"), "key", "left")
+        .join(flag(outcomes.where("ok"), "fetch_ok"), "key", "left")
     )
     stored = F.coalesce("has_features", F.lit(False)) | (
         (F.col("endpoint") == "prediction") & F.coalesce("has_count", F.lit(False))
@@ -110,7 +112,21 @@ def classify_requests(
         .when(F.coalesce("fetch_ok", F.lit(False)), F.lit("fetched"))
         .otherwise(F.lit("failed"))
     )
-    return joined.select("request_id", "endpoint", "url", "key", outcome.alias("outcome"))
+    return joined.withColumn("outcome", outcome).drop("has_features", "has_count", "fetch_ok")
+
+
+def _lookup_requests(requests: DataFrame) -> DataFrame:
+    lookups = requests.where(F.col("endpoint").isin(LOOKUP_ENDPOINTS))
+    once = deduplicated(lookups, ["request_id", "endpoint", "url"])
+    return once.withColumn("key", request_key("url"))
+
+
+def classify_requests(requests: DataFrame, features: DataFrame, answers: DataFrame,
+                      outcomes: DataFrame) -> DataFrame:
+    """Every distinct features/prediction request with its outcome (see :func:`with_outcome`)."""
+    return with_outcome(_lookup_requests(requests), features, answers, outcomes).select(
+        "request_id", "endpoint", "url", "key", "outcome"
+    )
 
 
 def rejected_requests(classified: DataFrame) -> DataFrame:
@@ -124,11 +140,19 @@ def rejected_requests(classified: DataFrame) -> DataFrame:
     )
 
 
-def request_hit_rate(classified: DataFrame) -> DataFrame:
-    """Per endpoint: requests and how many were missing, stored, fetched, failed."""
+def request_hit_rate(requests: DataFrame, features: DataFrame, answers: DataFrame,
+                     outcomes: DataFrame) -> DataFrame:
+    """Per endpoint: requests and how many were missing, stored, fetched, failed.
+
+    Requests are counted per (endpoint, key) before the storage lookups, so
+    the joins see one row per distinct key however often a URL was requested.
+    """
+    demand = _lookup_requests(requests).groupBy("endpoint", "key").agg(F.count("*").alias("n"))
+    judged = with_outcome(demand, features, answers, outcomes)
+
     def n(outcome: str):
-        return F.count(F.when(F.col("outcome") == outcome, 1)).alias(outcome)
+        return F.coalesce(F.sum(F.when(F.col("outcome") == outcome, F.col("n"))), F.lit(0)).alias(outcome)
 
-    return classified.groupBy("endpoint").agg(
-        F.count("*").alias("requests"), n("missing"), n("stored"), n("fetched"), n("failed")
+    return judged.groupBy("endpoint").agg(
+        F.sum("n").alias("requests"), n("missing"), n("stored"), n("fetched"), n("failed")
     )

@@ -110,7 +110,7 @@ def dangling_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Link targets never fetched at all, with their in-link counts."""
     fetches = web_fetches(spark, folder)
     appearances = L.link_appearances(links_of_pages(S.ok_pages(fetches)))
-    return appearances.join(fetches.select("url"), "url", "left_anti")
+    return appearances.join(fetches.select("url").distinct(), "url", "left_anti")
 
 
 def failed_linked_pages(spark: SparkSession, folder: str) -> DataFrame:

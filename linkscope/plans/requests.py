@@ -117,4 +117,9 @@ def rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per endpoint: requests answered by storage, by a fetch, or failed."""
-    return R.request_hit_rate(_classified(spark, folder))
+    return R.request_hit_rate(
+        lookup_requests(spark, folder),
+        stored_features(spark, folder),
+        stored_appearances(spark, folder),
+        S.latest_outcomes(web_fetches(spark, folder)),
+    )

@@ -95,10 +95,10 @@ def quarantine_fetches(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     # Copies of a fetch_id are identical, so the first copy is any one of them.
     # Counting per fetch_id is a partial-then-final aggregate on a bigint key.
-    copies = fetches.groupBy("fetch_id").agg(
-        F.count("*").alias("copies"),
-        F.first("url").alias("url"),
-        F.first(first_reason, ignorenulls=False).alias("reason"),
+    copies = (
+        fetches.select("fetch_id", "url", first_reason.alias("reason"))
+        .groupBy("fetch_id", "url", "reason")
+        .agg(F.count("*").alias("copies"))
     )
     repeated = copies.where(F.col("copies") > 1).select(
         "fetch_id", "url", F.lit("repeated_delivery").alias("reason")
