@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -60,6 +61,9 @@ def train_model(features: DataFrame, appearances: DataFrame, store: PageStore,
     test = rows.where(F.col("part") == "test").drop("part")
     predictions = M.score(model, test).select("url", "appearances", "prediction")
     err = M.rmse(predictions).first()
+    logging.getLogger("linkscope").info(
+        "forest saved to %s; test rows %s, test RMSE %s", path, err["rows"], err["rmse"]
+    )
     return TrainingReport(model, path, predictions, err["rmse"])
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import measures as M
 from ..operators import pages as P
+from ..operators.requests import requested_keys
+from ..schemas import FEATURE_COLUMNS, FEATURES
 from ..session import scratch_dir
 from ..sources import snapshot as S
-from ..sources.tables import web_fetches
+from ..sources.tables import lookup_requests, web_fetches
 
 
 def _ok_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,13 +87,7 @@ def page_features(spark: SparkSession, folder: str) -> DataFrame:
     """The features row of every ok page, written as a table and read back."""
     out = scratch_dir(spark, "page-features")
     _features(spark, folder).write.mode("overwrite").parquet(out)
-    return spark.read.schema(_features_schema()).parquet(out)
-
-
-def _features_schema():
-    from ..schemas import FEATURES
-
-    return FEATURES
+    return spark.read.schema(FEATURES).parquet(out)
 
 
 CHARACTERS_COUNT_SQL = f"SELECT url, CAST(length(html) AS INTEGER) AS characters_count FROM ({OK_PAGES_SQL}) p"
@@ -98,9 +95,7 @@ CHARACTERS_COUNT_SQL = f"SELECT url, CAST(length(html) AS INTEGER) AS characters
 
 def characters_count(spark: SparkSession, folder: str) -> DataFrame:
     """Code points of each ok page's raw markup."""
-    from ..functions.measures import characters_count as chars
-
-    return _ok_pages(spark, folder).select("url", chars("html").alias("characters_count"))
+    return _ok_pages(spark, folder).select("url", M.characters_count("html").alias("characters_count"))
 
 
 URL_LENGTH_SQL = f"SELECT url, CAST(length(url) AS INTEGER) AS url_length FROM ({OK_PAGES_SQL}) p"
@@ -108,9 +103,7 @@ URL_LENGTH_SQL = f"SELECT url, CAST(length(url) AS INTEGER) AS url_length FROM (
 
 def url_length(spark: SparkSession, folder: str) -> DataFrame:
     """Code points of each ok page's URL."""
-    from ..functions.measures import url_length as ulen
-
-    return _ok_pages(spark, folder).select("url", ulen("url").alias("url_length"))
+    return _ok_pages(spark, folder).select("url", M.url_length("url").alias("url_length"))
 
 
 WORDS_COUNT_SQL = f"""
@@ -121,9 +114,7 @@ FROM ({OK_PAGES_SQL}) p
 
 def words_count(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of each ok page's markup split at U+0020 (spaces plus one)."""
-    from ..functions.measures import words_count as words
-
-    return _ok_pages(spark, folder).select("url", words("html").alias("words_count"))
+    return _ok_pages(spark, folder).select("url", M.words_count("html").alias("words_count"))
 
 
 def images_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,12 +152,7 @@ def results_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def features_for_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of the URLs requested at the features endpoint, from the snapshot."""
-    from ..operators.requests import requested_keys
-    from ..sources.tables import lookup_requests
-
     keys = requested_keys(lookup_requests(spark, folder), ["features"])
     pages = S.ok_pages(web_fetches(spark, folder))
     wanted = pages.join(keys.select(F.col("key").alias("url")).distinct(), "url", "left_semi")
-    from ..schemas import FEATURE_COLUMNS
-
     return P.page_features(wanted).select("url", *FEATURE_COLUMNS)

@@ -118,3 +118,64 @@ def test_store_versions_and_empty_tables(spark, tmp_dir):
     current = store.read("appearances")
     store.replace("appearances", current.groupBy("url").agg(F.sum("appearances").alias("appearances")))
     assert [tuple(r) for r in store.read("appearances").collect()] == [("u", 2)]
+
+
+def test_store_upkeep_jobs(spark, data_root):
+    from collections import Counter
+
+    from linkscope.operators import store as O
+    from linkscope.plans import store as plans
+    from tests import brute
+
+    folder = f"{data_root}/odd"
+    stored = [r.asDict() for r in spark.read.parquet(f"{folder}/stored_features.parquet").collect()]
+    counts = [r.asDict() for r in spark.read.parquet(f"{folder}/stored_appearances.parquet").collect()]
+    fetch_rows = [r.asDict() for r in spark.read.parquet(f"{folder}/web_fetches.parquet").collect()]
+    best = brute.latest(fetch_rows)
+    ok = {u: r["html"] for u, r in best.items() if r["status"] == 200 and r["html"] is not None}
+
+    # refresh: ok stored urls get one fresh row, the rest keep all their rows
+    refreshed = plans.refresh_stored_features(spark, folder)
+    stored_urls = {r["url"] for r in stored}
+    fresh = brute.features({u: ok[u] for u in stored_urls if u in ok})
+    expected = [(u, *v) for u, v in fresh.items()] + [
+        (r["url"], r["html"], list(r["links"]), r["characters_count"], r["images_count"],
+         r["links_count"], r["url_length"], r["words_count"])
+        for r in stored if r["url"] not in fresh
+    ]
+    from tests.compare import rows
+
+    assert rows(tuple(r) for r in refreshed.collect()) == rows(expected)
+    latest = spark.createDataFrame(
+        [(u, 1, None, 200, h, None, True) for u, h in ok.items()],
+        "url string, fetch_id long, fetched_at timestamp, status int, html string, error string, ok boolean",
+    )
+    again = O.refresh_features(refreshed, latest)
+    assert rows(tuple(r) for r in again.collect()) == rows(tuple(r) for r in refreshed.collect())
+
+    # merge: stored totals plus the snapshot's link elements
+    merged = {r.url: r.appearances for r in plans.merge_appearances(spark, folder).collect()}
+    total = Counter()
+    for r in counts:
+        total[r["url"]] += r["appearances"]
+    for links in brute.page_links(ok).values():
+        total.update(links)
+    assert merged == dict(total)
+
+    # compaction: one row per url in both tables
+    summary = {r.table: (r.rows_before, r.rows_after) for r in plans.compact_store(spark, folder).collect()}
+    assert summary["features"] == (len(stored), len(stored_urls))
+    assert summary["appearances"] == (len(counts), len({r["url"] for r in counts}))
+
+    # validation: recomputed measures against stored ones
+    got = {tuple(r) for r in plans.validate_stored_features(spark, folder).collect()}
+    exp = set()
+    names = ["characters_count", "images_count", "links_count", "url_length", "words_count"]
+    for r in stored:
+        html, links, *measures = brute.features({r["url"]: r["html"]})[r["url"]]
+        if Counter(links) != Counter(r["links"]):
+            exp.add((r["url"], "links", len(r["links"]), len(links)))
+        for name, value in zip(names, measures):
+            if value != r[name]:
+                exp.add((r["url"], name, r[name], value))
+    assert got == exp
