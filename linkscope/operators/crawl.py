@@ -107,11 +107,14 @@ def fetch_level(frontier: DataFrame, fetch, level: int, link_rule: str = "projec
     ``fetch`` maps a table of distinct URLs to ``url, status, html, error, ok``.
     """
     fetched = fetch(frontier.select("url").distinct())
-    ok = features_from_scan(scan_pages(fetched.where("ok")), link_rule)
-    failed = fetched.where(~F.col("ok"))
-    for c in ["links", *FEATURE_COLUMNS]:
-        failed = failed.withColumn(c, F.lit(None).cast(LEVEL_SCHEMA[c].dataType))
-    per_url = ok.unionByName(failed)
+    # One pass over the fetched URLs: failed ones carry no markup, so their
+    # scan is empty, and their links and measures are nulled.
+    measured = features_from_scan(scan_pages(fetched), link_rule)
+    per_url = measured.select(
+        "url", "ok", "status", "error",
+        F.when(F.col("ok"), F.col("html")).alias("html"),
+        *[F.when(F.col("ok"), F.col(c)).alias(c) for c in ["links", *FEATURE_COLUMNS]],
+    )
     level_rows = frontier.join(per_url, "url").withColumn("level", F.lit(level).cast("int"))
     return level_rows.select(*LEVEL_SCHEMA.fieldNames())
 
@@ -137,13 +140,51 @@ class CrawlOutput:
     attempts: DataFrame
 
 
-def materialise_snapshot(spark: SparkSession, latest: DataFrame, path: str) -> str:
-    """Write the latest fetches once (unless already committed) for repeated joins."""
-    if not _Files(spark).committed(path):
-        latest.select("url", "status", "html", "error", "ok").write.mode("overwrite").parquet(path)
+def materialise_snapshot(spark: SparkSession, latest: DataFrame, base: str, buckets: int | None = None) -> str:
+    """Write the latest fetches once as a table bucketed by url; return its folder.
+
+    Every crawl level joins its frontier with this table. Because the files
+    are bucketed by url, those joins shuffle only the frontier (or broadcast
+    it when AQE measures it small); the snapshot and its markup are never
+    moved again. The bucket count is part of the folder name, so a resumed
+    crawl reopens the same layout. An already committed snapshot is reused.
+    """
+    files = _Files(spark)
+    for child in files.children(base):
+        if child.startswith("buckets=") and files.committed(f"{base}/{child}"):
+            return f"{base}/{child}"
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{base}/buckets={n}"
+    (
+        latest.select("url", "status", "html", "error", "ok")
+        .repartition(n, "url")
+        .write.mode("overwrite")
+        .bucketBy(n, "url")
+        .option("path", path)
+        .saveAsTable(_snapshot_table(path))
+    )
     return path
 
 
+def _snapshot_table(path: str) -> str:
+    import hashlib
+
+    return "linkscope_snapshot_" + hashlib.md5(path.encode("utf-8")).hexdigest()[:16]
+
+
+def open_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The bucketed snapshot table at ``path``, registered in this session if needed."""
+    name = _snapshot_table(path)
+    n = int(path.rsplit("buckets=", 1)[1])
+    location = path.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} "
+        "(url STRING, status INT, html STRING, error STRING, ok BOOLEAN) USING parquet "
+        f"CLUSTERED BY (url) INTO {n} BUCKETS LOCATION '{location}'"
+    )
+    return spark.table(name)
+
+
 class _Files:
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -155,6 +196,13 @@ class _Files:
         p = self._Path(f"{path}/_SUCCESS")
         return p.getFileSystem(self._conf).exists(p)
 
+    def children(self, path: str) -> list[str]:
+        p = self._Path(path)
+        fs = p.getFileSystem(self._conf)
+        if not fs.exists(p):
+            return []
+        return [status.getPath().getName() for status in fs.listStatus(p)]
+
 
 def crawl(
     spark: SparkSession,
@@ -185,7 +233,7 @@ def crawl(
     if fetcher is None:
         if snapshot_path is None:
             snapshot_path = materialise_snapshot(spark, latest, f"{state_root}/snapshot")
-        snapshot = spark.read.parquet(snapshot_path)
+        snapshot = open_snapshot(spark, snapshot_path)
 
         def fetcher(urls: DataFrame) -> DataFrame:
             return fetch_urls(urls, snapshot)
