@@ -83,8 +83,9 @@ def pagerank(edges: DataFrame, pages: DataFrame | None = None, iterations: int =
                 (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank"),
             )
         )
-    result = ranks.select("url", "rank")
-    return result
+    nodes.unpersist()
+    weighted.unpersist()
+    return ranks.select("url", "rank")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -159,7 +160,10 @@ def hop_distances(seeds: DataFrame, adjacency: DataFrame, state_root: str,
     hop, so no hop's plan contains an earlier one.
     """
     spark = seeds.sparkSession
-    adj = _checkpoint(adjacency.select("src", "dst").distinct())
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Distinct edges stay cached and partitioned by source for every hop, so
+    # each hop shuffles only its (smaller) frontier to meet them.
+    adj = adjacency.select("src", "dst").distinct().repartition(n_parts, "src").cache()
     frontier = seeds.select("url").distinct()
     hop = 0
     paths = []
@@ -172,12 +176,13 @@ def hop_distances(seeds: DataFrame, adjacency: DataFrame, state_root: str,
             break
         reached = spark.read.parquet(*paths).select("url")
         frontier = (
-            adj.join(current.select(F.col("url").alias("src")), "src", "left_semi")
+            adj.join(current.select(F.col("url").alias("src")).distinct(), "src", "left_semi")
             .select(F.col("dst").alias("url"))
             .distinct()
             .join(reached, "url", "left_anti")
         )
         hop += 1
+    adj.unpersist()
     return spark.read.parquet(*paths)
 
 

@@ -66,8 +66,15 @@ def _stable_order(rows: DataFrame, partitions: int) -> DataFrame:
 
 
 def fit_forest(train: DataFrame, num_trees: int = 20, max_depth: int = 5, seed: int = 42,
-               partitions: int = 8, feature_cols: list[str] | None = None) -> PipelineModel:
-    """Fit the forest on training rows; an empty training part is an error."""
+               partitions: int | None = None, feature_cols: list[str] | None = None) -> PipelineModel:
+    """Fit the forest on training rows; an empty training part is an error.
+
+    Rows are hash-partitioned by url into ``partitions`` (default: the
+    session's shuffle partitions) and sorted, so bootstrapping, and with it
+    the forest, is reproducible for a fixed partition count.
+    """
+    if partitions is None:
+        partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if train.isEmpty():
         raise EmptyTrainingSetError(
             "the training part is empty: no stored features row has a stored in-link count"
