@@ -1,11 +1,9 @@
 """Training, evaluation, save and reload of the in-link count model."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkscope.operators import model as M
 from linkscope.plans import model as plans
-from linkscope.sources.store import PageStore
 
 
 def test_forest_beats_the_mean_and_stays_in_label_range(spark, sf001):
