@@ -17,6 +17,7 @@ runs reached it, and the result is joined back to the runs.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,21 +150,18 @@ def materialise_snapshot(spark: SparkSession, latest: DataFrame, base: str, buck
     moved again. The bucket count is part of the folder name, so a resumed
     crawl reopens the same layout. An already committed snapshot is reused.
     """
-    files = _Files(spark)
-    for child in files.children(base):
-        if child.startswith("buckets=") and files.committed(f"{base}/{child}"):
-            return f"{base}/{child}"
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path = f"{base}/buckets={n}"
-    (
-        latest.select("url", "status", "html", "error", "ok")
-        .repartition(n, "url")
-        .write.mode("overwrite")
-        .bucketBy(n, "url")
-        .option("path", path)
-        .saveAsTable(_snapshot_table(path))
-    )
-    return path
+
+    def write(path: str) -> None:
+        (
+            latest.select("url", "status", "html", "error", "ok")
+            .repartition(n, "url")
+            .write.bucketBy(n, "url")
+            .option("path", path)
+            .saveAsTable(_snapshot_table(path))
+        )
+
+    return _Files(spark).write_once(base, write, tag=f"b{n}")
 
 
 def _snapshot_table(path: str) -> str:
@@ -175,7 +173,7 @@ def _snapshot_table(path: str) -> str:
 def open_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The bucketed snapshot table at ``path``, registered in this session if needed."""
     name = _snapshot_table(path)
-    n = int(path.rsplit("buckets=", 1)[1])
+    n = int(path.rstrip("/").rsplit("/", 1)[1].split("-")[1][1:])
     location = path.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} "
@@ -201,7 +199,21 @@ class _Files:
         fs = p.getFileSystem(self._conf)
         if not fs.exists(p):
             return []
-        return [status.getPath().getName() for status in fs.listStatus(p)]
+        return sorted(status.getPath().getName() for status in fs.listStatus(p))
+
+    def write_once(self, step: str, write, tag: str = "") -> str:
+        """The committed attempt folder of ``step``, writing a new one if none exists.
+
+        Each attempt writes a fresh folder ``attempt-<tag>-<id>``; a step is
+        done once any attempt committed (``_SUCCESS``). A half-written
+        attempt left by a stopped run is ignored, never overwritten.
+        """
+        for child in self.children(step):
+            if child.startswith("attempt-") and self.committed(f"{step}/{child}"):
+                return f"{step}/{child}"
+        path = f"{step}/attempt-{tag}-{uuid.uuid4().hex[:12]}"
+        write(path)
+        return path
 
 
 def crawl(
@@ -238,35 +250,34 @@ def crawl(
         def fetcher(urls: DataFrame) -> DataFrame:
             return fetch_urls(urls, snapshot)
 
-    requests_path = f"{state_root}/requests"
-    if not files.committed(requests_path):
-        requests.select("run_id", "urls", "depth").write.mode("overwrite").parquet(requests_path)
-    runs = spark.read.parquet(requests_path)
+    runs_path = files.write_once(
+        f"{state_root}/requests",
+        lambda path: requests.select("run_id", "urls", "depth").write.parquet(path),
+    )
+    runs = spark.read.parquet(runs_path)
     max_depth = runs.agg(F.max("depth")).first()[0] or 0
 
-    def frontier_path(k: int) -> str:
-        return f"{state_root}/frontier/{k:05d}"
-
-    def level_path(k: int) -> str:
-        return f"{state_root}/levels/{k:05d}"
-
     levels: list[str] = []
     k = 0
     while k < max_depth:
-        if not files.committed(frontier_path(k)):
-            if k == 0:
-                frontier = seed_urls(runs).where(F.col("depth") > 0)
-            else:
-                previous = spark.read.schema(LEVEL_SCHEMA).parquet(level_path(k - 1))
-                visited = spark.read.schema(LEVEL_SCHEMA).parquet(*levels).select("run_id", "url")
-                frontier = next_frontier(previous, visited, k)
-            frontier.select(*FRONTIER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(frontier_path(k))
-        frontier = spark.read.schema(FRONTIER_SCHEMA).parquet(frontier_path(k))
+        if k == 0:
+            frontier = seed_urls(runs).where(F.col("depth") > 0)
+        else:
+            previous = spark.read.schema(LEVEL_SCHEMA).parquet(levels[-1])
+            visited = spark.read.schema(LEVEL_SCHEMA).parquet(*levels).select("run_id", "url")
+            frontier = next_frontier(previous, visited, k)
+        frontier_path = files.write_once(
+            f"{state_root}/frontier/{k:05d}",
+            lambda path: frontier.select(*FRONTIER_SCHEMA.fieldNames()).write.parquet(path),
+        )
+        frontier = spark.read.schema(FRONTIER_SCHEMA).parquet(frontier_path)
         if frontier.isEmpty():
             break
-        if not files.committed(level_path(k)):
-            fetch_level(frontier, fetcher, k, link_rule).write.mode("overwrite").parquet(level_path(k))
-        levels.append(level_path(k))
+        level_path = files.write_once(
+            f"{state_root}/levels/{k:05d}",
+            lambda path: fetch_level(frontier, fetcher, k, link_rule).write.parquet(path),
+        )
+        levels.append(level_path)
         k += 1
 
     if levels:

@@ -44,7 +44,7 @@ class PageStore:
         fs, p = self._fs_path(path)
         return fs.exists(p)
 
-    def _committed_versions(self, table: str) -> list[int]:
+    def _versions(self, table: str, committed_only: bool = True) -> list[int]:
         fs, p = self._fs_path(f"{self.root}/{table}")
         if not fs.exists(p):
             return []
@@ -52,10 +52,13 @@ class PageStore:
         for status in fs.listStatus(p):
             name = status.getPath().getName()
             if status.isDirectory() and name.isdigit():
-                if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                if not committed_only or fs.exists(status.getPath().suffix("/_SUCCESS")):
                     versions.append(int(name))
         return sorted(versions)
 
+    def _committed_versions(self, table: str) -> list[int]:
+        return self._versions(table)
+
     def _version_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/{version:08d}"
 
@@ -73,11 +76,15 @@ class PageStore:
         return self.spark.read.schema(schema).parquet(path)
 
     def replace(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` as the table's next version: one commit."""
-        versions = self._committed_versions(table)
+        """Write ``df`` as the table's next version: one commit.
+
+        The version number passes every existing folder, committed or not,
+        so a half-written version left by a stopped job is never reused.
+        """
+        versions = self._versions(table, committed_only=False)
         nxt = (versions[-1] + 1) if versions else 0
         path = self._version_path(table, nxt)
-        df.select(*TABLE_SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(path)
+        df.select(*TABLE_SCHEMAS[table].fieldNames()).write.parquet(path)
         return path
 
     def append(self, table: str, df: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 Each job takes a streaming DataFrame and output folders, and keeps its
 progress in a Structured Streaming checkpoint, so a restarted query resumes
-where it stopped. Outputs are keyed by micro-batch id and written with
-overwrite semantics, so a batch replayed after a failure replaces its own
-earlier output instead of adding to it.
+where it stopped. Micro-batch outputs are write-once folders keyed by batch
+id; readers take one committed attempt per batch, so a batch replayed after
+a failure neither adds to nor deletes what an earlier attempt wrote.
 """

@@ -16,17 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import crawl as C
-from .common import write_batch_partition
+from .common import exists, read_batches, write_batch
 
 LEDGER_SCHEMA = "run_id long, batch_id long"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def start(requests: DataFrame, latest: DataFrame, out_root: str, available_now: bool = True) -> StreamingQuery:
     """Start the query; crawl outputs land in ``<out_root>/runs``."""
     spark = requests.sparkSession
@@ -35,9 +29,8 @@ def start(requests: DataFrame, latest: DataFrame, out_root: str, available_now:
 
     def run(batch: DataFrame, batch_id: int) -> None:
         todo = batch.dropDuplicates(["run_id"])
-        if _exists(spark, ledger):
-            done = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("batch_id") < batch_id)
-            todo = todo.join(done.select("run_id"), "run_id", "left_anti")
+        done = read_batches(spark, ledger, LEDGER_SCHEMA, before=batch_id)
+        todo = todo.join(done.select("run_id"), "run_id", "left_anti")
         todo = todo.checkpoint(eager=True)
         C.crawl(
             spark,
@@ -47,7 +40,7 @@ def start(requests: DataFrame, latest: DataFrame, out_root: str, available_now:
             state_root=f"{out_root}/state/{batch_id:08d}",
             snapshot_path=snapshot,
         )
-        write_batch_partition(todo.select("run_id"), ledger, batch_id)
+        write_batch(todo.select("run_id"), ledger, batch_id)
 
     writer = (
         requests.writeStream.option("checkpointLocation", f"{out_root}/_checkpoint")
@@ -60,7 +53,7 @@ def start(requests: DataFrame, latest: DataFrame, out_root: str, available_now:
 def results(spark: SparkSession, out_root: str) -> C.CrawlOutput:
     def read(name, schema):
         path = f"{out_root}/runs/{name}"
-        if not _exists(spark, path):
+        if not exists(spark, path):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 

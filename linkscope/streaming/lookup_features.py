@@ -7,10 +7,11 @@ whose features row is then appended to the store. A key fetched in an
 earlier batch is found in the store and never fetched again.
 
 Appended rows, answers and rejected requests are written as the batch's own
-partition (``batch_id=N``), and batch N reads the store as the initial rows
-plus partitions of earlier batches only. A batch replayed after a crash
-therefore sees the same store and rewrites the same partitions: each fetched
-key lands in the store exactly once, across restarts and repeated deliveries.
+write-once folders, and batch N reads the store as the initial rows plus the
+committed output of earlier batches only. A batch replayed after a crash
+therefore sees the same store and produces the same rows, and readers take
+one attempt per batch: each fetched key lands in the store exactly once,
+across restarts and repeated deliveries.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from ..operators.pages import page_features
 from ..operators.requests import classify_requests, rejected_requests
 from ..plans.lookup import one_features_row
 from ..schemas import FEATURE_COLUMNS
-from .common import write_batch_partition
+from .common import committed_batches, read_batches, write_batch
 
 ANSWERS_SCHEMA = (
     "url string, characters_count int, images_count int, links_count int, "
@@ -39,15 +40,12 @@ def _appended_schema():
     return T.StructType(schemas.FEATURES.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def _read_partitions(spark: SparkSession, path: str, schema, before: int) -> DataFrame:
-    df = spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") < before)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _initial_copy(spark: SparkSession, initial_features: DataFrame, root: str) -> str:
+    """The committed copy of the initial store, written once per output folder."""
+    for path in committed_batches(spark, root):
+        return path
+    write_batch(initial_features, root, 0)
+    return committed_batches(spark, root)[0]
 
 
 def start(requests: DataFrame, initial_features: DataFrame, latest: DataFrame, out_root: str,
@@ -57,26 +55,24 @@ def start(requests: DataFrame, initial_features: DataFrame, latest: DataFrame, o
     appended_path = f"{out_root}/appended_features"
     answers_path = f"{out_root}/answers"
     rejected_path = f"{out_root}/rejected"
-    initial_path = f"{out_root}/initial_features"
-    if not _exists(spark, f"{initial_path}/_SUCCESS"):
-        initial_features.write.mode("overwrite").parquet(initial_path)
+    initial_path = _initial_copy(spark, initial_features, f"{out_root}/initial_features")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         initial = spark.read.schema(schemas.FEATURES).parquet(initial_path)
-        appended = _read_partitions(spark, appended_path, _appended_schema(), batch_id)
+        appended = read_batches(spark, appended_path, _appended_schema(), before=batch_id)
         store = initial.unionByName(appended.drop("batch_id"))
         features_requests = batch.where(F.col("endpoint") == "features")
         classified = classify_requests(
             features_requests, store, spark.createDataFrame([], schemas.APPEARANCES), latest
         )
-        write_batch_partition(rejected_requests(classified), rejected_path, batch_id)
+        write_batch(rejected_requests(classified), rejected_path, batch_id)
 
         keys = (
-            classified.where((F.col("endpoint") == "features") & F.col("outcome").isin("stored", "fetched"))
+            classified.where(F.col("outcome").isin("stored", "fetched"))
             .select(F.col("key").alias("url"))
             .distinct()
         )
-        earlier = _read_partitions(spark, answers_path, ANSWERS_SCHEMA, batch_id).select("url")
+        earlier = read_batches(spark, answers_path, ANSWERS_SCHEMA, before=batch_id).select("url")
         fresh = keys.join(earlier, "url", "left_anti")
         stored = one_features_row(initial.join(fresh, "url", "left_semi")).withColumn(
             "source", F.lit("stored")
@@ -86,11 +82,11 @@ def start(requests: DataFrame, initial_features: DataFrame, latest: DataFrame, o
             latest.where("ok").select("url", "html").join(misses, "url", "left_semi")
         )
         fetched = fetched.checkpoint(eager=True)
-        write_batch_partition(fetched, appended_path, batch_id)
+        write_batch(fetched, appended_path, batch_id)
         answers = stored.unionByName(
             fetched.select("url", *FEATURE_COLUMNS).withColumn("source", F.lit("fetched"))
         )
-        write_batch_partition(answers, answers_path, batch_id)
+        write_batch(answers, answers_path, batch_id)
 
     writer = (
         requests.writeStream.option("checkpointLocation", f"{out_root}/_checkpoint")
@@ -102,7 +98,7 @@ def start(requests: DataFrame, initial_features: DataFrame, latest: DataFrame, o
 
 def answers(spark: SparkSession, out_root: str) -> DataFrame:
     """Every answered key with its first answer."""
-    rows = spark.read.schema(ANSWERS_SCHEMA).parquet(f"{out_root}/answers")
+    rows = read_batches(spark, f"{out_root}/answers", ANSWERS_SCHEMA)
     first = rows.groupBy("url").agg(
         F.min_by(F.struct(*FEATURE_COLUMNS, "source"), "batch_id").alias("a")
     )
@@ -111,11 +107,11 @@ def answers(spark: SparkSession, out_root: str) -> DataFrame:
 
 def rejected(spark: SparkSession, out_root: str) -> DataFrame:
     """Every rejected request once, however often it was delivered."""
-    rows = spark.read.schema(REJECTED_SCHEMA).parquet(f"{out_root}/rejected")
+    rows = read_batches(spark, f"{out_root}/rejected", REJECTED_SCHEMA)
     return rows.groupBy("request_id").agg(
         F.min_by(F.struct("endpoint", "url", "reason"), "batch_id").alias("r")
     ).select("request_id", "r.endpoint", "r.url", "r.reason")
 
 
 def appended_features(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(_appended_schema()).parquet(f"{out_root}/appended_features")
+    return read_batches(spark, f"{out_root}/appended_features", _appended_schema())

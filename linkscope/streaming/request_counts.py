@@ -3,7 +3,7 @@
 Requests are deduplicated by ``request_id`` and keyed as in batch lookups;
 counts are kept per (hour window, key) in streaming state with no watermark,
 so a row however late still updates its window. Every micro-batch's updated
-counts are written as that batch's partition of a change table; a window's
+counts are written as that batch's folder of a change table; a window's
 current count is its row in the latest batch that updated it.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.keys import has_key, request_key
 from ..functions.shipping import ship_with_tasks
-from .common import write_batch_partition
+from .common import read_batches, write_batch
 
 ship_with_tasks(__name__)
 
@@ -50,7 +50,7 @@ def start(requests: DataFrame, out_root: str, available_now: bool = True) -> Str
     changes = f"{out_root}/changes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, changes, batch_id)
+        write_batch(batch, changes, batch_id)
 
     writer = (
         hourly_counts(requests)
@@ -64,9 +64,9 @@ def start(requests: DataFrame, out_root: str, available_now: bool = True) -> Str
 
 def current_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """window_start, url and requests as of the latest committed batch."""
-    changes = spark.read.schema(
-        "window_start timestamp, url string, requests long, batch_id long"
-    ).parquet(f"{out_root}/changes")
+    changes = read_batches(
+        spark, f"{out_root}/changes", "window_start timestamp, url string, requests long, batch_id long"
+    )
     latest = changes.groupBy("window_start", "url").agg(
         F.max_by("requests", "batch_id").alias("requests")
     )

@@ -139,5 +139,7 @@ def test_crawl_requests_stream_runs_each_run_once(spark, data_root, tmp_dir):
     batch = crawl.run_crawl(spark, folder)
     assert rows(tuple(r) for r in result.appearances.collect()) == rows(tuple(r) for r in batch.appearances.collect())
     assert rows(tuple(r) for r in result.features.collect()) == rows(tuple(r) for r in batch.features.collect())
-    ledger = spark.read.parquet(f"{out}/ledger")
+    from linkscope.streaming.common import read_batches
+
+    ledger = read_batches(spark, f"{out}/ledger", "run_id long, batch_id long")
     assert ledger.count() == ledger.select("run_id").distinct().count()
