@@ -1,7 +1,7 @@
 """Crawl requests run as they are submitted, each run exactly once.
 
 Every micro-batch crawls its requests whose ``run_id`` no earlier batch
-completed (a ledger of completed runs, written as each batch's partition),
+completed (a ledger of completed runs, written once per batch),
 with the batch crawl of :mod:`linkscope.operators.crawl`: outputs are
 partitioned by ``run_id`` and overwritten per run, and each batch keeps its
 own resumable level state. A batch replayed after a crash resumes its crawl
