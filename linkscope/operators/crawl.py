@@ -17,7 +17,6 @@ runs reached it, and the result is joined back to the runs.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from pyspark.sql import types as T
 
 from ..functions.keys import seed_items
 from ..schemas import FEATURE_COLUMNS
+from ..sources.files import Files
 from ..sources.snapshot import NO_SNAPSHOT_ROW
 from .pages import features_from_scan, scan_pages
 
@@ -161,7 +161,7 @@ def materialise_snapshot(spark: SparkSession, latest: DataFrame, base: str, buck
             .saveAsTable(_snapshot_table(path))
         )
 
-    return _Files(spark).write_once(base, write, tag=f"b{n}")
+    return Files(spark).write_once(base, write, tag=f"b{n}")
 
 
 def _snapshot_table(path: str) -> str:
@@ -183,39 +183,6 @@ def open_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.table(name)
 
 
-class _Files:
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def committed(self, path: str) -> bool:
-        p = self._Path(f"{path}/_SUCCESS")
-        return p.getFileSystem(self._conf).exists(p)
-
-    def children(self, path: str) -> list[str]:
-        p = self._Path(path)
-        fs = p.getFileSystem(self._conf)
-        if not fs.exists(p):
-            return []
-        return sorted(status.getPath().getName() for status in fs.listStatus(p))
-
-    def write_once(self, step: str, write, tag: str = "") -> str:
-        """The committed attempt folder of ``step``, writing a new one if none exists.
-
-        Each attempt writes a fresh folder ``attempt-<tag>-<id>``; a step is
-        done once any attempt committed (``_SUCCESS``). A half-written
-        attempt left by a stopped run is ignored, never overwritten.
-        """
-        for child in self.children(step):
-            if child.startswith("attempt-") and self.committed(f"{step}/{child}"):
-                return f"{step}/{child}"
-        path = f"{step}/attempt-{tag}-{uuid.uuid4().hex[:12]}"
-        write(path)
-        return path
-
-
 def crawl(
     spark: SparkSession,
     requests: DataFrame,
@@ -234,14 +201,14 @@ def crawl(
     as it is fetched, so no page is fetched again when later stages rerun.
 
     Writes ``<out_root>/features``, ``<out_root>/appearances`` and
-    ``<out_root>/attempts``, partitioned by ``run_id`` with dynamic partition
-    overwrite, so rerunning a run replaces its rows and leaves other runs
-    alone. ``state_root`` holds the per-level state; pass the same folder
-    again to resume a stopped crawl. The snapshot is materialised once under
+    ``<out_root>/attempts``, partitioned by ``run_id``, each once: a call
+    with an ``out_root`` whose outputs are committed returns them as they
+    are, and nothing is ever overwritten. ``state_root`` holds the
+    per-level state; pass the same folders again to resume a stopped crawl. The snapshot is materialised once under
     ``state_root`` unless ``snapshot_path`` names a copy written earlier by
     :func:`materialise_snapshot`, which several crawls can then share.
     """
-    files = _Files(spark)
+    files = Files(spark)
     if fetcher is None:
         if snapshot_path is None:
             snapshot_path = materialise_snapshot(spark, latest, f"{state_root}/snapshot")
@@ -297,14 +264,23 @@ def crawl(
         "appearances": (appearances, CRAWL_APPEARANCES_SCHEMA),
         "attempts": (attempts, ATTEMPTS_SCHEMA),
     }
-    read_back = {}
-    for name, (df, schema) in outputs.items():
-        path = f"{out_root}/{name}"
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(path)
-        )
-        read_back[name] = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    return CrawlOutput(read_back["features"], read_back["appearances"], read_back["attempts"])
+    for name, (df, _) in outputs.items():
+        files.write_once(f"{out_root}/{name}", lambda path, df=df: df.write.partitionBy("run_id").parquet(path))
+    return read_output(spark, out_root)
+
+
+def read_output(spark: SparkSession, out_root: str) -> CrawlOutput:
+    """The committed outputs of a crawl written to ``out_root`` (empty where none)."""
+    files = Files(spark)
+
+    def read(name: str, schema: T.StructType) -> DataFrame:
+        path = files.committed_attempt(f"{out_root}/{name}")
+        if path is None:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+    return CrawlOutput(
+        read("features", CRAWL_FEATURES_SCHEMA),
+        read("appearances", CRAWL_APPEARANCES_SCHEMA),
+        read("attempts", ATTEMPTS_SCHEMA),
+    )

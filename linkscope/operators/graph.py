@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from ..sources.files import Files
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -155,9 +156,10 @@ def hop_distances(seeds: DataFrame, adjacency: DataFrame, state_root: str,
 
     ``seeds`` has a ``url`` column (distance 0, whether or not it is ok);
     ``adjacency`` has (src, dst) edges of ok pages only, so only ok URLs are
-    expanded. Each hop's new URLs are written under ``state_root``; the set
-    of reached URLs is that folder, read back for the anti join of the next
-    hop, so no hop's plan contains an earlier one.
+    expanded. Each hop's new URLs are written once under ``state_root``; the
+    set of reached URLs is those folders, read back for the anti join of the
+    next hop, so no hop's plan contains an earlier one, and a rerun with the
+    same ``state_root`` resumes from the hops already committed.
     """
     spark = seeds.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -167,9 +169,10 @@ def hop_distances(seeds: DataFrame, adjacency: DataFrame, state_root: str,
     frontier = seeds.select("url").distinct()
     hop = 0
     paths = []
+    files = Files(spark)
     while True:
-        path = f"{state_root}/{hop:06d}"
-        frontier.select("url", F.lit(hop).cast("int").alias("hops")).write.mode("overwrite").parquet(path)
+        hop_rows = frontier.select("url", F.lit(hop).cast("int").alias("hops"))
+        path = files.write_once(f"{state_root}/{hop:06d}", lambda p, rows=hop_rows: rows.write.parquet(p))
         paths.append(path)
         current = spark.read.parquet(path)
         if current.isEmpty() or (max_hops is not None and hop >= max_hops):

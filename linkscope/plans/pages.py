@@ -78,15 +78,15 @@ def fetch_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """
     passed, quarantined = S.quarantine_fetches(web_fetches(spark, folder))
     out = scratch_dir(spark, "fetch-quarantine")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantined")
-    passed.write.mode("overwrite").parquet(f"{out}/passed")
+    quarantined.write.parquet(f"{out}/quarantined")
+    passed.write.parquet(f"{out}/passed")
     return spark.read.parquet(f"{out}/quarantined")
 
 
 def page_features(spark: SparkSession, folder: str) -> DataFrame:
     """The features row of every ok page, written as a table and read back."""
     out = scratch_dir(spark, "page-features")
-    _features(spark, folder).write.mode("overwrite").parquet(out)
+    _features(spark, folder).write.parquet(out)
     return spark.read.schema(FEATURES).parquet(out)
 
 
@@ -144,7 +144,7 @@ def results_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each ok page's features answer as compact JSON, written as JSON lines."""
     docs = P.results_json(_features(spark, folder))
     out = scratch_dir(spark, "results-json")
-    docs.select(F.col("json").alias("value")).write.mode("overwrite").text(out)
+    docs.select(F.col("json").alias("value")).write.text(out)
     written = spark.read.text(out)
     parsed = F.from_json("value", "url string")
     return written.select(parsed.getField("url").alias("url"), F.col("value").alias("json"))

@@ -5,7 +5,7 @@ A store is a folder on any Hadoop-compatible file system::
     <root>/features/<version>/        features rows (measured pages)
     <root>/appearances/<version>/     observed in-link counts
     <root>/predictions/<version>/     truncated model answers, kept apart
-    <root>/model/                     the fitted model
+    <root>/model/<version>/           fitted models, the latest committed one in use
 
 Each table's current contents are its highest version folder that Spark
 committed (it holds ``_SUCCESS``). Replacing a table writes the next version,
@@ -102,17 +102,44 @@ class PageStore:
     # -- model --------------------------------------------------------------
     @property
     def model_path(self) -> str:
+        """The folder holding every saved model version."""
         return f"{self.root}/model"
 
+    def _committed_model(self) -> str | None:
+        fs, p = self._fs_path(self.model_path)
+        if not fs.exists(p):
+            return None
+        committed = [
+            status.getPath().getName()
+            for status in fs.listStatus(p)
+            if status.getPath().getName().isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS"))
+        ]
+        return f"{self.model_path}/{max(committed)}" if committed else None
+
     def save_model(self, model: PipelineModel) -> str:
-        model.write().overwrite().save(self.model_path)
-        return self.model_path
+        """Save ``model`` as the next model version and return its folder.
+
+        The version is marked committed only after every stage is written,
+        so a save stopped half-way is never loaded, and earlier versions stay.
+        """
+        fs, p = self._fs_path(self.model_path)
+        taken = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        versions = [int(name) for name in taken if name.isdigit()]
+        path = f"{self.model_path}/{(max(versions) + 1) if versions else 0:08d}"
+        model.write().save(path)
+        marker_fs, marker = self._fs_path(f"{path}/_SUCCESS")
+        marker_fs.create(marker, False).close()
+        return path
 
     def has_model(self) -> bool:
-        return self._exists(f"{self.model_path}/metadata")
+        return self._committed_model() is not None
 
     def load_model(self) -> PipelineModel:
-        return PipelineModel.load(self.model_path)
+        """The most recently committed model."""
+        path = self._committed_model()
+        if path is None:
+            raise FileNotFoundError(f"no committed model under {self.model_path}")
+        return PipelineModel.load(path)
 
     # -- setup --------------------------------------------------------------
     @classmethod

@@ -1,22 +1,24 @@
 """Crawl requests run as they are submitted, each run exactly once.
 
 Every micro-batch crawls its requests whose ``run_id`` no earlier batch
-completed (a ledger of completed runs, written once per batch),
-with the batch crawl of :mod:`linkscope.operators.crawl`: outputs are
-partitioned by ``run_id`` and overwritten per run, and each batch keeps its
-own resumable level state. A batch replayed after a crash resumes its crawl
-from the last committed level and rewrites the same run partitions, so every
-run's pages and counts are written once, across restarts and resubmissions.
+completed (a ledger of completed runs, written once per batch), with the
+batch crawl of :mod:`linkscope.operators.crawl`. Each batch writes its
+outputs and its resumable level state under folders of its own. A batch
+replayed after a crash finds its committed levels and outputs and goes on
+from there, so every run's pages and counts are written once, across
+restarts and resubmissions, and nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import crawl as C
-from .common import exists, read_batches, write_batch
+from ..sources.files import Files
+from .common import read_batches, write_batch
 
 LEDGER_SCHEMA = "run_id long, batch_id long"
 
@@ -36,7 +38,7 @@ def start(requests: DataFrame, latest: DataFrame, out_root: str, available_now:
             spark,
             todo,
             None,
-            out_root=f"{out_root}/runs",
+            out_root=f"{out_root}/runs/{batch_id:012d}",
             state_root=f"{out_root}/state/{batch_id:08d}",
             snapshot_path=snapshot,
         )
@@ -51,14 +53,16 @@ def start(requests: DataFrame, latest: DataFrame, out_root: str, available_now:
 
 
 def results(spark: SparkSession, out_root: str) -> C.CrawlOutput:
-    def read(name, schema):
-        path = f"{out_root}/runs/{name}"
-        if not exists(spark, path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    """Pages, counts and attempts of every run crawled so far."""
+    batches = [C.read_output(spark, f"{out_root}/runs/{name}") for name in Files(spark).children(f"{out_root}/runs")]
+    schemas = {
+        "features": C.CRAWL_FEATURES_SCHEMA,
+        "appearances": C.CRAWL_APPEARANCES_SCHEMA,
+        "attempts": C.ATTEMPTS_SCHEMA,
+    }
 
-    return C.CrawlOutput(
-        read("features", C.CRAWL_FEATURES_SCHEMA),
-        read("appearances", C.CRAWL_APPEARANCES_SCHEMA),
-        read("attempts", C.ATTEMPTS_SCHEMA),
-    )
+    def union(name: str) -> DataFrame:
+        frames = [getattr(b, name) for b in batches]
+        return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], schemas[name])
+
+    return C.CrawlOutput(union("features"), union("appearances"), union("attempts"))
