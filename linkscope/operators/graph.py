@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..sources.files import Files
+from .links import explode_elements
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -203,7 +204,7 @@ def reciprocal_links(edges: DataFrame) -> DataFrame:
 def orphan_pages(page_links: DataFrame) -> DataFrame:
     """Pages that no other page of the table links to (self-links ignored)."""
     linked = (
-        page_links.select("url", F.explode("links").alias("dst"))
+        explode_elements(page_links, ["url"], "links", "dst")
         .where(F.col("dst") != F.col("url"))
         .select(F.col("dst").alias("url"))
         .distinct()

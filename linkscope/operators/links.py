@@ -45,9 +45,26 @@ def resolved_page_links(distinct: DataFrame) -> DataFrame:
     return distinct.select("url", "cut", resolve_link(F.col("url"), F.col("cut")).alias("link"))
 
 
+def explode_elements(df: DataFrame, keep: list, array, alias: str) -> DataFrame:
+    """The ``keep`` columns and one row per element of ``array``, as ``explode``.
+
+    Built on ``posexplode_outer`` and a filter on the position, which keeps
+    repeats and null elements exactly as ``explode`` does. A plain
+    ``explode`` makes Catalyst infer an "array not empty" filter and push it
+    below the projection that computes the array, so link rules computed on
+    the fly would be evaluated twice per page.
+    """
+    pos = f"{alias}_pos"
+    return (
+        df.select(*keep, F.posexplode_outer(array).alias(pos, alias))
+        .where(F.col(pos).isNotNull())
+        .drop(pos)
+    )
+
+
 def link_edges(page_links: DataFrame) -> DataFrame:
     """src (page url) and dst (link element): one row per element, repeats kept."""
-    return page_links.select(F.col("url").alias("src"), F.explode("links").alias("dst"))
+    return explode_elements(page_links, [F.col("url").alias("src")], "links", "dst")
 
 
 def link_appearances(page_links: DataFrame) -> DataFrame:

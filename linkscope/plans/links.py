@@ -141,9 +141,13 @@ def page_link_changes(spark: SparkSession, folder: str) -> DataFrame:
         project_links(F.col("url"), scan_markup("latest_html").getField("hrefs")).alias("new"),
         project_links(F.col("url"), scan_markup("previous_html").getField("hrefs")).alias("old"),
     )
-    counted = both.select("url", F.explode("new").alias("link"), F.lit(1).alias("d")).unionByName(
-        both.select("url", F.explode("old").alias("link"), F.lit(-1).alias("d"))
+    # One pass over each pair: +1 for every element of the new list, -1 for
+    # every element of the old one.
+    signed = F.concat(
+        F.transform("new", lambda x: F.struct(x.alias("link"), F.lit(1).alias("d"))),
+        F.transform("old", lambda x: F.struct(x.alias("link"), F.lit(-1).alias("d"))),
     )
+    counted = L.explode_elements(both, ["url"], signed, "e").select("url", "e.link", "e.d")
     net = counted.groupBy("url", "link").agg(F.sum("d").alias("net")).where(F.col("net") != 0)
     return net.select(
         "url",

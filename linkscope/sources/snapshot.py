@@ -118,9 +118,9 @@ def latest_two_ok_fetches(fetches: DataFrame) -> DataFrame:
     """url, html of its latest ok fetch and html of the ok fetch before it.
 
     Only URLs with at least two distinct ok fetches appear. Both fetch keys
-    are found with slim aggregates (no markup moves), and the two bodies are
-    then picked by fetch_id, so a URL fetched constantly is never gathered
-    into one task.
+    are found with slim aggregates (no markup moves), and only the two wanted
+    bodies of each URL are then joined in by fetch_id, so a URL fetched
+    constantly is never gathered into one task and no other body moves twice.
     """
     ok_rows = fetches.where(is_ok()).select("url", "fetch_id", "fetched_at")
     key = F.struct("fetched_at", "fetch_id")
@@ -131,12 +131,19 @@ def latest_two_ok_fetches(fetches: DataFrame) -> DataFrame:
         .groupBy("url")
         .agg(F.max(key).alias("k0"))
     )
-    pairs = newest.join(older, "url").select(
-        "url", F.col("k1.fetch_id").alias("latest_id"), F.col("k0.fetch_id").alias("previous_id")
-    )
-    bodies = fetches.where(is_ok()).select("fetch_id", "html").dropDuplicates(["fetch_id"])
-    return (
-        pairs.join(bodies.withColumnRenamed("fetch_id", "latest_id").withColumnRenamed("html", "latest_html"), "latest_id")
-        .join(bodies.withColumnRenamed("fetch_id", "previous_id").withColumnRenamed("html", "previous_html"), "previous_id")
-        .select("url", "latest_html", "previous_html")
+    pairs = newest.join(older, "url")
+    wanted = pairs.select(
+        "url",
+        F.explode(F.array(
+            F.struct(F.col("k1.fetch_id").alias("fetch_id"), F.lit(True).alias("is_latest")),
+            F.struct(F.col("k0.fetch_id").alias("fetch_id"), F.lit(False).alias("is_latest")),
+        )).alias("w"),
+    ).select("url", "w.fetch_id", "w.is_latest")
+    # One join moves each wanted body once; copies of a delivery are identical,
+    # so any copy serves. Every url then has at most a few rows to regroup.
+    bodies = fetches.where(is_ok()).select("fetch_id", "html")
+    found = wanted.join(bodies, "fetch_id")
+    return found.groupBy("url").agg(
+        F.max_by("html", F.when(F.col("is_latest"), F.col("fetch_id"))).alias("latest_html"),
+        F.max_by("html", F.when(~F.col("is_latest"), F.col("fetch_id"))).alias("previous_html"),
     )
