@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ..operators import crawl as C
+from ..operators.links import explode_elements
 from ..session import scratch_dir
 from ..sources import snapshot as S
 from ..sources.tables import crawl_requests, web_fetches
@@ -76,6 +78,29 @@ def crawl_appearances(spark: SparkSession, folder: str) -> DataFrame:
     return run_crawl(spark, folder).appearances
 
 
+def level_appearances(features: DataFrame) -> DataFrame:
+    """Per run, level and link target: links of that level's pages pointing to it.
+
+    ``cumulative_appearances`` sums the counts of the target over the run's
+    levels up to this one; its value at the deepest level equals the run's
+    in-link count of the target, so the levels where it stops growing show
+    how deep a crawl must go before counts settle. The running sum is a
+    window per (run, target), which holds at most one row per level.
+    """
+    counts = (
+        explode_elements(features, ["run_id", "level"], "links", "url")
+        .groupBy("run_id", "level", "url")
+        .agg(F.count("*").alias("appearances"))
+    )
+    upto = Window.partitionBy("run_id", "url").orderBy("level").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumn("cumulative_appearances", F.sum("appearances").over(upto))
+
+
+def crawl_level_appearances(spark: SparkSession, folder: str) -> DataFrame:
+    """In-link counts per run, level and target, with running totals over levels."""
+    return level_appearances(run_crawl(spark, folder).features)
+
+
 def frontier_sizes(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy("run_id", "level").agg(
         F.count("*").alias("attempted"),
