@@ -1,5 +1,6 @@
 """Page and link jobs over whole tables, against plain-Python versions."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -164,3 +165,17 @@ def test_page_link_changes(spark, table):
             if d:
                 expected.append((url, link, "added" if d > 0 else "removed", abs(d)))
     assert_same_rows(links.page_link_changes(spark, folder), expected)
+
+
+def test_results_json_and_features_for_urls(spark, table):
+    folder, _, _, ok = table
+    feats = brute.features(ok)
+    got = {r.url: json.loads(r.json) for r in pages.results_json(spark, folder).collect()}
+    assert got == {u: {"url": u, "features": list(v[2:])} for u, v in feats.items()}
+    keys = {
+        r.url.rstrip("/")
+        for r in spark.read.parquet(f"{folder}/lookup_requests.parquet").collect()
+        if r.endpoint == "features" and r.url
+    }
+    expected = [(u, *feats[u][2:]) for u in keys if u in feats]
+    assert_same_rows(pages.features_for_urls(spark, folder), expected)
