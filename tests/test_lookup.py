@@ -179,3 +179,35 @@ def test_store_upkeep_jobs(spark, data_root):
             if value != r[name]:
                 exp.add((r["url"], name, r[name], value))
     assert got == exp
+
+
+def test_prediction_jobs_over_whole_tables(spark, data_root):
+    from tests import brute
+
+    folder = f"{data_root}/odd"
+    read = lambda t: spark.read.parquet(f"{folder}/{t}.parquet").collect()
+    reqs = {}
+    for r in read("lookup_requests"):
+        reqs.setdefault(r.request_id, r)
+    keys = {r.url.rstrip("/") for r in reqs.values() if r.endpoint == "prediction" and r.url and r.url.rstrip("/")}
+    counts = {}
+    for r in read("stored_appearances"):
+        counts.setdefault(r.url, set()).add(r.appearances)
+    stored_urls = {r.url for r in read("stored_features")}
+    best = brute.latest([r.asDict() for r in read("web_fetches")])
+    ok = {u for u, r in best.items() if r["status"] == 200 and r["html"] is not None}
+    labels = [r.appearances for r in read("stored_appearances") if r.url in stored_urls]
+
+    answers = {r.url: r for r in L.lookup_predictions(spark, folder).collect()}
+    expected_keys = {k for k in keys if k in counts or k in stored_urls or k in ok}
+    assert set(answers) == expected_keys
+    for key, row in answers.items():
+        if key in counts:
+            assert row.source == "stored" and row.prediction in counts[key]
+        else:
+            assert row.source == "model"
+            assert min(labels) <= row.prediction <= max(labels)
+
+    written = {r.url: r.appearances for r in L.prediction_writeback(spark, folder).collect()}
+    # Each call trains and scores on its own copy of the store, with the same seed.
+    assert written == {k: int(r.prediction) for k, r in answers.items() if r.source == "model"}
