@@ -10,7 +10,7 @@ from linkscope import schemas
 from linkscope.plans import crawl, links, lookup
 from linkscope.sources import snapshot as S
 from linkscope.sources.tables import stored_features, web_fetches
-from linkscope.streaming import crawl_requests, link_appearances, lookup_features, request_counts
+from linkscope.streaming import crawl_requests, jobs, link_appearances, lookup_features, request_counts
 from linkscope.streaming.common import run_to_end
 from tests.compare import assert_same_rows, rows
 
@@ -143,3 +143,13 @@ def test_crawl_requests_stream_runs_each_run_once(spark, data_root, tmp_dir):
 
     ledger = read_batches(spark, f"{out}/ledger", "run_id long, batch_id long")
     assert ledger.count() == ledger.select("run_id").distinct().count()
+
+
+def test_registered_streams_match_their_batch_jobs(spark, data_root):
+    folder = f"{data_root}/odd"
+    assert_same_rows(jobs.streaming_link_appearances(spark, folder),
+                     [tuple(r) for r in links.link_appearances(spark, folder).collect()])
+    assert_same_rows(jobs.streaming_crawl_requests(spark, folder),
+                     [tuple(r) for r in crawl.crawl_appearances(spark, folder).collect()])
+    assert_same_rows(jobs.streaming_lookup_features(spark, folder),
+                     [tuple(r) for r in lookup.lookup_features(spark, folder).collect()])
