@@ -91,7 +91,10 @@ def fetch_urls(urls: DataFrame, latest: DataFrame) -> DataFrame:
     A URL without a snapshot row fails with null status and the error
     'no snapshot row'.
     """
-    joined = urls.join(latest.select("url", "status", "html", "error", "ok"), "url", "left")
+    # The distinct URLs are the hash join's build side: the snapshot streams
+    # past them without being sorted (a bucketed snapshot is not even
+    # shuffled), and each task holds only its share of the distinct URLs.
+    joined = urls.hint("shuffle_hash").join(latest.select("url", "status", "html", "error", "ok"), "url", "left")
     missing = F.col("ok").isNull()
     return joined.select(
         "url",
