@@ -122,7 +122,8 @@ def refresh_features(stored: DataFrame, latest: DataFrame) -> DataFrame:
     added. ``latest`` is the output of ``latest_fetches``.
     """
     stored_urls = stored.select("url").distinct()
-    fresh_pages = latest.where("ok").select("url", "html").join(stored_urls, "url", "left_semi")
+    # Distinct stored urls build the hash table; the snapshot's markup streams.
+    fresh_pages = latest.where("ok").select("url", "html").join(stored_urls.hint("shuffle_hash"), "url", "left_semi")
     fresh = page_features(fresh_pages)
     kept = stored.join(fresh_pages.select("url"), "url", "left_anti")
     return kept.unionByName(fresh.select(*stored.columns))

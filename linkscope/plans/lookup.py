@@ -49,7 +49,9 @@ def features_for_keys(keys: DataFrame, store_features: DataFrame, latest: DataFr
     stored = one_features_row(store_features.join(keys, "url", "left_semi"))
     hits = stored.withColumn("source", F.lit("stored"))
     misses = keys.join(store_features.select("url"), "url", "left_anti")
-    pages = latest.where("ok").select("url", "html").join(misses, "url", "left_semi")
+    # The distinct misses are the hash join's build side, so the snapshot's
+    # markup streams past them and is never sorted.
+    pages = latest.where("ok").select("url", "html").join(misses.hint("shuffle_hash"), "url", "left_semi")
     fetched = page_features(pages)
     answers = hits.unionByName(
         fetched.select("url", *FEATURE_COLUMNS).withColumn("source", F.lit("fetched"))

@@ -154,5 +154,7 @@ def features_for_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of the URLs requested at the features endpoint, from the snapshot."""
     keys = requested_keys(lookup_requests(spark, folder), ["features"])
     pages = S.ok_pages(web_fetches(spark, folder))
-    wanted = pages.join(keys.select(F.col("key").alias("url")).distinct(), "url", "left_semi")
+    # The distinct keys are the hash join's build side; the pages stream past
+    # them unsorted.
+    wanted = pages.join(keys.select(F.col("key").alias("url")).distinct().hint("shuffle_hash"), "url", "left_semi")
     return P.page_features(wanted).select("url", *FEATURE_COLUMNS)

@@ -140,9 +140,10 @@ def latest_two_ok_fetches(fetches: DataFrame) -> DataFrame:
         )).alias("w"),
     ).select("url", "w.fetch_id", "w.is_latest")
     # One join moves each wanted body once; copies of a delivery are identical,
-    # so any copy serves. Every url then has at most a few rows to regroup.
+    # so any copy serves. The wanted ids build the hash table, so the bodies
+    # stream past unsorted. Every url then has at most a few rows to regroup.
     bodies = fetches.where(is_ok()).select("fetch_id", "html")
-    found = wanted.join(bodies, "fetch_id")
+    found = wanted.hint("shuffle_hash").join(bodies, "fetch_id")
     return found.groupBy("url").agg(
         F.max_by("html", F.when(F.col("is_latest"), F.col("fetch_id"))).alias("latest_html"),
         F.max_by("html", F.when(~F.col("is_latest"), F.col("fetch_id"))).alias("previous_html"),

@@ -79,7 +79,7 @@ def start(requests: DataFrame, initial_features: DataFrame, latest: DataFrame, o
         )
         misses = fresh.join(store.select("url"), "url", "left_anti")
         fetched = page_features(
-            latest.where("ok").select("url", "html").join(misses, "url", "left_semi")
+            latest.where("ok").select("url", "html").join(misses.hint("shuffle_hash"), "url", "left_semi")
         )
         fetched = fetched.checkpoint(eager=True)
         write_batch(fetched, appended_path, batch_id)
