@@ -11,13 +11,22 @@ from pyspark.sql import SparkSession
 def build_session(master: str | None = None, app_name: str = "linkscope") -> SparkSession:
     """A session with the settings linkscope's plans are tuned for.
 
-    AQE stays on so shuffle partitions coalesce and skewed join partitions
-    split at run time; timestamps are handled in UTC.
+    AQE stays on so shuffle partitions coalesce toward 128 MiB and skewed
+    join partitions split at run time; timestamps are handled in UTC.
+    Streaming state lives in RocksDB, so per-key state (such as every
+    request id already counted) spills to local disk instead of filling
+    executor memory, and is checkpointed with the query.
     """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
