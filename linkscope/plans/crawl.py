@@ -39,13 +39,17 @@ FROM ({SEED_URLS_SQL}) s LEFT JOIN l ON l.url = s.url AND l.rn = 1
 
 
 def fetch_seed_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest fetch of every seed of every request, failures kept with their reason."""
+    """Latest fetch of every seed of every request, failures kept with their reason.
+
+    Each distinct seed URL is looked up in the snapshot once (a hash join
+    built on the seeds, so the snapshot's markup is never sorted) and the
+    results are joined back to the runs that named it.
+    """
     seeds = C.seed_urls(crawl_requests(spark, folder)).select("run_id", "url")
     latest = S.latest_fetches(web_fetches(spark, folder))
-    fetched = seeds.join(
-        latest.select("url", "status", "html", "error", "ok"), "url", "left"
-    )
-    return fetched.select(
+    urls = seeds.select("url").distinct().hint("shuffle_hash")
+    fetched = urls.join(latest.select("url", "status", "html", "error", "ok"), "url", "left")
+    return seeds.join(fetched, "url").select(
         "run_id",
         "url",
         "status",
