@@ -136,13 +136,14 @@ def connected_components(edges: DataFrame, pages: DataFrame | None = None,
     if pages is not None:
         nodes = nodes.unionByName(pages.select("url")).distinct()
     pairs = _checkpoint(_undirected(edges))
+    size = pairs.count()
     for _ in range(max_rounds):
         nxt = _checkpoint(_small_star(_large_star(pairs)))
-        same_size = nxt.count() == pairs.count()
-        if same_size and nxt.join(pairs, ["a", "b"], "left_anti").isEmpty():
+        nxt_size = nxt.count()
+        if nxt_size == size and nxt.join(pairs, ["a", "b"], "left_anti").isEmpty():
             pairs = nxt
             break
-        pairs = nxt
+        pairs, size = nxt, nxt_size
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labels = pairs.groupBy(F.col("a").alias("url")).agg(F.min("b").alias("component"))
