@@ -114,19 +114,33 @@ def quarantine_fetches(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passed, quarantined
 
 
+def _two_newest_per_batch(batches):
+    """The two newest distinct fetches of each url in every Arrow batch.
+
+    A map-side reduction: the two newest fetches of a url overall are among
+    the two newest of the batches holding them, so a url fetched constantly
+    sends at most two rows per batch into the url-keyed join that follows.
+    """
+    for pdf in batches:
+        distinct = pdf.drop_duplicates(["url", "fetch_id"])
+        yield distinct.sort_values(["fetched_at", "fetch_id"]).groupby("url", sort=False).tail(2)
+
+
 def latest_two_ok_fetches(fetches: DataFrame) -> DataFrame:
     """url, html of its latest ok fetch and html of the ok fetch before it.
 
     Only URLs with at least two distinct ok fetches appear. Both fetch keys
-    are found with slim aggregates (no markup moves), and only the two wanted
+    are found with slim aggregates (no markup moves) after a map-side cut to
+    the two newest fetches per url and batch, and only the two wanted
     bodies of each URL are then joined in by fetch_id, so a URL fetched
     constantly is never gathered into one task and no other body moves twice.
     """
-    ok_rows = fetches.where(is_ok()).select("url", "fetch_id", "fetched_at")
+    slim = fetches.where(is_ok()).select("url", "fetch_id", F.unix_micros("fetched_at").alias("fetched_at"))
     key = F.struct("fetched_at", "fetch_id")
-    newest = ok_rows.groupBy("url").agg(F.max(key).alias("k1"))
+    newest = slim.groupBy("url").agg(F.max(key).alias("k1"))
     older = (
-        ok_rows.join(newest, "url")
+        slim.mapInPandas(_two_newest_per_batch, slim.schema)
+        .join(newest, "url")
         .where(key < F.col("k1"))
         .groupBy("url")
         .agg(F.max(key).alias("k0"))
