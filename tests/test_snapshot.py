@@ -45,3 +45,19 @@ def test_quarantine_reasons_and_passed_rows(spark):
     got = sorted((r.fetch_id, r.reason) for r in quarantined.collect())
     assert got == [(1, "repeated_delivery"), (2, "bad_url"), (2, "repeated_delivery"), (3, "no_response"), (4, "empty_body")]
     assert sorted(tuple(r) for r in passed.collect()) == sorted([rows[0], rows[6]])
+
+
+def test_latest_two_ok_fetches_of_a_url_fetched_constantly(spark):
+    import datetime
+    import random
+
+    t0 = datetime.datetime(2026, 3, 1)
+    hot = "https://hot.test/"
+    rows = [(i, hot, t0 + datetime.timedelta(minutes=i), 200, f"<p>{i}</p>", None) for i in range(60)]
+    rows += [rows[59], rows[58], rows[58]]  # repeated deliveries of the two newest
+    rows.append((99, hot, t0 + datetime.timedelta(hours=5), 500, "<p>error page</p>", None))
+    rows.append((100, "https://once.test/", t0, 200, "<p>only</p>", None))
+    random.Random(7).shuffle(rows)
+    fetches = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    got = [tuple(r) for r in S.latest_two_ok_fetches(fetches).collect()]
+    assert got == [(hot, "<p>59</p>", "<p>58</p>")]
