@@ -60,17 +60,21 @@ def forest_pipeline(num_trees: int = 20, max_depth: int = 5, seed: int = 42,
 
 
 def _stable_order(rows: DataFrame, partitions: int) -> DataFrame:
-    """Fix partitioning and row order so bootstrapping is reproducible."""
+    """Fix partitioning and row order so bootstrapping is reproducible.
+
+    Rows are hashed on every training column, not on url alone, so the
+    many rows of one heavily repeated url spread over all partitions.
+    """
     cols = ["url", LABEL, *FEATURE_COLUMNS]
-    return rows.repartition(partitions, "url").sortWithinPartitions(*cols)
+    return rows.repartition(partitions, *cols).sortWithinPartitions(*cols)
 
 
 def fit_forest(train: DataFrame, num_trees: int = 20, max_depth: int = 5, seed: int = 42,
                partitions: int | None = None, feature_cols: list[str] | None = None) -> PipelineModel:
     """Fit the forest on training rows; an empty training part is an error.
 
-    Rows are hash-partitioned by url into ``partitions`` (default: the
-    session's shuffle partitions) and sorted, so bootstrapping, and with it
+    Rows are hash-partitioned on all their columns into ``partitions``
+    (default: the session's shuffle partitions) and sorted, so bootstrapping, and with it
     the forest, is reproducible for a fixed partition count.
     """
     if partitions is None:
