@@ -29,6 +29,38 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def salt_by_source(distinct_edges: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """Split every source's distinct out-edges into salt buckets of similar size.
+
+    A source gets ``ceil(fanout / per_partition)`` buckets (at most
+    ``partitions``), where ``per_partition`` is the distinct edge count
+    spread evenly over the partitions; an edge's bucket is a hash of its
+    target. Edges partitioned by (src, salt) then keep a page holding a
+    third of all links from landing in one task. Returns the edges with
+    ``salt`` (and ``out``, the source's edge count with parallel edges when
+    the input has ``mult``) and one row per source: src, salts.
+    """
+    has_mult = "mult" in distinct_edges.columns
+    mult = F.col("mult") if has_mult else F.lit(1)
+    per_src = distinct_edges.groupBy("src").agg(F.count("*").alias("fanout"), F.sum(mult).alias("out"))
+    total = per_src.agg(F.sum("fanout")).first()[0] or 0
+    per_partition = max(1, -(-total // partitions))
+    per_src = per_src.withColumn(
+        "salts", F.least(F.lit(partitions), F.ceil(F.col("fanout") / F.lit(per_partition))).cast("int")
+    )
+    salted = distinct_edges.join(per_src.select("src", "out", "salts"), "src").withColumn(
+        "salt", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int")
+    )
+    return salted, per_src.select("src", "salts")
+
+
+def salted_sources(nodes: DataFrame, *carry: str) -> DataFrame:
+    """One row per (src, salt) of every node (url, salts, ...carry columns)."""
+    return nodes.select(
+        F.col("url").alias("src"), *carry, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    )
+
+
 def pagerank(edges: DataFrame, pages: DataFrame | None = None, iterations: int = 20,
              damping: float = 0.85, partitions: int | None = None) -> DataFrame:
     """PageRank of every node, ranks summing to one.
@@ -39,41 +71,40 @@ def pagerank(edges: DataFrame, pages: DataFrame | None = None, iterations: int =
     is the summed rank of nodes without out-edges.
 
     ``pages`` (one ``url`` column) adds nodes without any edge. Parallel
-    edges are pre-aggregated into weights; the weighted edges are
-    partitioned by source once and reused every round, and the rank table
-    keeps the same partitioning, so the join of each round needs no shuffle
-    and only the per-target sums cross the network (after partial sums).
+    edges are pre-aggregated into weights; the weighted edges are salted by
+    source (:func:`salt_by_source`), partitioned by (src, salt) once and
+    reused every round. Each round only the rank table (one row per node
+    and salt) and the per-target partial sums cross the network; the edges
+    never move again, and no task holds more than its share of any hub.
     """
     spark = edges.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = graph_nodes(edges)
     if pages is not None:
         nodes = nodes.unionByName(pages.select("url")).distinct()
-    out_degree = edges.groupBy(F.col("src").alias("url")).agg(F.count("*").alias("out"))
-    # Loop invariants stay cached with their hash partitioning (a cached plan
-    # reports it; a checkpointed one does not). Their lineage is one parse
-    # and two aggregates, so a lost block is cheap to recompute.
+    distinct_edges = edges.groupBy("src", "dst").agg(F.count("*").alias("mult"))
+    salted, salts = salt_by_source(distinct_edges, n_parts)
+    # Loop invariants stay cached with their hash partitioning. Their lineage
+    # is one parse and a few aggregates, so a lost block is cheap to recompute.
     nodes = (
-        nodes.join(out_degree, "url", "left")
-        .select("url", F.col("out").isNotNull().alias("has_out"))
+        nodes.join(salts.withColumnRenamed("src", "url"), "url", "left")
+        .select("url", F.col("salts").isNotNull().alias("has_out"), F.coalesce("salts", F.lit(1)).alias("salts"))
         .repartition(n_parts, "url")
         .cache()
     )
     weighted = (
-        edges.groupBy("src", "dst").agg(F.count("*").alias("mult"))
-        .join(out_degree.withColumnRenamed("url", "src"), "src")
-        .select("src", "dst", (F.col("mult") / F.col("out")).alias("weight"))
-        .repartition(n_parts, "src")
+        salted.select("src", "salt", "dst", (F.col("mult") / F.col("out")).alias("weight"))
+        .repartition(n_parts, "src", "salt")
         .cache()
     )
     n = nodes.count()
     if n == 0:
         return nodes.select("url", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("url", "has_out", F.lit(1.0 / n).alias("rank"))
+    ranks = nodes.select("url", "has_out", "salts", F.lit(1.0 / n).alias("rank"))
     for _ in range(iterations):
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contributions = (
-            weighted.join(ranks.select(F.col("url").alias("src"), "rank"), "src")
+            weighted.join(salted_sources(ranks.where("has_out"), "rank"), ["src", "salt"])
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("weight")).alias("incoming"))
         )
@@ -82,6 +113,7 @@ def pagerank(edges: DataFrame, pages: DataFrame | None = None, iterations: int =
             nodes.join(contributions.withColumnRenamed("dst", "url"), "url", "left").select(
                 "url",
                 "has_out",
+                "salts",
                 (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank"),
             )
         )
@@ -165,9 +197,12 @@ def hop_distances(seeds: DataFrame, adjacency: DataFrame, state_root: str,
     """
     spark = seeds.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Distinct edges stay cached and partitioned by source for every hop, so
-    # each hop shuffles only its (smaller) frontier to meet them.
-    adj = adjacency.select("src", "dst").distinct().repartition(n_parts, "src").cache()
+    # Distinct edges, salted by source, stay cached and partitioned by
+    # (src, salt) for every hop, so each hop shuffles only its frontier (one
+    # row per url and salt) to meet them, and a hub's edges spread over tasks.
+    salted, salts = salt_by_source(adjacency.select("src", "dst").distinct(), n_parts)
+    adj = salted.select("src", "salt", "dst").repartition(n_parts, "src", "salt").cache()
+    salts = salts.withColumnRenamed("src", "url").repartition(n_parts, "url").cache()
     frontier = seeds.select("url").distinct()
     hop = 0
     paths = []
@@ -180,14 +215,16 @@ def hop_distances(seeds: DataFrame, adjacency: DataFrame, state_root: str,
         if current.isEmpty() or (max_hops is not None and hop >= max_hops):
             break
         reached = spark.read.parquet(*paths).select("url")
+        sources = salted_sources(current.select("url").distinct().join(salts, "url"))
         frontier = (
-            adj.join(current.select(F.col("url").alias("src")).distinct(), "src", "left_semi")
+            adj.join(sources, ["src", "salt"], "left_semi")
             .select(F.col("dst").alias("url"))
             .distinct()
             .join(reached, "url", "left_anti")
         )
         hop += 1
     adj.unpersist()
+    salts.unpersist()
     return spark.read.parquet(*paths)
 
 

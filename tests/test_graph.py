@@ -78,3 +78,30 @@ def test_graph_jobs_on_tables(spark, data_root, folder_name):
     assert {(r.a, r.b) for r in plans.reciprocal_links(spark, folder).collect()} == recip
     orphans = {u for u in pl if not any(u in ls for v, ls in pl.items() if v != u)}
     assert {r.url for r in plans.orphan_pages(spark, folder).collect()} == orphans
+
+
+def hub_graph():
+    """One page holds most links (with repeats); the rest form short chains."""
+    graph = {"hub": [f"n{i}" for i in range(200)] + ["n0", "n1", "hub"]}
+    for i in range(0, 20, 2):
+        graph[f"n{i}"] = [f"n{i + 1}", "hub"]
+    graph["n1"] = ["x"]
+    return graph
+
+
+def test_hub_edges_are_salted_and_results_unchanged(spark, tmp_dir):
+    graph = hub_graph()
+    edges = edges_of(spark, graph)
+    distinct = edges.groupBy("src", "dst").count().withColumnRenamed("count", "mult")
+    _, salts = G.salt_by_source(distinct, 8)
+    per_src = {r.src: r.salts for r in salts.collect()}
+    assert per_src["hub"] == 8 and max(v for k, v in per_src.items() if k != "hub") == 1
+
+    got = {r.url: r.rank for r in G.pagerank(edges, pages_of(spark, graph), partitions=8).collect()}
+    exp = brute.pagerank(graph, graph)
+    assert set(got) == set(exp)
+    assert max(abs(got[v] - exp[v]) for v in exp) < 1e-12
+
+    seeds = spark.createDataFrame([("n2",)], "url string")
+    hops = {r.url: r.hops for r in G.hop_distances(seeds, edges, f"{tmp_dir}/hops").collect()}
+    assert hops == brute.bfs_hops(["n2"], graph)
