@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ..operators import crawl as C
+from ..functions.links import link_host
 from ..operators.links import explode_elements
 from ..session import scratch_dir
 from ..sources import snapshot as S
@@ -105,6 +106,25 @@ def crawl_level_appearances(spark: SparkSession, folder: str) -> DataFrame:
     return level_appearances(run_crawl(spark, folder).features)
 
 
+def host_coverage(attempts: DataFrame) -> DataFrame:
+    """Per run, level and host: URLs attempted, fetched ok and failed.
+
+    The host is the text between '://' and the next '/' (null without
+    '://'), as for in-link counts per host; partial counts are taken before
+    the shuffle, so one host holding most of a level costs one row per task.
+    """
+    return attempts.groupBy("run_id", "level", link_host("url").alias("host")).agg(
+        F.count("*").alias("attempted"),
+        F.count(F.when(F.col("ok"), 1)).alias("ok"),
+        F.count(F.when(~F.col("ok"), 1)).alias("failed"),
+    )
+
+
+def crawl_host_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sites each crawl spends its fetches on, level by level."""
+    return host_coverage(run_crawl(spark, folder).attempts)
+
+
 def frontier_sizes(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy("run_id", "level").agg(
         F.count("*").alias("attempted"),
