@@ -105,22 +105,23 @@ def mean_model_rmse(rows: DataFrame, seed: int = 42) -> DataFrame:
     """Baseline: predict every test count with the mean training label.
 
     One row: train_rows, test_rows, train_mean and rmse (null when either
-    part is empty). The mean is joined onto the test rows as a one-row
-    aggregate keyed by a constant, never collected to the driver.
+    part is empty). The training count and mean are one aggregate brought
+    to the driver and applied to the test rows as literals, so no join is
+    needed.
     """
     parts = assign_split(rows, seed)
-    train = parts.where(F.col("part") == "train").agg(
-        F.count("*").alias("train_rows"), F.avg(F.col(LABEL).cast("double")).alias("train_mean")
-    ).withColumn("k", F.lit(1))
-    test = parts.where(F.col("part") == "test").select(F.col(LABEL).cast("double").alias("y")).withColumn("k", F.lit(1))
-    test_stats = test.join(F.broadcast(train.select("k", "train_mean")), "k", "left").agg(
+    y = F.col(LABEL).cast("double")
+    train = parts.where(F.col("part") == "train").agg(F.count("*"), F.avg(y)).first()
+    train_rows, train_mean = int(train[0]), train[1]
+    mean = F.lit(train_mean).cast("double")
+    test = parts.where(F.col("part") == "test").agg(
         F.count("*").alias("test_rows"),
-        F.sqrt(F.avg((F.col("train_mean") - F.col("y")) ** 2)).alias("rmse"),
-    ).withColumn("k", F.lit(1))
-    out = train.join(test_stats, "k")
-    return out.select(
-        "train_rows",
-        "test_rows",
-        F.when((F.col("train_rows") > 0) & (F.col("test_rows") > 0), F.col("train_mean")).alias("train_mean"),
-        F.when((F.col("train_rows") > 0) & (F.col("test_rows") > 0), F.col("rmse")).alias("rmse"),
+        F.sqrt(F.avg((mean - y) ** 2)).alias("rmse"),
     )
+    both = (F.lit(train_rows) > 0) & (F.col("test_rows") > 0)
+    return test.select(
+        F.lit(train_rows).cast("bigint").alias("train_rows"),
+        "test_rows",
+        F.when(both, mean).alias("train_mean"),
+        F.when(both, F.col("rmse")).alias("rmse"),
+    )
\ No newline at end of file

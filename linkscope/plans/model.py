@@ -95,11 +95,10 @@ def evaluate_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out error of the forest next to the mean predictor's error."""
     report, _ = _train(spark, folder, "evaluate-rmse")
     rows = join_training_set(stored_features(spark, folder), stored_appearances(spark, folder))
-    baseline = M.mean_model_rmse(rows).select(F.lit(1).alias("k"), F.col("rmse").alias("mean_rmse"))
-    forest = M.rmse(report.test_predictions).select(
-        F.lit(1).alias("k"), F.col("rows").alias("test_rows"), "rmse"
+    mean_rmse = M.mean_model_rmse(rows).first()["rmse"]
+    return M.rmse(report.test_predictions).select(
+        F.col("rows").alias("test_rows"), "rmse", F.lit(mean_rmse).cast("double").alias("mean_rmse")
     )
-    return forest.join(baseline, "k").select("test_rows", "rmse", "mean_rmse")
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
