@@ -8,6 +8,7 @@ from tests import brute
 
 P = "https://s.test/p"
 
+# Markup made up for these tests, some of it deliberately malformed:
 # (html, expected links under the project rules, expected images)
 CASES = [
     ('<a href="https://x.test/a?q=1#f"></a><a href="https://x.test/a#g"></a>', ["https://x.test/a"], 0),
