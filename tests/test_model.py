@@ -38,3 +38,11 @@ def test_split_is_stable_under_repartitioning(spark, sf001):
     a = {(r.url, r.part) for r in plans.train_test_split(spark, sf001).collect()}
     b = {(r.url, r.part) for r in plans.train_test_split(spark, sf001).repartition(5).collect()}
     assert a == b
+
+
+def test_error_jobs_plan_no_cross_join(spark, sf001):
+    for df in (plans.mean_model_rmse(spark, sf001), plans.evaluate_rmse(spark, sf001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoop" not in plan and "Cartesian" not in plan
+    row = plans.mean_model_rmse(spark, sf001).first()
+    assert row.train_rows > 0 and row.test_rows > 0 and row.rmse >= 0
