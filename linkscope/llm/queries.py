@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir
-from . import exact_dedup, packing, simhash, token_files
+from . import conversations, exact_dedup, nearest, packing, reputation, sampling, simhash, token_files
 from .storage import corpus_table
 
+#: Host and path that a rule covers, and what it decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
@@ -31,3 +34,24 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(corpus_table(spark, folder, "documents"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible sampled segmentation of every document."""
+    return sampling.sampled_pieces(corpus_table(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by URL rules, else by its host's reputation."""
+    pages = corpus_table(spark, folder, "pages")
+    return reputation.judge_urls(pages, URL_RULES, reputation.looks_good(F.col("html")))
+
+
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that no longer one continues, as chat markup."""
+    return conversations.format_chats(corpus_table(spark, folder, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every 50th vector."""
+    return nearest.top_products(corpus_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
