@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir
-from . import conversations, exact_dedup, nearest, packing, reputation, sampling, simhash, token_files
+from . import (
+    conversations,
+    exact_dedup,
+    languages,
+    nearest,
+    packing,
+    quality,
+    reputation,
+    sampling,
+    simhash,
+    token_files,
+)
 from .storage import corpus_table
 
 #: Host and path that a rule covers, and what it decides.
@@ -55,3 +66,31 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every 50th vector."""
     return nearest.top_products(corpus_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def _fold(parts: int) -> Column:
+    """A document's fold, by which labels are held out."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.LineField:
+    labels = corpus_table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", "quality")
+    return quality.train_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+
+
+def language_model(docs: DataFrame) -> languages.LanguageModel:
+    return languages.train_languages(docs.where(_fold(4) != 2))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four folds in five of the labels."""
+    docs = corpus_table(spark, folder, "documents")
+    scores = quality.quality_scores(docs, quality_model(spark, docs, folder))
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three folds in four of the known ones."""
+    docs = corpus_table(spark, folder, "documents")
+    found = languages.predict_languages(docs, language_model(docs))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "shares")

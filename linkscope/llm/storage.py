@@ -1,9 +1,14 @@
-"""Reading corpus tables and keeping intermediate ones in shared storage."""
+"""Reading corpus tables, keeping intermediate ones in shared storage, and choosing rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.shipping import ship_with_tasks
 from ..session import scratch_dir
 from ..sources.tables import table_path
 
@@ -21,3 +26,26 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(spark, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def where_text(docs: DataFrame, keep: Callable[[bytes | None], bool]) -> DataFrame:
+    """The rows of ``docs`` for whose UTF-8 text ``keep`` is true, with all their columns."""
+    column = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(column).cast(pa.binary()).to_pylist()
+            yield batch.filter(pa.array([keep(t) for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def where_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each doc_id in ``ids``; a null doc_id can be one of them."""
+    chosen = docs.join(ids.select(F.col("doc_id").alias("of")), F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    # Keys rarely repeat; texts only move again if they do.
+    return chosen if repeated.isEmpty() else chosen.dropDuplicates(["doc_id"])
+
+
+ship_with_tasks(__name__)
