@@ -48,17 +48,25 @@ class _MarkupScanner(HTMLParser):
             self.images += 1
 
     def scan(self, html: str) -> tuple[list[str | None], int]:
-        self.reset()
         self.hrefs = []
         self.images = 0
-        try:
-            self.feed(html)
-            self.close()
-        except Exception:
-            # Keep what was read before the tokenizer gave up on malformed markup.
-            pass
+        while html:
+            self.reset()
+            try:
+                self.feed(html)
+                self.close()
+                break
+            except (AssertionError, ValueError):
+                # The tokenizer gives up on some malformed declarations, such as
+                # <![x[y]]>; reading goes on behind the declaration's end.
+                html = html[self._position(html):].partition(">")[2]
         return self.hrefs, self.images
 
+    def _position(self, html: str) -> int:
+        """Where in ``html`` the tokenizer stands."""
+        line, column = self.getpos()
+        return len(html) - len(html.split("\n", line - 1)[-1]) + column
+
 
 def scan_documents(documents) -> tuple[list, list]:
     """Scan an iterable of HTML strings (None allowed); used by the UDF."""

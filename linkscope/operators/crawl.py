@@ -17,6 +17,7 @@ runs reached it, and the result is joined back to the runs.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -203,13 +204,14 @@ def crawl(
     fetches live instead of reading a snapshot; every level is written as soon
     as it is fetched, so no page is fetched again when later stages rerun.
 
-    Writes ``<out_root>/features``, ``<out_root>/appearances`` and
-    ``<out_root>/attempts``, partitioned by ``run_id``, each once: a call
-    with an ``out_root`` whose outputs are committed returns them as they
-    are, and nothing is ever overwritten. ``state_root`` holds the
-    per-level state; pass the same folders again to resume a stopped crawl. The snapshot is materialised once under
-    ``state_root`` unless ``snapshot_path`` names a copy written earlier by
-    :func:`materialise_snapshot`, which several crawls can then share.
+    Every call adds an attempt to ``<out_root>/features``, ``appearances`` and
+    ``attempts``, partitioned by ``run_id``; for each run, readers take the
+    newest attempt that holds it, so crawling a run again replaces its rows and
+    leaves other runs alone. ``state_root`` holds the per-level state of each
+    set of requests; pass the same requests and folder again to resume a stopped
+    crawl, and a new folder to fetch afresh. The snapshot is materialised once
+    under ``state_root`` unless ``snapshot_path`` names a copy written earlier
+    by :func:`materialise_snapshot`, which several crawls can then share.
     """
     files = Files(spark)
     if fetcher is None:
@@ -220,6 +222,8 @@ def crawl(
         def fetcher(urls: DataFrame) -> DataFrame:
             return fetch_urls(urls, snapshot)
 
+    marks = requests.agg(F.count("*"), F.bit_xor(F.xxhash64("run_id", "urls", "depth"))).first()
+    state_root = f"{state_root}/requests-{marks[0]}-{(marks[1] or 0) & (1 << 64) - 1:016x}"
     runs_path = files.write_once(
         f"{state_root}/requests",
         lambda path: requests.select("run_id", "urls", "depth").write.parquet(path),
@@ -262,25 +266,39 @@ def crawl(
         .agg(F.count("*").alias("appearances"))
     )
 
-    outputs = {
-        "features": (features, CRAWL_FEATURES_SCHEMA),
-        "appearances": (appearances, CRAWL_APPEARANCES_SCHEMA),
-        "attempts": (attempts, ATTEMPTS_SCHEMA),
-    }
-    for name, (df, _) in outputs.items():
-        files.write_once(f"{out_root}/{name}", lambda path, df=df: df.write.partitionBy("run_id").parquet(path))
+    earlier = [int(a.split("-")[0]) for a in _attempts(spark, out_root)]
+    attempt = f"{max(earlier, default=0) + 1:06d}-{uuid.uuid4().hex[:12]}"
+    for name, df in (("features", features), ("appearances", appearances), ("attempts", attempts)):
+        df.write.partitionBy("run_id").parquet(f"{out_root}/{name}/attempt={attempt}")
+    # An attempt counts once its list of runs is there.
+    runs.select("run_id").distinct().write.parquet(f"{out_root}/runs/attempt={attempt}")
     return read_output(spark, out_root)
 
 
-def read_output(spark: SparkSession, out_root: str) -> CrawlOutput:
-    """The committed outputs of a crawl written to ``out_root`` (empty where none)."""
+def _attempts(spark: SparkSession, out_root: str) -> list[str]:
+    """The committed attempts under ``out_root``, oldest first."""
     files = Files(spark)
+    found = files.children(f"{out_root}/runs")
+    return [name.partition("=")[2] for name in found if files.committed(f"{out_root}/runs/{name}")]
+
+
+def read_output(spark: SparkSession, out_root: str) -> CrawlOutput:
+    """The newest rows of every run crawled to ``out_root`` (empty where none)."""
+    attempts = _attempts(spark, out_root)
+
+    def table(name: str, schema: T.StructType) -> DataFrame:
+        paths = [f"{out_root}/{name}/attempt={a}" for a in attempts]
+        marked = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
+        return spark.read.schema(marked).option("basePath", f"{out_root}/{name}").parquet(*paths)
 
     def read(name: str, schema: T.StructType) -> DataFrame:
-        path = files.committed_attempt(f"{out_root}/{name}")
-        if path is None:
+        if not attempts:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        rows = table(name, schema)
+        if len(attempts) > 1:
+            runs = table("runs", T.StructType([schema["run_id"]]))
+            rows = rows.join(runs.groupBy("run_id").agg(F.max("attempt").alias("attempt")), ["run_id", "attempt"])
+        return rows.select(*schema.fieldNames())
 
     return CrawlOutput(
         read("features", CRAWL_FEATURES_SCHEMA),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..sources.files import Files
+from .components import component_roots
 from .links import explode_elements
 
 
@@ -122,63 +123,14 @@ def pagerank(edges: DataFrame, pages: DataFrame | None = None, iterations: int =
     return ranks.select("url", "rank")
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    """Distinct undirected pairs (a < b) of an edge table, self-loops dropped."""
-    return (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .distinct()
-    )
-
-
-def _large_star(pairs: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of u to the minimum of u's neighbourhood."""
-    both = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        both.where(F.col("v") > F.col("u"))
-        .join(low, "u")
-        .select(F.col("v").alias("a"), F.col("m").alias("b"))
-        .distinct()
-    )
-
-
-def _small_star(pairs: DataFrame) -> DataFrame:
-    """Connect u and its smaller neighbours to the smallest of them."""
-    down = pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = down.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    centre = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return spokes.unionByName(centre).where(F.col("a") != F.col("b")).distinct()
-
-
-def connected_components(edges: DataFrame, pages: DataFrame | None = None,
-                         max_rounds: int = 100) -> DataFrame:
-    """Weakly connected components: url and the smallest url of its component.
-
-    Alternates the large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014), until the
-    pair set stops changing; then every pair links a node to its component's
-    minimum. Neighbourhood minima are aggregates joined back to the pairs, so
-    a node with a huge neighbourhood is never gathered into one task.
-    """
+def connected_components(edges: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    """Weakly connected components: url and the smallest url of its component."""
     nodes = graph_nodes(edges)
     if pages is not None:
         nodes = nodes.unionByName(pages.select("url")).distinct()
-    pairs = _checkpoint(_undirected(edges))
-    size = pairs.count()
-    for _ in range(max_rounds):
-        nxt = _checkpoint(_small_star(_large_star(pairs)))
-        nxt_size = nxt.count()
-        if nxt_size == size and nxt.join(pairs, ["a", "b"], "left_anti").isEmpty():
-            pairs = nxt
-            break
-        pairs, size = nxt, nxt_size
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    labels = pairs.groupBy(F.col("a").alias("url")).agg(F.min("b").alias("component"))
+    roots = component_roots(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    smallest = _checkpoint(roots.groupBy("root").agg(F.min("node").alias("component")))
+    labels = roots.join(smallest, "root").select(F.col("node").alias("url"), "component")
     return nodes.join(labels, "url", "left").select(
         "url", F.coalesce("component", "url").alias("component")
     )

@@ -121,23 +121,31 @@ def _lookup_requests(requests: DataFrame) -> DataFrame:
     return once.withColumn("key", request_key("url"))
 
 
-def classify_requests(requests: DataFrame, features: DataFrame, answers: DataFrame,
+def rejected_requests(requests: DataFrame, features: DataFrame, answers: DataFrame,
                       outcomes: DataFrame) -> DataFrame:
-    """Every distinct features/prediction request with its outcome (see :func:`with_outcome`)."""
-    return with_outcome(_lookup_requests(requests), features, answers, outcomes).select(
-        "request_id", "endpoint", "url", "key", "outcome"
-    )
-
+    """request_id, endpoint, url and reason of every refused features or prediction request.
 
-def rejected_requests(classified: DataFrame) -> DataFrame:
-    """request_id, endpoint, url and reason of every refused request."""
-    reason = (
-        F.when(F.col("outcome") == "missing", F.lit("missing_url"))
-        .when(F.col("outcome") == "failed", F.lit("fetch_failed"))
-    )
-    return classified.select("request_id", "endpoint", "url", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    Storage and fetches are looked up once per distinct key, however often it
+    was requested; only refused keys meet the requests again.
+    """
+    once = _lookup_requests(requests)
+    keyed = F.coalesce(has_key("key"), F.lit(False))
+    demand = once.where(keyed).select("endpoint", "key").distinct()
+    failed = with_outcome(demand, features, answers, outcomes).where("outcome = 'failed'").select("endpoint", "key")
+    columns = ["request_id", "endpoint", "url"]
+    missing = once.where(~keyed).select(*columns, F.lit("missing_url").alias("reason"))
+    refused = once.where(keyed).join(failed, ["endpoint", "key"], "left_semi")
+    return missing.unionByName(refused.select(*columns, F.lit("fetch_failed").alias("reason")))
+
+
+def unanswered_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """request_id, endpoint, url and reason of the requests whose key has no row in ``answers``."""
+    once = _lookup_requests(requests)
+    keyed = F.coalesce(has_key("key"), F.lit(False))
+    columns = ["request_id", "endpoint", "url"]
+    missing = once.where(~keyed).select(*columns, F.lit("missing_url").alias("reason"))
+    failed = once.where(keyed).join(answers.select(F.col("url").alias("key")), "key", "left_anti")
+    return missing.unionByName(failed.select(*columns, F.lit("fetch_failed").alias("reason")))
 
 
 def request_hit_rate(requests: DataFrame, features: DataFrame, answers: DataFrame,

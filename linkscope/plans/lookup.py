@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import model as M
 from ..operators.pages import page_features
-from ..operators.requests import requested_keys
+from ..operators.requests import requested_keys, unanswered_requests
 from ..schemas import FEATURE_COLUMNS
 from ..session import checkpoint_root, scratch_dir
 from ..sources import snapshot as S
@@ -52,7 +52,8 @@ def features_for_keys(keys: DataFrame, store_features: DataFrame, latest: DataFr
     # The distinct misses are the hash join's build side, so the snapshot's
     # markup streams past them and is never sorted.
     pages = latest.where("ok").select("url", "html").join(misses.hint("shuffle_hash"), "url", "left_semi")
-    fetched = page_features(pages)
+    # Saved before anything is derived from them, so no page is fetched or parsed twice.
+    fetched = _materialise(page_features(pages))
     answers = hits.unionByName(
         fetched.select("url", *FEATURE_COLUMNS).withColumn("source", F.lit("fetched"))
     )
@@ -63,12 +64,14 @@ def answer_feature_requests(requests: DataFrame, store: PageStore, latest: DataF
     """Answer every 'features' request of the batch; append fetched pages.
 
     One row per distinct non-empty key that can be answered; keys that are
-    neither stored nor ok in the snapshot are left to ``rejected_requests``.
+    neither stored nor ok in the snapshot are refused, and their requests are
+    written with the reason as the store's ``rejections``.
     """
     keys = _distinct_keys(requests, "features")
     answers, fetched = features_for_keys(keys, store.read("features"), latest)
-    fetched = _materialise(fetched)
     answers = _materialise(answers)
+    refused = unanswered_requests(requests.where(F.col("endpoint") == "features"), answers)
+    store.replace("rejections", refused)
     store.append("features", fetched)
     return answers
 
@@ -96,7 +99,6 @@ def answer_prediction_requests(requests: DataFrame, store: PageStore, latest: Da
     uncounted = keys.join(counted.select("url"), "url", "left_anti")
     measured, fetched = features_for_keys(uncounted, store.read("features"), latest)
     measured = _materialise(measured)
-    fetched = _materialise(fetched)
     if measured.isEmpty():
         result = _materialise(stored)
     else:

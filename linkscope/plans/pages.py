@@ -103,7 +103,8 @@ URL_LENGTH_SQL = f"SELECT url, CAST(length(url) AS INTEGER) AS url_length FROM (
 
 def url_length(spark: SparkSession, folder: str) -> DataFrame:
     """Code points of each ok page's URL."""
-    return _ok_pages(spark, folder).select("url", M.url_length("url").alias("url_length"))
+    latest = S.latest_outcomes(web_fetches(spark, folder))
+    return latest.where("ok").select("url", M.url_length("url").alias("url_length"))
 
 
 WORDS_COUNT_SQL = f"""

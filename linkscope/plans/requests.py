@@ -101,8 +101,9 @@ FROM ({_CLASSIFIED_SQL}) c GROUP BY endpoint
 """
 
 
-def _classified(spark: SparkSession, folder: str) -> DataFrame:
-    return R.classify_requests(
+def rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup requests refused, with the reason, instead of failing the batch."""
+    return R.rejected_requests(
         lookup_requests(spark, folder),
         stored_features(spark, folder),
         stored_appearances(spark, folder),
@@ -110,11 +111,6 @@ def _classified(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Lookup requests refused, with the reason, instead of failing the batch."""
-    return R.rejected_requests(_classified(spark, folder))
-
-
 def request_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per endpoint: requests answered by storage, by a fetch, or failed."""
     return R.request_hit_rate(

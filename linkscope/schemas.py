@@ -38,6 +38,13 @@ FEATURE_COLUMNS = [
     "words_count",
 ]
 
+REJECTIONS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("endpoint", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
 FEATURES = T.StructType(
     [
         T.StructField("url", T.StringType()),

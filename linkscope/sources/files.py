@@ -24,6 +24,11 @@ class Files:
         p = self._Path(f"{path}/_SUCCESS")
         return p.getFileSystem(self._conf).exists(p)
 
+    def is_folder(self, path: str) -> bool:
+        p = self._Path(path)
+        fs = p.getFileSystem(self._conf)
+        return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
     def children(self, path: str) -> list[str]:
         p = self._Path(path)
         fs = p.getFileSystem(self._conf)

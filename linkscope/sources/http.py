@@ -1,13 +1,15 @@
 """Live HTTP fetching of a table of URLs.
 
-URLs are spread over tasks by host, and each task fetches its URLs through one
+URLs are spread evenly over tasks, and each task fetches its URLs through one
 transport (connection reuse, a timeout, bounded retries with backoff, no
-redirects, a body-size cap). The result has the fetch snapshot's shape,
+redirects). A reply that carries ``Retry-After`` is asked for again after that
+time. The result has the fetch snapshot's shape,
 ``url, status, html, error, ok``: only status 200 succeeds, and a transport
 failure is an ``error`` with a null status instead of a failed job.
 
-The transport is injectable: any callable ``(url, timeout) -> (status, body)``
-that raises on a transport error. The default uses the ``requests`` package
+The transport is injectable: any callable ``(url, timeout) -> (status, body,
+retry_after)`` that raises on a transport error; ``retry_after`` is in seconds,
+or null. The default uses the ``requests`` package
 when it is installed.
 """
 
@@ -15,10 +17,11 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_with_tasks
 
@@ -26,25 +29,37 @@ ship_with_tasks(__name__)
 
 FETCH_SCHEMA = "url string, status int, html string, error string, ok boolean"
 
-Transport = Callable[[str, float], tuple[int, str]]
+Transport = Callable[[str, float], tuple[int, str, float | None]]
 
+#: Bodies a task holds before it passes them on.
+GROUP = 16
 
-def requests_transport(max_bytes: int = 5_000_000) -> Transport:
+
+def seconds_until(retry_after: str | None) -> float | None:
+    """Seconds named by a Retry-After header: a number or an HTTP date; null if neither."""
+    if not retry_after:
+        return None
+    if retry_after.strip().isdigit():
+        return float(retry_after)
+    try:
+        when = parsedate_to_datetime(retry_after)
+    except ValueError:
+        return None
+    return max(0.0, (when.replace(tzinfo=when.tzinfo or timezone.utc) - datetime.now(timezone.utc)).total_seconds())
+
+
+def requests_transport() -> Transport:
     """A transport over one ``requests`` session per task; redirects are not followed."""
     state: dict = {}
 
-    def get(url: str, timeout: float) -> tuple[int, str]:
+    def get(url: str, timeout: float) -> tuple[int, str, float | None]:
         import requests
 
         session = state.get("session")
         if session is None:
             session = state["session"] = requests.Session()
-        with session.get(url, timeout=timeout, allow_redirects=False, stream=True) as reply:
-            body = reply.raw.read(max_bytes + 1, decode_content=True)
-            if len(body) > max_bytes:
-                raise ValueError(f"body larger than {max_bytes} bytes")
-            reply._content = body
-            return reply.status_code, reply.text
+        reply = session.get(url, timeout=timeout, allow_redirects=False)
+        return reply.status_code, reply.text, seconds_until(reply.headers.get("Retry-After"))
 
     return get
 
@@ -52,15 +67,17 @@ def requests_transport(max_bytes: int = 5_000_000) -> Transport:
 def _fetch_partition(transport_factory, timeout: float, retries: int, backoff: float):
     def run(batches):
         transport = transport_factory()
-        for batch in batches:
+        for urls in (batch["url"][at : at + GROUP] for batch in batches for at in range(0, len(batch), GROUP)):
             out = {"url": [], "status": [], "html": [], "error": [], "ok": []}
-            for url in batch["url"]:
+            for url in urls:
                 status, body, error = None, None, None
                 for attempt in range(retries + 1):
                     try:
-                        status, body = transport(url, timeout)
+                        status, body, wait = transport(url, timeout)
                         error = None
-                        break
+                        if wait is None or attempt == retries:
+                            break
+                        time.sleep(wait)
                     except Exception as exc:
                         error = f"{type(exc).__name__}: {exc}"
                         if attempt < retries:
@@ -87,12 +104,10 @@ def fetch_pages(urls: DataFrame, transport_factory: Callable[[], Transport] = re
                 partitions: int | None = None) -> DataFrame:
     """Fetch each distinct URL once: url, status, html, error, ok.
 
-    URLs are hash-partitioned by host so that one task talks to each host
-    (politeness and connection reuse); a very large host can be spread over
-    more tasks by raising ``partitions``.
+    URLs are hash-partitioned over ``partitions`` tasks, so a site with most
+    of the URLs keeps them all busy.
     """
     spark = urls.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    host = F.coalesce(F.expr("try_parse_url(url, 'HOST')"), F.lit(""))
-    spread = urls.select("url").distinct().repartition(n, host)
+    spread = urls.select("url").distinct().repartition(n, "url")
     return spread.mapInPandas(_fetch_partition(transport_factory, timeout, retries, backoff), FETCH_SCHEMA)

@@ -26,6 +26,7 @@ TABLE_SCHEMAS = {
     "features": schemas.FEATURES,
     "appearances": schemas.APPEARANCES,
     "predictions": schemas.APPEARANCES,
+    "rejections": schemas.REJECTIONS,
 }
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from .files import Files
 
 
 def table_path(folder: str, name: str) -> str:
@@ -37,15 +38,15 @@ def stored_appearances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``<folder>/<name>.parquet`` files read as a stream, new files as they land.
+    """``<folder>/<name>.parquet`` read as a stream, new files as they land.
 
-    Only files named like the table are picked up, so the table can share its
-    folder with others.
+    A table is either a folder of part files, streamed as it is, or one file
+    that shares its folder with others and is picked out by its name.
     """
-    reader = (
-        spark.readStream.schema(schemas.TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder.rstrip("/"))
+    path = table_path(folder, name)
+    if Files(spark).is_folder(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators.pages import page_features
-from ..operators.requests import classify_requests, rejected_requests
+from ..operators.requests import rejected_requests, requested_keys
 from ..plans.lookup import one_features_row
 from ..schemas import FEATURE_COLUMNS
 from .common import committed_batches, read_batches, write_batch
@@ -62,16 +62,10 @@ def start(requests: DataFrame, initial_features: DataFrame, latest: DataFrame, o
         appended = read_batches(spark, appended_path, _appended_schema(), before=batch_id)
         store = initial.unionByName(appended.drop("batch_id"))
         features_requests = batch.where(F.col("endpoint") == "features")
-        classified = classify_requests(
-            features_requests, store, spark.createDataFrame([], schemas.APPEARANCES), latest
-        )
-        write_batch(rejected_requests(classified), rejected_path, batch_id)
+        no_counts = spark.createDataFrame([], schemas.APPEARANCES)
+        write_batch(rejected_requests(features_requests, store, no_counts, latest), rejected_path, batch_id)
 
-        keys = (
-            classified.where(F.col("outcome").isin("stored", "fetched"))
-            .select(F.col("key").alias("url"))
-            .distinct()
-        )
+        keys = requested_keys(features_requests).select(F.col("key").alias("url")).distinct()
         earlier = read_batches(spark, answers_path, ANSWERS_SCHEMA, before=batch_id).select("url")
         fresh = keys.join(earlier, "url", "left_anti")
         stored = one_features_row(initial.join(fresh, "url", "left_semi")).withColumn(

@@ -2,7 +2,7 @@
 
 
 from linkscope.operators import crawl as C
-from linkscope.sources.http import fetch_pages
+from linkscope.sources.http import fetch_pages, seconds_until
 
 # Made-up sites served by a fake transport; nothing touches the network.
 SITE = {
@@ -21,10 +21,13 @@ def fake_transport():
             tries[url] = tries.get(url, 0) + 1
             if tries[url] < 2:
                 raise ConnectionError("reset")
-            return 200, "ok"
+            return 200, "ok", None
+        if url == "https://busy.mock":
+            tries[url] = tries.get(url, 0) + 1
+            return (503, "later", 0.0) if tries[url] < 3 else (200, "x" * 6_000_000, None)
         if url not in SITE:
             raise ConnectionError("name not resolved")
-        return SITE[url]
+        return (*SITE[url], None)
 
     return get
 
@@ -43,6 +46,20 @@ def test_fetch_outcomes(spark):
     assert got["https://flaky.mock"].ok and got["https://flaky.mock"].html == "ok"
 
 
+def test_large_body_arrives_whole_after_retry_after(spark):
+    urls = spark.createDataFrame([("https://busy.mock",)], "url string")
+    got = fetch_pages(urls, fake_transport, retries=2, backoff=0.0).first()
+    assert (got.status, got.ok, len(got.html)) == (200, True, 6_000_000)
+    refused = fetch_pages(urls, fake_transport, retries=1, backoff=0.0).first()
+    assert (refused.status, refused.ok, refused.error) == (503, False, None)
+
+
+def test_retry_after_header():
+    assert seconds_until("120") == 120.0
+    assert seconds_until("Wed, 21 Oct 2015 07:28:00 GMT") == 0.0
+    assert seconds_until("soon") is None and seconds_until(None) is None
+
+
 def test_live_crawl(spark, tmp_dir):
     req = spark.createDataFrame([(1, "https://a.mock/", 3)], "run_id long, urls string, depth int")
     out = C.crawl(

@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from linkscope.operators.requests import classify_requests, rejected_requests
+from linkscope.operators.requests import rejected_requests
 from linkscope.plans import lookup as L
 from linkscope.plans.model import train_model
 from linkscope.sources import snapshot as S
@@ -73,12 +73,13 @@ def test_features_batch_hit_miss_and_rerun(spark, tmp_dir):
 
 def test_rejections(spark, tmp_dir):
     store = make_store(spark, f"{tmp_dir}/store")
-    classified = classify_requests(
-        requests(spark, "features"), store.read("features"), store.answers(),
-        snapshot(spark).select("url", "ok"),
+    expected = {(4, "fetch_failed"), (5, "fetch_failed"), (6, "missing_url"), (7, "missing_url")}
+    rejected = rejected_requests(
+        requests(spark, "features"), store.read("features"), store.answers(), snapshot(spark).select("url", "ok")
     )
-    got = {(r.request_id, r.reason) for r in rejected_requests(classified).collect()}
-    assert got == {(4, "fetch_failed"), (5, "fetch_failed"), (6, "missing_url"), (7, "missing_url")}
+    assert {(r.request_id, r.reason) for r in rejected.collect()} == expected
+    L.answer_feature_requests(requests(spark, "features"), store, snapshot(spark))
+    assert {(r.request_id, r.reason) for r in store.read("rejections").collect()} == expected
 
 
 def test_predictions_stored_model_and_writeback(spark, tmp_dir):

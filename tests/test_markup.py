@@ -67,23 +67,27 @@ def test_standard_rules(spark):
     assert list(got) == ["https://cdn.test/z", "https://s.test:8080", "https://s.test:8080/b", "https://x.test"]
 
 
-def test_minified_page_with_scripts_entities_and_unquoted_attributes(spark):
-    # A synthetic search-style home page made up for this test.
+def test_compact_page_with_scripts_entities_and_unquoted_attributes(spark):
+    # A recipe page made up for this test.
     html = (
-        "<!doctype html><html><head><style>a{color:red}</style>"
-        "<script>var s='<a href=\"/hidden\">';</script></head><body>"
-        "<a href=https://m.test/x?a=1&amp;b=2>M</a> <a class=q href='/imghp?hl=pt'>I</a>"
-        "<a href=\"https://n.test/\">N</a><img src=logo.png alt=L><a href=/intl/pt/ads/>A</a>"
-        "<p>café &eacute; ção</p><img src='x.gif'/><a href=\"javascript:void(0)\">J</a>"
-        "</body></html>"
-    )
-    url = "https://www.s.test"
-    df = spark.createDataFrame([(url, html)], "url string, html string")
-    row = page_features(df).first()
-    assert list(row.links) == sorted(
-        ["https://m.test/x", url + "/imghp", "https://n.test", url + "/intl/pt/ads"]
+        "<!doctype html><title>Soup</title><style>p{margin:0}</style>"
+        "<script>let hidden = \"<a href='/never'>\";</script>"
+        "<a href=https://spices.test/buy?item=cumin&amp;n=2>cumin</a><a class=next href='/stews?page=2'>more</a>"
+        "<img src=bowl.jpg alt=Bowl><a href=\"mailto:cook@soup.test\">write</a><IMG SRC='pot.jpg'/>"
+        "<p>cr&egrave;me, œuf</p><a href=/print/#top>print</a>"
     )
+    url = "https://www.soup.test"
+    row = page_features(spark.createDataFrame([(url, html)], "url string, html string")).first()
+    assert list(row.links) == ["https://spices.test/buy", url + "/print", url + "/stews"]
     assert row.images_count == 2
     assert row.characters_count == len(html)
     assert row.words_count == html.count(" ") + 1
     assert row.url_length == len(url)
+
+
+def test_reading_goes_on_after_a_malformed_declaration():
+    # Deliberately broken markup, made up for this test.
+    pages = ['<a href="/1"><![foo[x]]><a href="/2">', '<img>\n<a href="/1">\n x<![a[b]]><img><![a[b]]>\n<a href="/3">', "<![foo[x"]
+    hrefs, images = scan_documents(pages)
+    assert hrefs == [["/1", "/2"], ["/1", "/3"], []]
+    assert images == [0, 2, 0]

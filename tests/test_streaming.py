@@ -153,3 +153,14 @@ def test_registered_streams_match_their_batch_jobs(spark, data_root):
                      [tuple(r) for r in crawl.crawl_appearances(spark, folder).collect()])
     assert_same_rows(jobs.streaming_lookup_features(spark, folder),
                      [tuple(r) for r in lookup.lookup_features(spark, folder).collect()])
+
+
+def test_folder_and_file_tables_stream_alike(spark, data_root, tmp_dir):
+    source = f"{data_root}/sf0.01"
+    for name in ("web_fetches", "lookup_requests", "crawl_requests", "stored_features", "stored_appearances"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{tmp_dir}/{name}.parquet")
+    for job in (jobs.streaming_link_appearances, jobs.streaming_request_counts,
+                jobs.streaming_lookup_features, jobs.streaming_crawl_requests):
+        rows = [tuple(r) for r in job(spark, source).collect()]
+        assert rows
+        assert_same_rows(job(spark, tmp_dir), rows)
