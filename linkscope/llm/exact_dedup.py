@@ -35,7 +35,7 @@ def chunk_texts(texts: list[bytes]) -> list[list[bytes]]:
     for step in (1, 2, 4, 8, 16):
         rolling[step:] += rolling[:-step] << np.uint32(step)
     cuts = (np.flatnonzero(rolling >> np.uint32(32 - CUT_BITS) == 0) + 1).tolist()
-    cuts.append(len(joined) + 1)
+    cuts.append(len(joined) + SHORTEST)
     out, start, at = [], 0, 0
     for text in texts:
         end, chunks = start + len(text), []
