@@ -58,7 +58,7 @@ class PieceSampler:
         ranked = scores[text].min() < -100
         self.weight = np.where(scores <= 0, 1 / (3 - scores), 1.0) if ranked else np.exp(scores)
         self.weight **= 1 / temperature
-        self.bytes = np.zeros(256, "i8")
+        self.bytes = np.zeros(256, "i4")
         table = []
         for i in ids:
             piece = model.id_to_piece(i)
@@ -76,7 +76,7 @@ class PieceSampler:
             by_length.setdefault(len(hashes), []).append((hashes[-1], i))
             self.begun[[h >> 42 for h in hashes[:-1]]] = True
             self.whole[hashes[-1] >> 42] = True
-        self.vocabulary = {n: tuple(np.array(c, t) for c, t in zip(zip(*sorted(v)), ("u8", "i8"))) for n, v in by_length.items()}
+        self.vocabulary = {n: tuple(np.array(c, t) for c, t in zip(zip(*sorted(v)), ("u8", "i4"))) for n, v in by_length.items()}
 
     @staticmethod
     def _hashes(piece: str) -> list[int]:
@@ -88,24 +88,27 @@ class PieceSampler:
         return out
 
     def lattice(self, fields: list[str]) -> tuple[np.ndarray, ...]:
-        """Edges by end position: sampling keys, starts and pieces; then each field's first and last position."""
+        """Where each position's edges begin; edges' running shares, starts and pieces; fields' first and last positions.
+
+        Positions are numbered by their distance from the last stretch's end, so
+        the forward pass meets the edges in the order in which they are stored.
+        """
         codes = np.frombuffer("".join(["\0" + f for f in fields]).encode("utf-32-le"), "<u4").astype("u8")
-        sizes = np.array([len(f) + 1 for f in fields])
-        first = np.cumsum(sizes) - sizes
-        inside = np.arange(len(codes)) - np.repeat(first, sizes)
+        sizes = np.fromiter(map(len, fields), "i4", len(fields)) + 1
+        first = np.cumsum(sizes, dtype="i4") - sizes
+        inside = np.arange(len(codes), dtype="i4") - np.repeat(first, sizes)
         codes[codes == MARK] = 0x110000  # a literal mark is no space and is spelled in bytes
         codes[first] = MARK
-        # Node i lies before character i; the last character of a field leads to i + 1 + its field's number.
-        node = np.arange(len(codes)) + np.repeat(np.arange(len(fields)), sizes)
-        room = np.minimum(np.repeat(sizes, sizes) - inside, STRETCH - inside % STRETCH)
+        offset = (inside % STRETCH).astype("i1")
+        room = np.minimum(np.repeat(sizes, sizes) - inside, STRETCH - offset).astype("i1")
         starts, pieces, spans = [], [], []
-        at, value = np.arange(len(codes)), np.zeros(len(codes), "u8")
+        at, value = np.arange(len(codes), dtype="i4"), np.zeros(len(codes), "u8")
         single = np.zeros(len(codes), bool)
         for n in range(1, max(self.vocabulary) + 1):
             keep = room[at] >= n
             at, value = at[keep], value[keep]
-            value = mixed(value + codes[at + n - 1] + STEP)
-            high = (value >> np.uint64(42)).astype("i8")
+            value = mixed(value + codes[at + (n - 1)] + STEP)
+            high = (value >> np.uint64(42)).astype("i4")
             if n in self.vocabulary:
                 hashes, ids = self.vocabulary[n]
                 maybe = np.flatnonzero(self.whole[high])
@@ -113,36 +116,44 @@ class PieceSampler:
                 hit = hashes[found] == value[maybe]
                 starts.append(at[maybe[hit]])
                 pieces.append(ids[found[hit]])
-                spans.append(np.full(len(starts[-1]), n))
+                spans.append(np.full(len(starts[-1]), n, "i1"))
                 if n == 1:
                     single[starts[-1]] = True
             on = self.begun[high]
             at, value = at[on], value[on]
-        rest = np.flatnonzero(~single)
+        rest = np.flatnonzero(~single).astype("i4")
         starts.append(rest)
-        spans.append(np.ones(len(rest), "i8"))
+        spans.append(np.ones(len(rest), "i1"))
         # Characters without a piece: one byte piece, or minus the character until its bytes are written out.
-        pieces.append(np.where(codes[rest] < 128, self.bytes[codes[rest].astype("i8") & 127], -codes[rest].astype("i8")))
+        odd = codes[rest].astype("i4")
+        pieces.append(np.where(odd < 128, self.bytes[odd & 127], -odd))
         starts, pieces, spans = map(np.concatenate, (starts, pieces, spans))
-        weight = np.where(pieces < 0, UNKNOWN, self.weight[np.maximum(pieces, 0)])
-        begin = inside[starts] % STRETCH
-        order = np.argsort((begin + spans).astype("i2"), kind="stable")
-        starts, pieces, spans, weight, begin = (x[order] for x in (starts, pieces, spans, weight, begin))
-        source, target = node[starts], node[starts] + spans
-        reach = np.zeros(len(codes) + len(fields))
-        flow = np.zeros(len(starts))
-        edges = np.searchsorted(begin + spans, np.arange(1, STRETCH + 2))
-        for i, j in zip(edges, edges[1:]):
-            flow[i:j] = weight[i:j] * np.where(begin[i:j] == 0, 1.0, reach[source[i:j]])
-            np.add.at(reach, target[i:j], flow[i:j])
-        order = np.argsort(target * 64 + spans)  # no two edges are equal in both
-        source, target, pieces, share = source[order], target[order], pieces[order], (flow / reach[target])[order]
-        total = np.cumsum(share)
-        ends = np.flatnonzero(np.diff(target, append=-1))
-        before = np.concatenate([[0.0], total[ends[:-1]]])
-        key = target + np.minimum(total - np.repeat(before, np.diff(ends, prepend=-1)), 1.0)
-        key[ends] = target[ends] + 1.0
-        return key, source, pieces, node[first], node[first] + sizes
+
+        # Field number f's characters have the places i + f before them and i + f + 1 behind them.
+        place = np.arange(len(codes), dtype="i4") + np.repeat(np.arange(len(fields), dtype="i4"), sizes)
+        distance = np.zeros(len(codes) + len(fields), "i1")
+        distance[place + 1] = offset + 1
+        number = np.empty(len(distance), "i4")
+        number[np.argsort(distance, kind="stable")] = np.arange(len(distance), dtype="i4")
+        target = number[place[starts] + spans]
+        order = np.argsort(target.astype("i8") * 64 - spans)  # no two edges are equal in both
+        target, starts, pieces = target[order], starts[order], pieces[order]
+        source = number[place[starts]]
+        flow = np.where(pieces < 0, UNKNOWN, self.weight[np.maximum(pieces, 0)])
+        reach = np.zeros(len(distance))
+        begins = np.searchsorted(target, np.arange(len(distance) + 1, dtype="i4")).astype("i4")
+        groups = np.cumsum(np.bincount(distance, minlength=STRETCH + 1))
+        fresh = offset[starts] == 0
+        for i, j in zip(groups, groups[1:]):  # positions at distance 1, 2, ... from a stretch's end
+            if j > i:
+                e = slice(begins[i], begins[j])
+                flow[e] *= np.where(fresh[e], 1.0, reach[source[e]])
+                reach[i:j] = np.add.reduceat(flow[e], begins[i:j] - begins[i])
+        # Whole numbers, so that a share does not depend on the other fields.
+        total = np.cumsum((flow / reach[target] * 2.0**32).astype("i8"))
+        share = total - np.repeat(np.concatenate([[0], total])[begins[:-1]], np.diff(begins))
+        share[begins[groups[0] + 1 :] - 1] = 1 << 32  # a position's last edge takes whatever is left
+        return begins, share, source, pieces, number[place[first]], number[place[first] + sizes]
 
     def sample(self, texts: pa.StringArray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and where each text's begin and end."""
@@ -151,23 +162,28 @@ class PieceSampler:
         fields = lists.flatten().dictionary_encode()
         if not len(fields):
             return np.zeros(0, "i4"), offsets
-        key, source, pieces, first, last = self.lattice(fields.dictionary.to_pylist())
+        begins, share, source, pieces, first, last = self.lattice(fields.dictionary.to_pylist())
         word = np.asarray(fields.indices)
         counts = np.diff(offsets)
         place = np.arange(len(word)) - np.repeat(offsets[:-1], counts)
         state = mixed(np.repeat(seeds, counts) + place.astype("u8") * STEP)
-        at, stop, live = last[word], first[word], np.arange(len(word))
-        steps, drawn = np.zeros(len(word), "i8"), []
+        at, stop, live = last[word], first[word], np.arange(len(word), dtype="i4")
+        steps, drawn = np.zeros(len(word), "i4"), []
         while len(live):
             state = mixed(state + STEP)
-            edge = np.searchsorted(key, at + (state >> np.uint64(12)) * 2.0**-52, "right")
+            chance = (state >> np.uint64(32)).astype("i8")
+            edge = begins[at]
+            on = np.flatnonzero(share[edge] <= chance)
+            while len(on):
+                edge[on] += 1
+                on = on[share[edge[on]] <= chance[on]]
             drawn.append((live, pieces[edge]))
             steps[live] += 1
             at = source[edge]
-            on = at > stop
+            on = at != stop
             at, stop, live, state = at[on], stop[on], live[on], state[on]
         ends = np.cumsum(steps)
-        out = np.zeros(int(ends[-1]), "i8")
+        out = np.zeros(int(ends[-1]), "i4")
         for step, (who, piece) in enumerate(drawn):
             out[ends[who] - 1 - step] = piece
         edges = np.concatenate([[0], ends])[offsets]
@@ -179,7 +195,7 @@ class PieceSampler:
             wide = np.repeat(out, sizes)
             wide[np.repeat(out < 0, sizes)] = [b for s in spelled for b in s]
             out, edges = wide, to[edges]
-        return out.astype("i4"), edges
+        return out, edges
 
     def decode(self, ids: np.ndarray, edges: np.ndarray) -> list[bytes]:
         """The UTF-8 text of each run of ids; the first piece's leading space is not part of it."""
@@ -203,7 +219,7 @@ def sampled_pieces(docs: DataFrame, model: str | None = None, seed: int = 0, tem
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = worker_memory(f"pieces {path} {temperature}", lambda: PieceSampler(path, temperature))
         for batch in batches:
-            for rows in slices(batch, 2, 8 << 20):
+            for rows in slices(batch, 2, 6 << 20):
                 texts = rows.column(2).fill_null("")
                 ids, edges = sampler.sample(texts, np.asarray(rows.column(1)).astype("u8"))
                 back = pa.array(sampler.decode(ids, edges), pa.binary())
