@@ -10,15 +10,16 @@ All runs advance together, one Spark job per level. Each level is written to
 a state folder before the next is planned, which keeps every plan the size
 of one level (the lineage never grows with depth) and makes the crawl
 restartable: calling :func:`crawl` again with the same state folder skips
-every level already committed and continues from the last one. Within a
-level each distinct URL is fetched and its markup scanned once, however many
-runs reached it, and the result is joined back to the runs.
+every level already committed and continues from the last one. Each distinct
+URL is fetched, scanned and stored once, however many runs reached it and at
+whatever level; the runs' own tables hold URLs without their pages.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from ..functions.keys import seed_items
 from ..schemas import FEATURE_COLUMNS
 from ..sources.files import Files
-from ..sources.snapshot import NO_SNAPSHOT_ROW
+from ..sources.snapshot import fetch_urls, latest_outcomes
 from .pages import features_from_scan, scan_pages
 
 FRONTIER_SCHEMA = T.StructType([
@@ -36,12 +37,17 @@ FRONTIER_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
 ])
 
-LEVEL_SCHEMA = T.StructType(
+LEVEL_SCHEMA = T.StructType([
+    *FRONTIER_SCHEMA.fields,
+    T.StructField("level", T.IntegerType()),
+    T.StructField("ok", T.BooleanType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+])
+
+PAGES_SCHEMA = T.StructType(
     [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("depth", T.IntegerType()),
         T.StructField("url", T.StringType()),
-        T.StructField("level", T.IntegerType()),
         T.StructField("ok", T.BooleanType()),
         T.StructField("status", T.IntegerType()),
         T.StructField("error", T.StringType()),
@@ -78,6 +84,12 @@ ATTEMPTS_SCHEMA = T.StructType([
 ])
 
 
+RUNS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("pages", T.ArrayType(T.StringType())),
+])
+
+
 def seed_urls(requests: DataFrame) -> DataFrame:
     """run_id, depth and url of every distinct normalised seed of every run."""
     return (
@@ -86,48 +98,23 @@ def seed_urls(requests: DataFrame) -> DataFrame:
     )
 
 
-def fetch_urls(urls: DataFrame, latest: DataFrame) -> DataFrame:
-    """url, status, html, error and ok of each URL's latest fetch.
-
-    A URL without a snapshot row fails with null status and the error
-    'no snapshot row'.
-    """
-    # The distinct URLs are the hash join's build side: the snapshot streams
-    # past them without being sorted (a bucketed snapshot is not even
-    # shuffled), and each task holds only its share of the distinct URLs.
-    joined = urls.hint("shuffle_hash").join(latest.select("url", "status", "html", "error", "ok"), "url", "left")
-    missing = F.col("ok").isNull()
-    return joined.select(
-        "url",
-        "status",
-        F.when(F.col("ok"), F.col("html")).alias("html"),
-        F.when(missing, F.lit(NO_SNAPSHOT_ROW)).otherwise(F.col("error")).alias("error"),
-        F.coalesce("ok", F.lit(False)).alias("ok"),
-    )
-
-
-def fetch_level(frontier: DataFrame, fetch, level: int, link_rule: str = "project") -> DataFrame:
-    """Fetch and measure one level: one row per (run_id, url) of the frontier.
+def measure_urls(urls: DataFrame, fetch, link_rule: str = "project") -> DataFrame:
+    """Fetch and measure distinct URLs: one row each, without links and measures where it failed.
 
     ``fetch`` maps a table of distinct URLs to ``url, status, html, error, ok``.
     """
-    fetched = fetch(frontier.select("url").distinct())
-    # One pass over the fetched URLs: failed ones carry no markup, so their
-    # scan is empty, and their links and measures are nulled.
-    measured = features_from_scan(scan_pages(fetched), link_rule)
-    per_url = measured.select(
+    measured = features_from_scan(scan_pages(fetch(urls)), link_rule)
+    return measured.select(
         "url", "ok", "status", "error",
-        F.when(F.col("ok"), F.col("html")).alias("html"),
-        *[F.when(F.col("ok"), F.col(c)).alias(c) for c in ["links", *FEATURE_COLUMNS]],
+        *[F.when(F.col("ok"), F.col(c)).alias(c) for c in ["html", "links", *FEATURE_COLUMNS]],
     )
-    level_rows = frontier.join(per_url, "url").withColumn("level", F.lit(level).cast("int"))
-    return level_rows.select(*LEVEL_SCHEMA.fieldNames())
 
 
-def next_frontier(level_rows: DataFrame, visited: DataFrame, next_level: int) -> DataFrame:
+def next_frontier(level_rows: DataFrame, pages: DataFrame, visited: DataFrame, next_level: int) -> DataFrame:
     """Distinct unvisited link targets of a level's ok pages, for runs deep enough."""
     targets = (
         level_rows.where(F.col("ok") & (F.col("depth") > next_level))
+        .join(pages.select("url", "links"), "url")
         .select("run_id", "depth", F.explode("links").alias("url"))
         .distinct()
     )
@@ -145,85 +132,41 @@ class CrawlOutput:
     attempts: DataFrame
 
 
-def materialise_snapshot(spark: SparkSession, latest: DataFrame, base: str, buckets: int | None = None) -> str:
-    """Write the latest fetches once as a table bucketed by url; return its folder.
-
-    Every crawl level joins its frontier with this table. Because the files
-    are bucketed by url, those joins shuffle only the frontier (or broadcast
-    it when AQE measures it small); the snapshot and its markup are never
-    moved again. The bucket count is part of the folder name, so a resumed
-    crawl reopens the same layout. An already committed snapshot is reused.
-    """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def write(path: str) -> None:
-        (
-            latest.select("url", "status", "html", "error", "ok")
-            .repartition(n, "url")
-            .write.bucketBy(n, "url")
-            .option("path", path)
-            .saveAsTable(_snapshot_table(path))
-        )
-
-    return Files(spark).write_once(base, write, tag=f"b{n}")
-
-
-def _snapshot_table(path: str) -> str:
-    import hashlib
-
-    return "linkscope_snapshot_" + hashlib.md5(path.encode("utf-8")).hexdigest()[:16]
-
-
-def open_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The bucketed snapshot table at ``path``, registered in this session if needed."""
-    name = _snapshot_table(path)
-    n = int(path.rstrip("/").rsplit("/", 1)[1].split("-")[1][1:])
-    location = path.replace("'", "\\'")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} "
-        "(url STRING, status INT, html STRING, error STRING, ok BOOLEAN) USING parquet "
-        f"CLUSTERED BY (url) INTO {n} BUCKETS LOCATION '{location}'"
-    )
-    return spark.table(name)
-
-
 def crawl(
     spark: SparkSession,
     requests: DataFrame,
-    latest: DataFrame,
+    fetches: DataFrame | None,
     out_root: str,
     state_root: str,
     link_rule: str = "project",
-    snapshot_path: str | None = None,
     fetcher=None,
 ) -> CrawlOutput:
-    """Crawl every request over the snapshot ``latest``; write and return the results.
+    """Crawl every request over a log of fetches; write and return the results.
 
     With ``fetcher`` (a function from a table of URLs to ``url, status, html,
     error, ok``, such as :func:`linkscope.sources.http.fetch_pages`) the crawl
-    fetches live instead of reading a snapshot; every level is written as soon
+    fetches live instead of reading the log; every level is written as soon
     as it is fetched, so no page is fetched again when later stages rerun.
 
-    Every call adds an attempt to ``<out_root>/features``, ``appearances`` and
-    ``attempts``, partitioned by ``run_id``; for each run, readers take the
-    newest attempt that holds it, so crawling a run again replaces its rows and
-    leaves other runs alone. ``state_root`` holds the per-level state of each
-    set of requests; pass the same requests and folder again to resume a stopped
-    crawl, and a new folder to fetch afresh. The snapshot is materialised once
-    under ``state_root`` unless ``snapshot_path`` names a copy written earlier
-    by :func:`materialise_snapshot`, which several crawls can then share.
+    Every call adds an attempt to ``<out_root>/appearances`` and ``attempts``,
+    partitioned by ``run_id``; for each run, readers take the newest attempt
+    that holds it, so crawling a run again replaces its rows and leaves other
+    runs alone. ``state_root`` holds the per-level state of each set of requests
+    and the pages fetched, which the output refers to, so it must stay. Pass the
+    same requests and folder again to resume a stopped crawl, and a new folder
+    to fetch afresh.
     """
     files = Files(spark)
+    marks = requests.agg(F.count("*"), F.bit_xor(F.xxhash64("run_id", "urls", "depth"))).first()
+    state_root = f"{state_root}/requests-{marks[0]}-{(marks[1] or 0) & (1 << 64) - 1:016x}"
     if fetcher is None:
-        if snapshot_path is None:
-            snapshot_path = materialise_snapshot(spark, latest, f"{state_root}/snapshot")
-        snapshot = open_snapshot(spark, snapshot_path)
+        outcomes = spark.read.parquet(
+            files.write_once(f"{state_root}/outcomes", lambda path: latest_outcomes(fetches).write.parquet(path))
+        )
 
         def fetcher(urls: DataFrame) -> DataFrame:
-            return fetch_urls(urls, snapshot)
+            return fetch_urls(urls, fetches, outcomes)
 
-    marks = requests.agg(F.count("*"), F.bit_xor(F.xxhash64("run_id", "urls", "depth"))).first()
-    state_root = f"{state_root}/requests-{marks[0]}-{(marks[1] or 0) & (1 << 64) - 1:016x}"
     runs_path = files.write_once(
         f"{state_root}/requests",
         lambda path: requests.select("run_id", "urls", "depth").write.parquet(path),
@@ -231,15 +174,17 @@ def crawl(
     runs = spark.read.parquet(runs_path)
     max_depth = runs.agg(F.max("depth")).first()[0] or 0
 
+    def read(schema: T.StructType, paths: list[str]) -> DataFrame:
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
     levels: list[str] = []
+    pages: list[str] = []
     k = 0
     while k < max_depth:
         if k == 0:
             frontier = seed_urls(runs).where(F.col("depth") > 0)
         else:
-            previous = spark.read.schema(LEVEL_SCHEMA).parquet(levels[-1])
-            visited = spark.read.schema(LEVEL_SCHEMA).parquet(*levels).select("run_id", "url")
-            frontier = next_frontier(previous, visited, k)
+            frontier = next_frontier(read(LEVEL_SCHEMA, levels[-1:]), read(PAGES_SCHEMA, pages), read(LEVEL_SCHEMA, levels), k)
         frontier_path = files.write_once(
             f"{state_root}/frontier/{k:05d}",
             lambda path: frontier.select(*FRONTIER_SCHEMA.fieldNames()).write.parquet(path),
@@ -247,31 +192,34 @@ def crawl(
         frontier = spark.read.schema(FRONTIER_SCHEMA).parquet(frontier_path)
         if frontier.isEmpty():
             break
-        level_path = files.write_once(
+        urls = frontier.select("url").distinct().join(read(PAGES_SCHEMA, pages).select("url"), "url", "left_anti")
+        pages.append(files.write_once(
+            f"{state_root}/pages/{k:05d}", lambda path: measure_urls(urls, fetcher, link_rule).write.parquet(path)
+        ))
+        fetched = read(PAGES_SCHEMA, pages).select("url", "ok", "status", "error")
+        level = frontier.join(fetched, "url").withColumn("level", F.lit(k))
+        levels.append(files.write_once(
             f"{state_root}/levels/{k:05d}",
-            lambda path: fetch_level(frontier, fetcher, k, link_rule).write.parquet(path),
-        )
-        levels.append(level_path)
+            lambda path: level.select(*LEVEL_SCHEMA.fieldNames()).write.parquet(path),
+        ))
         k += 1
 
-    if levels:
-        all_levels = spark.read.schema(LEVEL_SCHEMA).parquet(*levels)
-    else:
-        all_levels = spark.createDataFrame([], LEVEL_SCHEMA)
-    features = all_levels.where("ok").select(*CRAWL_FEATURES_SCHEMA.fieldNames())
-    attempts = all_levels.select(*ATTEMPTS_SCHEMA.fieldNames())
+    attempts = read(LEVEL_SCHEMA, levels).select(*ATTEMPTS_SCHEMA.fieldNames())
     appearances = (
-        features.select("run_id", F.explode("links").alias("url"))
+        attempts.where("ok")
+        .join(read(PAGES_SCHEMA, pages).select("url", "links"), "url")
+        .select("run_id", F.explode("links").alias("url"))
         .groupBy("run_id", "url")
         .agg(F.count("*").alias("appearances"))
     )
 
     earlier = [int(a.split("-")[0]) for a in _attempts(spark, out_root)]
     attempt = f"{max(earlier, default=0) + 1:06d}-{uuid.uuid4().hex[:12]}"
-    for name, df in (("features", features), ("appearances", appearances), ("attempts", attempts)):
+    for name, df in (("appearances", appearances), ("attempts", attempts)):
         df.write.partitionBy("run_id").parquet(f"{out_root}/{name}/attempt={attempt}")
-    # An attempt counts once its list of runs is there.
-    runs.select("run_id").distinct().write.parquet(f"{out_root}/runs/attempt={attempt}")
+    # An attempt counts once its list of runs, and of the folders with their pages, is there.
+    listed = runs.select("run_id").distinct().withColumn("pages", F.array(*map(F.lit, pages)).cast("array<string>"))
+    listed.write.parquet(f"{out_root}/runs/attempt={attempt}")
     return read_output(spark, out_root)
 
 
@@ -291,17 +239,26 @@ def read_output(spark: SparkSession, out_root: str) -> CrawlOutput:
         marked = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
         return spark.read.schema(marked).option("basePath", f"{out_root}/{name}").parquet(*paths)
 
+    if not attempts:
+        schemas = (CRAWL_FEATURES_SCHEMA, CRAWL_APPEARANCES_SCHEMA, ATTEMPTS_SCHEMA)
+        return CrawlOutput(*(spark.createDataFrame([], schema) for schema in schemas))
+    runs = table("runs", RUNS_SCHEMA)
+
     def read(name: str, schema: T.StructType) -> DataFrame:
-        if not attempts:
-            return spark.createDataFrame([], schema)
         rows = table(name, schema)
         if len(attempts) > 1:
-            runs = table("runs", T.StructType([schema["run_id"]]))
             rows = rows.join(runs.groupBy("run_id").agg(F.max("attempt").alias("attempt")), ["run_id", "attempt"])
-        return rows.select(*schema.fieldNames())
-
+        return rows
+
+    tried = read("attempts", ATTEMPTS_SCHEMA)
+    features = [spark.createDataFrame([], CRAWL_FEATURES_SCHEMA)]
+    # One row per attempt that fetched anything.
+    for kept in runs.where(F.size("pages") > 0).select("attempt", "pages").distinct().collect():
+        pages = spark.read.schema(PAGES_SCHEMA).parquet(*kept.pages).drop("ok", "status", "error")
+        reached = tried.where(F.col("ok") & (F.col("attempt") == kept.attempt)).select("run_id", "url", "level")
+        features.append(reached.join(pages, "url").select(*CRAWL_FEATURES_SCHEMA.fieldNames()))
     return CrawlOutput(
-        read("features", CRAWL_FEATURES_SCHEMA),
-        read("appearances", CRAWL_APPEARANCES_SCHEMA),
-        read("attempts", ATTEMPTS_SCHEMA),
+        reduce(DataFrame.unionByName, features[1:] or features),
+        read("appearances", CRAWL_APPEARANCES_SCHEMA).select(*CRAWL_APPEARANCES_SCHEMA.fieldNames()),
+        tried.select(*ATTEMPTS_SCHEMA.fieldNames()),
     )

@@ -24,11 +24,15 @@ class EmptyTrainingSetError(ValueError):
     """Raised instead of fitting a model on no rows."""
 
 
-def split_part(url: str = "url", seed: int = 42, train_tenths: int = 7):
-    """'train' or 'test' for a URL, from the md5 hash rule."""
+def split_tenth(url: str = "url", seed: int = 42):
+    """The tenth, 0 to 9, that a URL belongs to, from the md5 hash rule."""
     digest = F.md5(F.concat(F.col(url), F.lit(f":{seed}")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 10
-    return F.when(bucket < train_tenths, F.lit("train")).otherwise(F.lit("test"))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 10
+
+
+def split_part(url: str = "url", seed: int = 42, train_tenths: int = 7):
+    """'train' or 'test' for a URL."""
+    return F.when(split_tenth(url, seed) < train_tenths, F.lit("train")).otherwise(F.lit("test"))
 
 
 def assign_split(rows: DataFrame, seed: int = 42) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import FEATURE_COLUMNS
+from ..sources.snapshot import pages_of
 from .links import link_appearances
 from .pages import page_features
 
@@ -90,7 +91,7 @@ def compact_features(features: DataFrame) -> DataFrame:
 
     Prefers a row measured under its own URL (its url_length equals the
     URL's length; rows measured under a slashed URL are one longer), then the
-    row with the most links, then the smallest row, so the choice is
+    row with the most links, then the greatest row, so the choice is
     deterministic and independent of file order.
     """
     canon = _canonical_features(features)
@@ -99,7 +100,7 @@ def compact_features(features: DataFrame) -> DataFrame:
         F.col("links_count").alias("links_count"),
     )
     row = F.struct(*[F.col(c) for c in ["html", "links", *FEATURE_COLUMNS]])
-    best = canon.groupBy("url").agg(F.max_by(row, F.struct(rank, F.hash(row))).alias("row"))
+    best = canon.groupBy("url").agg(F.max_by(row, F.struct(rank, row)).alias("row"))
     return best.select("url", "row.*")
 
 
@@ -113,20 +114,17 @@ def compact_appearances(appearances: DataFrame) -> DataFrame:
     return appearances.groupBy("url").agg(F.max("appearances").alias("appearances"))
 
 
-def refresh_features(stored: DataFrame, latest: DataFrame) -> DataFrame:
+def refresh_features(stored: DataFrame, outcomes: DataFrame, fetches: DataFrame) -> DataFrame:
     """Upsert the features table from the snapshot.
 
     Every stored URL whose latest fetch is ok gets exactly one row measured
     from that fetch, replacing all its stored rows; other stored rows stay as
     they are, repeats included. Snapshot pages absent from the store are not
-    added. ``latest`` is the output of ``latest_fetches``.
+    added. ``outcomes`` are the latest outcomes of ``fetches``, for the stored URLs at least.
     """
-    stored_urls = stored.select("url").distinct()
-    # Distinct stored urls build the hash table; the snapshot's markup streams.
-    fresh_pages = latest.where("ok").select("url", "html").join(stored_urls.hint("shuffle_hash"), "url", "left_semi")
-    fresh = page_features(fresh_pages)
-    kept = stored.join(fresh_pages.select("url"), "url", "left_anti")
-    return kept.unionByName(fresh.select(*stored.columns))
+    known = outcomes.where("ok").join(stored.select("url"), "url", "left_semi")
+    kept = stored.join(known.select("url"), "url", "left_anti")
+    return kept.unionByName(page_features(pages_of(known, fetches)).select(*stored.columns))
 
 
 def training_set(features: DataFrame, appearances: DataFrame) -> DataFrame:

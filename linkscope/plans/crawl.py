@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import crawl as C
 from ..functions.links import link_host
 from ..operators.links import explode_elements
-from ..session import scratch_dir
+from ..session import materialised, scratch_dir
 from ..sources import snapshot as S
 from ..sources.tables import crawl_requests, web_fetches
 
@@ -42,15 +42,16 @@ FROM ({SEED_URLS_SQL}) s LEFT JOIN l ON l.url = s.url AND l.rn = 1
 def fetch_seed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Latest fetch of every seed of every request, failures kept with their reason.
 
-    Each distinct seed URL is looked up in the snapshot once (a hash join
-    built on the seeds, so the snapshot's markup is never sorted) and the
-    results are joined back to the runs that named it.
+    Each distinct seed URL is looked up in the snapshot once and saved, then
+    joined back to the runs that named it; a page that very many runs name can
+    be split over several tasks.
     """
     seeds = C.seed_urls(crawl_requests(spark, folder)).select("run_id", "url")
-    latest = S.latest_fetches(web_fetches(spark, folder))
-    urls = seeds.select("url").distinct().hint("shuffle_hash")
-    fetched = urls.join(latest.select("url", "status", "html", "error", "ok"), "url", "left")
-    return seeds.join(fetched, "url").select(
+    fetches = web_fetches(spark, folder)
+    wanted = S.latest_outcomes(fetches).join(seeds.select("url"), "url", "left_semi")
+    fetched = S.with_fetch_id(fetches, wanted).withColumn("ok", F.coalesce(S.is_ok(), F.lit(False)))
+    fetched = materialised(fetched.select("url", "status", "html", "error", "ok"))
+    return seeds.join(fetched, "url", "left").select(
         "run_id",
         "url",
         "status",
@@ -66,7 +67,7 @@ def run_crawl(spark: SparkSession, folder: str, link_rule: str = "project") -> C
     return C.crawl(
         spark,
         crawl_requests(spark, folder),
-        S.latest_fetches(web_fetches(spark, folder)),
+        web_fetches(spark, folder),
         out_root=f"{root}/out",
         state_root=f"{root}/state",
         link_rule=link_rule,

@@ -5,19 +5,23 @@ answers are computed and checkpointed first, then fetched pages and model
 answers are appended. A rerun of the same batch therefore finds every key it
 fetched before in the store, and fetches and appends nothing.
 
-"Fetching" reads a URL's latest fetch from the snapshot (``latest_fetches``).
+"Fetching" reads a URL's latest fetch from the fetch log.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import model as M
 from ..operators.pages import page_features
-from ..operators.requests import requested_keys, unanswered_requests
+from ..operators.requests import deduplicated, requested_keys, unanswered_requests
+from ..operators.store import storage_counts
+from ..functions.keys import has_key, request_key
 from ..schemas import FEATURE_COLUMNS
-from ..session import checkpoint_root, scratch_dir
+from ..session import materialised, scratch_dir
 from ..sources import snapshot as S
 from ..sources.store import PageStore
 from ..sources.tables import lookup_requests, stored_appearances, stored_features, web_fetches
@@ -34,42 +38,35 @@ def one_features_row(features: DataFrame) -> DataFrame:
     return best.select("url", *[F.col(f"m.{c}").alias(c) for c in FEATURE_COLUMNS])
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def features_for_keys(keys: DataFrame, store_features: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+def features_for_keys(keys: DataFrame, store_features: DataFrame, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Measures for each key: stored if present, else measured from an ok fetch.
 
     Returns ``(answers, fetched)``: answers are url, five measures and
     source ('stored' or 'fetched'); fetched are the full features rows
-    measured from the snapshot, to be appended to the store.
+    measured from the log, to be appended to the store.
     """
     stored = one_features_row(store_features.join(keys, "url", "left_semi"))
     hits = stored.withColumn("source", F.lit("stored"))
     misses = keys.join(store_features.select("url"), "url", "left_anti")
-    # The distinct misses are the hash join's build side, so the snapshot's
-    # markup streams past them and is never sorted.
-    pages = latest.where("ok").select("url", "html").join(misses.hint("shuffle_hash"), "url", "left_semi")
+    pages = S.pages_of(S.latest_outcomes(fetches).join(misses, "url", "left_semi"), fetches)
     # Saved before anything is derived from them, so no page is fetched or parsed twice.
-    fetched = _materialise(page_features(pages))
+    fetched = materialised(page_features(pages))
     answers = hits.unionByName(
         fetched.select("url", *FEATURE_COLUMNS).withColumn("source", F.lit("fetched"))
     )
     return answers, fetched
 
 
-def answer_feature_requests(requests: DataFrame, store: PageStore, latest: DataFrame) -> DataFrame:
+def answer_feature_requests(requests: DataFrame, store: PageStore, fetches: DataFrame) -> DataFrame:
     """Answer every 'features' request of the batch; append fetched pages.
 
     One row per distinct non-empty key that can be answered; keys that are
-    neither stored nor ok in the snapshot are refused, and their requests are
+    neither stored nor fetched well are refused, and their requests are
     written with the reason as the store's ``rejections``.
     """
     keys = _distinct_keys(requests, "features")
-    answers, fetched = features_for_keys(keys, store.read("features"), latest)
-    answers = _materialise(answers)
+    answers, fetched = features_for_keys(keys, store.read("features"), fetches)
+    answers = materialised(answers)
     refused = unanswered_requests(requests.where(F.col("endpoint") == "features"), answers)
     store.replace("rejections", refused)
     store.append("features", fetched)
@@ -81,7 +78,7 @@ def one_answer(answers: DataFrame) -> DataFrame:
     return answers.groupBy("url").agg(F.max("appearances").alias("appearances"))
 
 
-def answer_prediction_requests(requests: DataFrame, store: PageStore, latest: DataFrame) -> DataFrame:
+def answer_prediction_requests(requests: DataFrame, store: PageStore, fetches: DataFrame) -> DataFrame:
     """Answer every 'prediction' request of the batch.
 
     A stored count (observed or predicted) wins, with source 'stored';
@@ -97,16 +94,16 @@ def answer_prediction_requests(requests: DataFrame, store: PageStore, latest: Da
         "url", F.col("appearances").cast("double").alias("prediction"), F.lit("stored").alias("source")
     )
     uncounted = keys.join(counted.select("url"), "url", "left_anti")
-    measured, fetched = features_for_keys(uncounted, store.read("features"), latest)
-    measured = _materialise(measured)
+    measured, fetched = features_for_keys(uncounted, store.read("features"), fetches)
+    measured = materialised(measured)
     if measured.isEmpty():
-        result = _materialise(stored)
+        result = materialised(stored)
     else:
         model = store.load_model()
         scored = M.score(model, measured).select(
             "url", "prediction", F.lit("model").alias("source")
         )
-        result = _materialise(stored.unionByName(scored))
+        result = materialised(stored.unionByName(scored))
     store.append("features", fetched)
     store.append("predictions", prediction_rows(result))
     return result
@@ -120,28 +117,20 @@ def prediction_rows(answers: DataFrame) -> DataFrame:
 
 
 def _lookup_store(spark: SparkSession, folder: str, purpose: str) -> PageStore:
-    return PageStore.create(
-        spark,
-        scratch_dir(spark, purpose),
-        features=stored_features(spark, folder),
-        appearances=stored_appearances(spark, folder),
-    )
-
-
-def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    return S.latest_fetches(web_fetches(spark, folder))
+    given = {"features": stored_features(spark, folder), "appearances": stored_appearances(spark, folder)}
+    return PageStore(spark, scratch_dir(spark, purpose), given)
 
 
 def lookup_features(spark: SparkSession, folder: str) -> DataFrame:
-    """All features requests answered in one batch against a copy of the store."""
+    """All features requests answered in one batch; new rows are kept beside the store."""
     store = _lookup_store(spark, folder, "lookup-features")
-    return answer_feature_requests(lookup_requests(spark, folder), store, _latest(spark, folder))
+    return answer_feature_requests(lookup_requests(spark, folder), store, web_fetches(spark, folder))
 
 
 def _predict(spark: SparkSession, folder: str, purpose: str) -> tuple[DataFrame, PageStore]:
     store = _lookup_store(spark, folder, purpose)
     train_model(store.read("features"), store.read("appearances"), store)
-    answers = answer_prediction_requests(lookup_requests(spark, folder), store, _latest(spark, folder))
+    answers = answer_prediction_requests(lookup_requests(spark, folder), store, web_fetches(spark, folder))
     return answers, store
 
 
@@ -155,3 +144,59 @@ def prediction_writeback(spark: SparkSession, folder: str) -> DataFrame:
     """The truncated model answers, as stored in the predictions table."""
     _, store = _predict(spark, folder, "prediction-writeback")
     return store.read("predictions")
+
+
+def answer_requests(requests: DataFrame, store: PageStore, fetches: DataFrame) -> DataFrame:
+    """One reply per request: request_id, endpoint, status, JSON body and error.
+
+    'features' and 'prediction' requests are answered as by the functions above
+    or refused with status 400; 'storage-count' gives the rows stored before the
+    batch; other endpoints give 404. A page that several endpoints ask for is
+    fetched once. Fetched pages and model answers are then appended to the store.
+    """
+    asked, guessed = (_distinct_keys(requests, endpoint) for endpoint in ("features", "prediction"))
+    counted = one_answer(store.answers().join(guessed, "url", "left_semi"))
+    uncounted = materialised(guessed.join(counted, "url", "left_anti"))
+    measured, fetched = features_for_keys(asked.union(uncounted).distinct(), store.read("features"), fetches)
+    measured = materialised(measured)
+    unknown = measured.join(uncounted, "url", "left_semi")
+    if unknown.isEmpty():
+        scored = unknown.select("url", F.lit(None).cast("double").alias("prediction"))
+    else:
+        scored = materialised(M.score(store.load_model(), unknown).select("url", "prediction"))
+
+    def replies(endpoint: str, rows: DataFrame, **body) -> DataFrame:
+        text = F.to_json(F.struct(*[column.alias(name) for name, column in body.items()]))
+        return rows.select(F.lit(endpoint).alias("endpoint"), F.col("url").alias("key"), text.alias("body"))
+
+    answers = materialised(
+        replies("features", measured.join(asked, "url", "left_semi"), url=F.col("url"), features=F.array(*FEATURE_COLUMNS))
+        .union(replies("prediction", counted, prediction=F.col("appearances")))
+        .union(replies("prediction", scored, prediction=F.col("prediction")))
+    )
+    stored = F.lit(json.dumps(storage_counts(store.read("appearances"), store.read("features")).first().asDict()))
+
+    once = deduplicated(requests, ["request_id", "endpoint", "url"]).withColumn("key", request_key("url"))
+    lookup = F.col("endpoint").isin("features", "prediction")
+    keyed = F.coalesce(lookup & has_key("key"), F.lit(False))
+    found = F.col("body").isNotNull()
+    looked_up = once.where(keyed).join(answers, ["endpoint", "key"], "left").select(
+        "request_id", "endpoint", F.when(found, 200).otherwise(400).alias("status"), "body",
+        F.when(~found, "Error: url did not return status code 200").alias("error"),
+    )
+    counts = F.col("endpoint") == "storage-count"
+    others = once.where(~keyed).select(
+        "request_id", "endpoint", F.when(counts, 200).when(lookup, 400).otherwise(404).alias("status"),
+        F.when(counts, stored).alias("body"), F.when(lookup, "Error: `url` querystring parameter missing").alias("error"),
+    )
+    result = materialised(looked_up.union(others))
+    store.append("features", fetched)
+    store.append("predictions", scored.select("url", F.col("prediction").cast("bigint").alias("appearances")))
+    return result
+
+
+def answer_request_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole request log answered in one batch, refusals included."""
+    store = _lookup_store(spark, folder, "answer-requests")
+    train_model(store.read("features"), store.read("appearances"), store)
+    return answer_requests(lookup_requests(spark, folder), store, web_fetches(spark, folder))

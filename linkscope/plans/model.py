@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import model as M
+from ..operators.crawl import crawl
 from ..operators.pages import page_features
 from ..operators.store import training_set as join_training_set
-from ..session import scratch_dir
+from ..schemas import EVALUATIONS, FEATURE_COLUMNS
+from ..session import materialised, scratch_dir
 from ..sources import snapshot as S
 from ..sources.store import PageStore
-from ..sources.tables import stored_appearances, stored_features, web_fetches
+from ..sources.tables import crawl_requests, stored_appearances, stored_features, web_fetches
 
 SPLIT_SQL = """
 CASE WHEN ('0x' || substr(md5(url || ':42'), 1, 8))::BIGINT % 10 < 7 THEN 'train' ELSE 'test' END
@@ -52,15 +54,21 @@ class TrainingReport:
 
 
 def train_model(features: DataFrame, appearances: DataFrame, store: PageStore,
-                num_trees: int = 20, max_depth: int = 5, seed: int = 42) -> TrainingReport:
-    """Fit on the training part of the stored rows, save, and score the test part."""
+                num_trees: int = 20, max_depth: int = 5, seed: int = 42,
+                feature_cols: list[str] | None = None) -> TrainingReport:
+    """Fit on the training part of the stored rows, save, and score the test part.
+
+    The model sees ``feature_cols``, all five measures unless given. Its test
+    error is kept in the store's ``evaluations``.
+    """
     rows = M.assign_split(join_training_set(features, appearances), seed)
     model = M.fit_forest(rows.where(F.col("part") == "train").drop("part"),
-                         num_trees=num_trees, max_depth=max_depth, seed=seed)
+                         num_trees=num_trees, max_depth=max_depth, seed=seed, feature_cols=feature_cols)
     path = store.save_model(model)
     test = rows.where(F.col("part") == "test").drop("part")
     predictions = M.score(model, test).select("url", "appearances", "prediction")
     err = M.rmse(predictions).first()
+    store.append("evaluations", features.sparkSession.createDataFrame([(path, *err)], EVALUATIONS))
     logging.getLogger("linkscope").info(
         "forest saved to %s; test rows %s, test RMSE %s", path, err["rows"], err["rmse"]
     )
@@ -128,3 +136,61 @@ def training_set_labels(spark: SparkSession, folder: str) -> tuple[int, int]:
     ).where(F.col("part") == "train")
     row = rows.agg(F.min("appearances"), F.max("appearances")).first()
     return row[0], row[1]
+
+
+def select_forest(rows: DataFrame, store: PageStore, depths: tuple[int, ...] = (5, 10), seed: int = 42) -> DataFrame:
+    """Try all measures and all but one at each depth; save the forest with the least validation error.
+
+    Half of the URLs fit the candidates and a fifth validate them. The best is
+    refitted on both and tested on the rest, which influence nothing else. One
+    row per candidate: left_out, max_depth, fit_rows, validation_rows,
+    validation_rmse, chosen and, for the chosen one, test_rmse.
+    """
+    rows = materialised(rows.withColumn("tenth", M.split_tenth("url", seed)))
+    fit, validation, test = (rows.where(F.col("tenth").between(*t)).drop("tenth") for t in ((0, 4), (5, 6), (7, 9)))
+    fit_rows, validation_rows = fit.count(), validation.count()
+    if not fit_rows or not validation_rows:
+        raise M.EmptyTrainingSetError(f"cannot choose a model from {fit_rows} fit rows and {validation_rows} validation rows")
+
+    def fitted(train: DataFrame, left_out: str, depth: int) -> PipelineModel:
+        return M.fit_forest(train, max_depth=depth, seed=seed, feature_cols=[c for c in FEATURE_COLUMNS if c != left_out])
+
+    candidates = [(left_out, depth) for left_out in ["none", *FEATURE_COLUMNS] for depth in depths]
+    errors = [M.rmse(M.score(fitted(fit, *c), validation)).first()["rmse"] for c in candidates]
+    best = errors.index(min(errors))
+    model = fitted(fit.union(validation), *candidates[best])
+    path = store.save_model(model)
+    tested = M.rmse(M.score(model, test)).first()
+    spark = rows.sparkSession
+    store.append("evaluations", spark.createDataFrame([(path, *tested)], EVALUATIONS))
+    return spark.createDataFrame(
+        [(*c, fit_rows, validation_rows, e, i == best, tested["rmse"] if i == best else None)
+         for i, (c, e) in enumerate(zip(candidates, errors))],
+        "left_out string, max_depth int, fit_rows long, validation_rows long, validation_rmse double, chosen boolean, test_rmse double",
+    )
+
+
+def choose_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Input measures and tree depth of the in-link model, chosen by validation error."""
+    rows = join_training_set(stored_features(spark, folder), stored_appearances(spark, folder))
+    return select_forest(rows, PageStore(spark, scratch_dir(spark, "choose-forest")))
+
+
+def rebuild_store_and_model(spark: SparkSession, folder: str, depth: int = 3) -> DataFrame:
+    """A fresh start: crawl from every requested seed, replace the store, train on it and score every page.
+
+    One row per crawled page: url, level, appearances (null where no crawled
+    page links to it), part (train or test, if it has a label) and prediction.
+    """
+    store = PageStore(spark, scratch_dir(spark, "rebuilt-store"), {
+        "features": stored_features(spark, folder), "appearances": stored_appearances(spark, folder),
+    })
+    seeds = crawl_requests(spark, folder).select(F.lit(1).cast("long").alias("run_id"), "urls", F.lit(depth).alias("depth"))
+    root = scratch_dir(spark, "rebuilding-crawl")
+    crawled = crawl(spark, seeds, web_fetches(spark, folder), out_root=f"{root}/out", state_root=f"{root}/state")
+    store.replace("features", crawled.features)
+    store.replace("appearances", crawled.appearances)
+    report = train_model(store.read("features"), store.read("appearances"), store)
+    pages = crawled.features.select("url", "level", *FEATURE_COLUMNS).join(store.read("appearances"), "url", "left")
+    part = F.when(F.col("appearances").isNotNull(), M.split_part("url"))
+    return M.score(report.model, pages).select("url", "level", "appearances", part.alias("part"), "prediction")

@@ -46,6 +46,27 @@ def ok_pages(spark: SparkSession, folder: str) -> DataFrame:
     return _ok_pages(spark, folder)
 
 
+FETCH_WITH_RETRIES_SQL = r"""
+WITH replies AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS n,
+         status IS NOT NULL AND status NOT IN (413, 429, 503) AS final
+  FROM (SELECT DISTINCT * FROM web_fetches)),
+tried AS (
+  SELECT url, count(*) AS replies,
+         CASE WHEN regexp_matches(lower(ltrim(url)), '^https?://')
+              THEN coalesce(min(n) FILTER (WHERE final AND n <= 4), 4) ELSE 1 END AS attempts
+  FROM replies GROUP BY url)
+SELECT t.url, t.attempts, r.status, CASE WHEN r.status = 200 THEN r.html END AS html, r.error,
+       coalesce(r.status = 200 AND r.html IS NOT NULL, false) AS ok
+FROM tried t JOIN replies r ON r.url = t.url AND r.n = least(t.attempts, t.replies)
+"""
+
+
+def fetch_with_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts and outcome of every URL under the retry rules, the fetch log standing for the replies."""
+    return S.replay_retries(web_fetches(spark, folder))
+
+
 FETCH_STATUS_COUNTS_SQL = f"""
 SELECT status, count(*) AS urls, count(html) AS with_body
 FROM ({LATEST_FETCH_SQL}) l GROUP BY status
@@ -154,8 +175,6 @@ def results_json(spark: SparkSession, folder: str) -> DataFrame:
 def features_for_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of the URLs requested at the features endpoint, from the snapshot."""
     keys = requested_keys(lookup_requests(spark, folder), ["features"])
-    pages = S.ok_pages(web_fetches(spark, folder))
-    # The distinct keys are the hash join's build side; the pages stream past
-    # them unsorted.
-    wanted = pages.join(keys.select(F.col("key").alias("url")).distinct().hint("shuffle_hash"), "url", "left_semi")
-    return P.page_features(wanted).select("url", *FEATURE_COLUMNS)
+    fetches = web_fetches(spark, folder)
+    wanted = S.latest_outcomes(fetches).join(keys.select(F.col("key").alias("url")), "url", "left_semi")
+    return P.page_features(S.pages_of(wanted, fetches)).select("url", *FEATURE_COLUMNS)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import store as O
-from ..operators.pages import validate_features
+from ..operators.pages import page_features, validate_features
 from ..operators.pages import page_links as links_of_pages
-from ..schemas import FEATURES
-from ..session import scratch_dir
+from ..schemas import FEATURE_COLUMNS, FEATURES
+from ..session import materialised, scratch_dir
 from ..sources import snapshot as S
 from ..sources.store import PageStore
 from ..sources.tables import stored_appearances, stored_features, web_fetches
@@ -71,9 +72,7 @@ def validate_stored_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_appearances(spark: SparkSession, folder: str) -> DataFrame:
     """Stored totals plus the snapshot's links, written back as the new totals."""
-    store = PageStore.create(
-        spark, scratch_dir(spark, "merge-appearances"), appearances=stored_appearances(spark, folder)
-    )
+    store = PageStore(spark, scratch_dir(spark, "merge-appearances"), {"appearances": stored_appearances(spark, folder)})
     batch = links_of_pages(S.ok_pages(web_fetches(spark, folder)))
     merged = O.merge_appearances(store.read("appearances"), batch)
     store.replace("appearances", merged)
@@ -85,14 +84,8 @@ def compact_store(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns one row per table: table name, rows before and rows after.
     """
-    from pyspark.sql import functions as F
-
-    store = PageStore.create(
-        spark,
-        scratch_dir(spark, "compact-store"),
-        features=stored_features(spark, folder),
-        appearances=stored_appearances(spark, folder),
-    )
+    given = {"features": stored_features(spark, folder), "appearances": stored_appearances(spark, folder)}
+    store = PageStore(spark, scratch_dir(spark, "compact-store"), given)
     before = {t: store.read(t) for t in ("features", "appearances")}
     store.replace("features", O.compact_features(before["features"]))
     store.replace("appearances", O.compact_appearances(before["appearances"]))
@@ -110,11 +103,11 @@ def compact_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_stored_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features store upserted from the snapshot, committed as one new version."""
-    store = PageStore.create(
-        spark, scratch_dir(spark, "refresh-features"), features=stored_features(spark, folder)
-    )
-    latest = S.latest_fetches(web_fetches(spark, folder))
-    store.replace("features", O.refresh_features(store.read("features"), latest))
+    store = PageStore(spark, scratch_dir(spark, "refresh-features"), {"features": stored_features(spark, folder)})
+    stored, fetches = store.read("features"), web_fetches(spark, folder)
+    # Saved, so the log is reduced once for the rows replaced and the rows kept.
+    outcomes = materialised(S.latest_outcomes(fetches))
+    store.replace("features", O.refresh_features(stored, outcomes, fetches))
     return store.read("features").select(*FEATURES.fieldNames())
 
 
@@ -128,3 +121,27 @@ FROM stored_features f JOIN stored_appearances a ON a.url = f.url
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Stored features joined with stored in-link counts: the labelled rows."""
     return O.training_set(stored_features(spark, folder), stored_appearances(spark, folder))
+
+
+def extend_stored_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored crawl continued by one level: every link target not crawled yet.
+
+    Pages fetched well are appended to the stored features, and their links are
+    added to the stored in-link totals. One row per URL attempted: status, ok,
+    the page's measures and the URL's new total.
+    """
+    given = {"features": stored_features(spark, folder), "appearances": stored_appearances(spark, folder)}
+    store = PageStore(spark, scratch_dir(spark, "extend-crawl"), given)
+    fetches = web_fetches(spark, folder)
+    frontier = O.next_frontier(store.read("features")).select("url")
+    attempted = materialised(
+        frontier.join(S.latest_outcomes(fetches), "url", "left")
+        .select("url", "fetch_id", "status", F.coalesce("ok", F.lit(False)).alias("ok"))
+    )
+    pages = materialised(page_features(S.pages_of(attempted, fetches)))
+    store.append("features", pages)
+    store.replace("appearances", O.merge_appearances(store.read("appearances"), pages))
+    return (
+        attempted.drop("fetch_id").join(pages.select("url", *FEATURE_COLUMNS), "url", "left")
+        .join(store.read("appearances"), "url", "left").fillna(0, ["appearances"])
+    )

@@ -45,6 +45,12 @@ REJECTIONS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+EVALUATIONS = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("test_rows", T.LongType()),
+    T.StructField("test_rmse", T.DoubleType()),
+])
+
 FEATURES = T.StructType(
     [
         T.StructField("url", T.StringType()),

@@ -5,14 +5,15 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "linkscope") -> SparkSession:
     """A session with the settings linkscope's plans are tuned for.
 
     AQE stays on so shuffle partitions coalesce toward 128 MiB and skewed
-    join partitions split at run time; timestamps are handled in UTC.
+    join partitions split at run time, and joins hash a side measured small
+    enough instead of sorting both; timestamps are handled in UTC.
     Streaming state lives in RocksDB, so per-key state (such as every
     request id already counted) spills to local disk instead of filling
     executor memory, and is checkpointed with the query.
@@ -23,6 +24,7 @@ def build_session(master: str | None = None, app_name: str = "linkscope") -> Spa
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "128m")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -59,3 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job's files."""
     return f"{checkpoint_root(spark)}/linkscope/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in shared storage, which outlives any executor."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

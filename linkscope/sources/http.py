@@ -3,7 +3,7 @@
 URLs are spread evenly over tasks, and each task fetches its URLs through one
 transport (connection reuse, a timeout, bounded retries with backoff, no
 redirects). A reply that carries ``Retry-After`` is asked for again after that
-time. The result has the fetch snapshot's shape,
+time; a URL that is neither http nor https gets a single attempt. The result has the fetch snapshot's shape,
 ``url, status, html, error, ok``: only status 200 succeeds, and a transport
 failure is an ``error`` with a null status instead of a failed job.
 
@@ -71,16 +71,17 @@ def _fetch_partition(transport_factory, timeout: float, retries: int, backoff: f
             out = {"url": [], "status": [], "html": [], "error": [], "ok": []}
             for url in urls:
                 status, body, error = None, None, None
-                for attempt in range(retries + 1):
+                last = retries if url.lstrip().lower().startswith(("http://", "https://")) else 0
+                for attempt in range(last + 1):
                     try:
                         status, body, wait = transport(url, timeout)
                         error = None
-                        if wait is None or attempt == retries:
+                        if wait is None or attempt == last:
                             break
                         time.sleep(wait)
                     except Exception as exc:
-                        error = f"{type(exc).__name__}: {exc}"
-                        if attempt < retries:
+                        status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+                        if attempt < last:
                             time.sleep(backoff * (2 ** attempt))
                 ok = status == 200 and body is not None
                 out["url"].append(url)

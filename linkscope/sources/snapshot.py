@@ -5,15 +5,15 @@ greatest ``fetch_id``; copies of one delivery share a ``fetch_id`` and are
 identical, so they collapse. The URL is ok when that row has status 200 and a
 non-null body (an empty body counts).
 
-The reduction is one ``max_by`` aggregate keyed by URL. Its partial
-aggregation runs before the shuffle, so a URL polled constantly (a hub holding
-a large share of the log) sends at most one row per input partition across
-the network instead of all its fetches.
+The newest fetch_id of every URL is found without touching the markup; partial
+aggregation sends at most one row per URL and input partition, however often a
+URL was polled. Bodies are then looked up by fetch_id, so the fetches of one
+URL spread over all tasks and only the wanted bodies are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_with_tasks
@@ -22,8 +22,6 @@ ship_with_tasks(__name__)
 
 NO_SNAPSHOT_ROW = "no snapshot row"
 
-_PAYLOAD = ["fetch_id", "fetched_at", "status", "html", "error"]
-
 
 def is_ok(status: str = "status", html: str = "html"):
     return (F.col(status) == 200) & F.col(html).isNotNull()
@@ -31,17 +29,19 @@ def is_ok(status: str = "status", html: str = "html"):
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
     """One row per distinct url: its latest fetch and ``ok``."""
-    latest = fetches.groupBy("url").agg(
-        F.max_by(F.struct(*_PAYLOAD), F.struct("fetched_at", "fetch_id")).alias("latest")
-    )
-    return latest.select(
-        "url",
-        *[F.col(f"latest.{c}").alias(c) for c in _PAYLOAD],
-    ).withColumn("ok", F.coalesce(is_ok(), F.lit(False)))
+    newest = fetches.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("newest"))
+    columns = ["fetch_id", "url", "fetched_at", "status", "html", "error"]
+    found = with_fetch_id(fetches.select(*columns), newest.select("newest.fetch_id"))
+    return found.withColumn("ok", F.coalesce(is_ok(), F.lit(False)))
+
+
+def with_fetch_id(fetches: DataFrame, ids: DataFrame) -> DataFrame:
+    """The fetches whose fetch_id is in ``ids``, repeated deliveries removed."""
+    return fetches.join(ids.select("fetch_id"), "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
 
 
 def latest_outcomes(fetches: DataFrame) -> DataFrame:
-    """Latest fetch of every URL without the body: url, status, error, ok.
+    """Latest fetch of every URL without the body: url, fetch_id, status, error, has_body, ok.
 
     Carries only whether a body exists, so jobs that need outcomes but not
     markup never shuffle HTML.
@@ -52,11 +52,12 @@ def latest_outcomes(fetches: DataFrame) -> DataFrame:
     )
     latest = slim.groupBy("url").agg(
         F.max_by(
-            F.struct("status", "error", "has_body"), F.struct("fetched_at", "fetch_id")
+            F.struct("fetch_id", "status", "error", "has_body"), F.struct("fetched_at", "fetch_id")
         ).alias("latest")
     )
     return latest.select(
         "url",
+        F.col("latest.fetch_id").alias("fetch_id"),
         F.col("latest.status").alias("status"),
         F.col("latest.error").alias("error"),
         F.col("latest.has_body").alias("has_body"),
@@ -66,7 +67,58 @@ def latest_outcomes(fetches: DataFrame) -> DataFrame:
 
 def ok_pages(fetches: DataFrame) -> DataFrame:
     """url and html of every URL whose latest fetch is ok."""
-    return latest_fetches(fetches).where("ok").select("url", "html")
+    return pages_of(latest_outcomes(fetches), fetches)
+
+
+def pages_of(outcomes: DataFrame, fetches: DataFrame) -> DataFrame:
+    """url and html of the ok rows of ``outcomes``, latest fetches without their bodies."""
+    bodies = fetches.where(is_ok()).select("fetch_id", "url", "html")
+    return with_fetch_id(bodies, outcomes.where("ok")).select("url", "html")
+
+
+def fetch_urls(urls: DataFrame, fetches: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """url, status, html, error and ok of each distinct URL's latest fetch.
+
+    A URL that was never fetched fails with null status and the error
+    'no snapshot row'. ``outcomes`` are the latest outcomes of ``fetches``.
+    """
+    found = urls.join(outcomes, "url", "left")
+    bodies = fetches.where(is_ok()).select("fetch_id", "url", "status", "html", "error")
+    pages = with_fetch_id(bodies, found.where("ok"))
+    failed = found.where(~F.coalesce("ok", F.lit(False))).select(
+        "url", "status", F.lit(None).cast("string").alias("html"),
+        F.when(F.col("ok").isNull(), NO_SNAPSHOT_ROW).otherwise(F.col("error")).alias("error"),
+        F.lit(False).alias("ok"),
+    )
+    return pages.select("url", "status", "html", "error", F.lit(True).alias("ok")).unionByName(failed)
+
+
+#: Replies that ask for another attempt, as with a Retry-After header.
+RETRY_STATUSES = [413, 429, 503]
+
+
+def replay_retries(fetches: DataFrame, retries: int = 3) -> DataFrame:
+    """url, attempts, status, html, error and ok had every URL been fetched with retries.
+
+    A URL's fetches, oldest first, stand for the replies to its attempts; the
+    last one repeats. Another attempt follows no response or a status that asks
+    for one; URLs other than http and https get a single attempt.
+    """
+    most = retries + 1
+    slim = fetches.select("url", "fetched_at", "fetch_id", "status").distinct()
+    place = F.row_number().over(Window.partitionBy("url").orderBy("fetched_at", "fetch_id"))
+    first = slim.withColumn("place", place).where(F.col("place") <= most)
+    final = F.col("status").isNotNull() & ~F.col("status").isin(RETRY_STATUSES)
+    replies = first.groupBy("url").agg(
+        F.min(F.when(final, F.col("place"))).alias("answered"),
+        F.map_from_entries(F.collect_list(F.struct("place", "fetch_id"))).alias("ids"),
+    )
+    web = F.lower(F.ltrim("url")).rlike("^https?://")
+    tried = replies.withColumn("attempts", F.when(web, F.coalesce("answered", F.lit(most))).otherwise(1))
+    last = tried.select("attempts", F.col("ids")[F.least("attempts", F.size("ids"))].alias("fetch_id"))
+    ok = F.coalesce(is_ok(), F.lit(False))
+    bodies = fetches.select("fetch_id", "url", "status", F.when(ok, F.col("html")).alias("html"), "error", ok.alias("ok"))
+    return bodies.join(last, "fetch_id").dropDuplicates(["fetch_id"]).select("url", "attempts", "status", "html", "error", "ok")
 
 
 def fetch_status_counts(fetches: DataFrame) -> DataFrame:
@@ -158,10 +210,9 @@ def latest_two_ok_fetches(fetches: DataFrame) -> DataFrame:
         )).alias("w"),
     ).select("url", "w.fetch_id", "w.is_latest")
     # One join moves each wanted body once; copies of a delivery are identical,
-    # so any copy serves. The wanted ids build the hash table, so the bodies
-    # stream past unsorted. Every url then has at most a few rows to regroup.
+    # so any copy serves. Every url then has at most a few rows to regroup.
     bodies = fetches.where(is_ok()).select("fetch_id", "html")
-    found = wanted.hint("shuffle_hash").join(bodies, "fetch_id")
+    found = wanted.join(bodies, "fetch_id")
     return found.groupBy("url").agg(
         F.max_by("html", F.when(F.col("is_latest"), F.col("fetch_id"))).alias("latest_html"),
         F.max_by("html", F.when(~F.col("is_latest"), F.col("fetch_id"))).alias("previous_html"),

@@ -13,6 +13,10 @@ so a job may read a table and replace it in the same plan, and readers never
 see a half-written replacement. Appends add files to the current version.
 Observed counts and predictions are separate tables so that training only
 ever learns from observed counts; lookups read both.
+
+A store can also be opened over ``given`` tables. Those are read where they
+lie, and appended rows go to the store's own folder beside them, until a
+replacement takes the place of both.
 """
 
 from __future__ import annotations
@@ -27,12 +31,14 @@ TABLE_SCHEMAS = {
     "appearances": schemas.APPEARANCES,
     "predictions": schemas.APPEARANCES,
     "rejections": schemas.REJECTIONS,
+    "evaluations": schemas.EVALUATIONS,
 }
 
 
 class PageStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
+        self.given = dict(given or {})
         self.root = root.rstrip("/")
 
     # -- file system --------------------------------------------------------
@@ -72,12 +78,20 @@ class PageStore:
         """The table's committed rows; an empty frame before its first write."""
         schema = TABLE_SCHEMAS[table]
         path = self.current_path(table)
+        given = self.given.get(table)
         if path is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+            return self.spark.createDataFrame([], schema) if given is None else given.select(*schema.fieldNames())
+        own = self.spark.read.schema(schema).parquet(path)
+        return own if given is None else given.select(*schema.fieldNames()).unionByName(own)
 
     def replace(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` as the table's next version: one commit.
+        """Write ``df`` as the table's next version: one commit."""
+        path = self._write_next(table, df)
+        self.given.pop(table, None)
+        return path
+
+    def _write_next(self, table: str, df: DataFrame) -> str:
+        """Write a new version.
 
         The version number passes every existing folder, committed or not,
         so a half-written version left by a stopped job is never reused.
@@ -92,7 +106,7 @@ class PageStore:
         """Add ``df``'s rows to the current version, creating it if needed."""
         path = self.current_path(table)
         if path is None:
-            self.replace(table, df)
+            self._write_next(table, df)
             return
         df.select(*TABLE_SCHEMAS[table].fieldNames()).write.mode("append").parquet(path)
 

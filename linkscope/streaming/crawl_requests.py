@@ -23,10 +23,12 @@ from .common import read_batches, write_batch
 LEDGER_SCHEMA = "run_id long, batch_id long"
 
 
-def start(requests: DataFrame, latest: DataFrame, out_root: str, available_now: bool = True) -> StreamingQuery:
-    """Start the query; crawl outputs land in ``<out_root>/runs``."""
+def start(requests: DataFrame, fetches: DataFrame, out_root: str, available_now: bool = True) -> StreamingQuery:
+    """Start the query; crawl outputs land in ``<out_root>/runs``.
+
+    Each batch crawls the pages in ``fetches`` as they are when it first runs.
+    """
     spark = requests.sparkSession
-    snapshot = C.materialise_snapshot(spark, latest, f"{out_root}/snapshot")
     ledger = f"{out_root}/ledger"
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -37,10 +39,9 @@ def start(requests: DataFrame, latest: DataFrame, out_root: str, available_now:
         C.crawl(
             spark,
             todo,
-            None,
+            fetches,
             out_root=f"{out_root}/runs/{batch_id:012d}",
             state_root=f"{out_root}/state/{batch_id:08d}",
-            snapshot_path=snapshot,
         )
         write_batch(todo.select("run_id"), ledger, batch_id)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import checkpoint_root, scratch_dir
-from ..sources import snapshot as S
 from ..sources.tables import stored_features, stream_table, web_fetches
 from . import crawl_requests, link_appearances, lookup_features, request_counts
 from .common import run_to_end
@@ -34,9 +33,8 @@ def streaming_lookup_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features requests answered from the request stream, misses fetched once."""
     checkpoint_root(spark)
     out = scratch_dir(spark, "stream-lookup-features")
-    latest = S.latest_fetches(web_fetches(spark, folder))
     query = lookup_features.start(
-        stream_table(spark, folder, "lookup_requests"), stored_features(spark, folder), latest, out
+        stream_table(spark, folder, "lookup_requests"), stored_features(spark, folder), web_fetches(spark, folder), out
     )
     run_to_end(query)
     return lookup_features.answers(spark, out)
@@ -46,6 +44,5 @@ def streaming_crawl_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Crawl requests run from the request stream; the in-link counts per run."""
     checkpoint_root(spark)
     out = scratch_dir(spark, "stream-crawl-requests")
-    latest = S.latest_fetches(web_fetches(spark, folder))
-    run_to_end(crawl_requests.start(stream_table(spark, folder, "crawl_requests"), latest, out))
+    run_to_end(crawl_requests.start(stream_table(spark, folder, "crawl_requests"), web_fetches(spark, folder), out))
     return crawl_requests.results(spark, out).appearances

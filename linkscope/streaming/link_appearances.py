@@ -1,8 +1,8 @@
 """In-link counts maintained as fetches arrive, each page by its latest fetch.
 
-Each partition first drops fetches older than one it already passed on for
-the same page; the rest are scanned, and a per-page state
-(``applyInPandasWithState`` keyed by page url) remembers the page's latest fetch and its link list. When
+Of each batch of rows only a page's newest fetch is scanned, and a per-page
+state (``applyInPandasWithState`` keyed by page url) remembers the page's
+latest fetch and its link list. When
 a newer fetch of the page arrives, the state emits -1 for each old link
 element and +1 for each new one; a late row with an older ``fetched_at`` or a
 repeated delivery changes nothing. A page whose latest fetch is not ok
@@ -53,26 +53,14 @@ def _apply_fetches(key, batches, state: GroupState):
         yield pd.DataFrame(rows, columns=["target", "delta"])
 
 
-def _newer_than_seen(batches):
-    """Rows newer than every earlier row of the same url in this partition.
+def _newest_per_url(batches):
+    """The newest fetch of each url in every Arrow batch.
 
-    A stateless map-side reduction ahead of the per-page state: only a
-    page's newest fetch can change its links, so a page polled constantly
-    sends few rows, and few bodies to scan, instead of all its fetches. It
-    keeps one (fetched_at, fetch_id) key per url seen in the partition.
+    Only a page's newest fetch can change its links, so a page polled constantly
+    sends one row, and one body to scan, per batch to the per-page state.
     """
-    seen: dict = {}
     for pdf in batches:
-        newest = pdf.sort_values(["fetched_at", "fetch_id"]).drop_duplicates("url", keep="last")
-        keep = []
-        for url, at, fid in zip(newest["url"], newest["fetched_at"], newest["fetch_id"]):
-            key = (int(at), int(fid))
-            prior = seen.get(url)
-            fresh = prior is None or key > prior
-            if fresh:
-                seen[url] = key
-            keep.append(fresh)
-        yield newest[keep]
+        yield pdf.sort_values(["fetched_at", "fetch_id"]).drop_duplicates("url", keep="last")
 
 
 def link_deltas(fetches: DataFrame) -> DataFrame:
@@ -84,7 +72,7 @@ def link_deltas(fetches: DataFrame) -> DataFrame:
         "status",
         "html",
     )
-    newest = slim.mapInPandas(_newer_than_seen, slim.schema)
+    newest = slim.mapInPandas(_newest_per_url, slim.schema)
     links = F.when(is_ok(), project_links(F.col("url"), scan_markup("html").getField("hrefs")))
     parsed = newest.select("url", "fetched_at", "fetch_id", links.alias("links"))
     return parsed.groupBy("url").applyInPandasWithState(

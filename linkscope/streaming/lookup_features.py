@@ -25,6 +25,8 @@ from ..operators.pages import page_features
 from ..operators.requests import rejected_requests, requested_keys
 from ..plans.lookup import one_features_row
 from ..schemas import FEATURE_COLUMNS
+from ..sources.files import Files
+from ..sources.snapshot import latest_outcomes, pages_of
 from .common import committed_batches, read_batches, write_batch
 
 ANSWERS_SCHEMA = (
@@ -48,22 +50,29 @@ def _initial_copy(spark: SparkSession, initial_features: DataFrame, root: str) -
     return committed_batches(spark, root)[0]
 
 
-def start(requests: DataFrame, initial_features: DataFrame, latest: DataFrame, out_root: str,
+def start(requests: DataFrame, initial_features: DataFrame, fetches: DataFrame, out_root: str,
           available_now: bool = True) -> StreamingQuery:
-    """Start the query. ``initial_features`` and ``latest`` are batch frames."""
+    """Start the query. ``initial_features`` and ``fetches`` are batch frames.
+
+    Both are read as they were when the output folder was first used.
+    """
     spark = requests.sparkSession
     appended_path = f"{out_root}/appended_features"
     answers_path = f"{out_root}/answers"
     rejected_path = f"{out_root}/rejected"
+    outcomes_path = Files(spark).write_once(
+        f"{out_root}/outcomes", lambda path: latest_outcomes(fetches).write.parquet(path)
+    )
     initial_path = _initial_copy(spark, initial_features, f"{out_root}/initial_features")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
+        outcomes = spark.read.parquet(outcomes_path)
         initial = spark.read.schema(schemas.FEATURES).parquet(initial_path)
         appended = read_batches(spark, appended_path, _appended_schema(), before=batch_id)
         store = initial.unionByName(appended.drop("batch_id"))
         features_requests = batch.where(F.col("endpoint") == "features")
         no_counts = spark.createDataFrame([], schemas.APPEARANCES)
-        write_batch(rejected_requests(features_requests, store, no_counts, latest), rejected_path, batch_id)
+        write_batch(rejected_requests(features_requests, store, no_counts, outcomes), rejected_path, batch_id)
 
         keys = requested_keys(features_requests).select(F.col("key").alias("url")).distinct()
         earlier = read_batches(spark, answers_path, ANSWERS_SCHEMA, before=batch_id).select("url")
@@ -72,9 +81,7 @@ def start(requests: DataFrame, initial_features: DataFrame, latest: DataFrame, o
             "source", F.lit("stored")
         )
         misses = fresh.join(store.select("url"), "url", "left_anti")
-        fetched = page_features(
-            latest.where("ok").select("url", "html").join(misses.hint("shuffle_hash"), "url", "left_semi")
-        )
+        fetched = page_features(pages_of(outcomes.join(misses, "url", "left_semi"), fetches))
         fetched = fetched.checkpoint(eager=True)
         write_batch(fetched, appended_path, batch_id)
         answers = stored.unionByName(

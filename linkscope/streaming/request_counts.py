@@ -14,31 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.keys import has_key, request_key
-from ..functions.shipping import ship_with_tasks
 from .common import read_batches, write_batch
 
-ship_with_tasks(__name__)
-
-
-def _drop_local_copies(batches):
-    seen: set = set()
-    for batch in batches:
-        fresh = batch.drop_duplicates("request_id")
-        fresh = fresh[~fresh["request_id"].isin(seen)]
-        seen.update(fresh["request_id"].tolist())
-        yield fresh
-
 
 def hourly_counts(requests: DataFrame) -> DataFrame:
-    """Streaming counts per (hour window, key) of distinct request_ids.
-
-    Copies of a request are first dropped within each input partition (a
-    stateless map-side step), so a request delivered very many times sends
-    at most one row per partition into the stateful deduplication.
-    """
+    """Streaming counts per (hour window, key) of distinct request_ids."""
     slim = requests.select("request_id", "url", "requested_at")
-    local = slim.mapInPandas(_drop_local_copies, slim.schema)
-    keyed = local.dropDuplicates(["request_id"]).withColumn("key", request_key("url"))
+    keyed = slim.dropDuplicates(["request_id"]).withColumn("key", request_key("url"))
     return (
         keyed.where(has_key("key"))
         .groupBy(F.window("requested_at", "1 hour").start.alias("window_start"), F.col("key").alias("url"))

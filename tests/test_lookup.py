@@ -148,10 +148,9 @@ def test_store_upkeep_jobs(spark, data_root):
 
     assert rows(tuple(r) for r in refreshed.collect()) == rows(expected)
     latest = spark.createDataFrame(
-        [(u, 1, None, 200, h, None, True) for u, h in ok.items()],
-        "url string, fetch_id long, fetched_at timestamp, status int, html string, error string, ok boolean",
+        [(i, u, T0, 200, h, None) for i, (u, h) in enumerate(ok.items())], FETCH
     )
-    again = O.refresh_features(refreshed, latest)
+    again = O.refresh_features(refreshed, S.latest_outcomes(latest), latest)
     assert rows(tuple(r) for r in again.collect()) == rows(tuple(r) for r in refreshed.collect())
 
     # merge: stored totals plus the snapshot's link elements

@@ -10,6 +10,7 @@ CASES = [
     ("latest_fetches", pages.latest_fetches, pages.LATEST_FETCH_SQL),
     ("ok_pages", pages.ok_pages, pages.OK_PAGES_SQL),
     ("fetch_status_counts", pages.fetch_status_counts, pages.FETCH_STATUS_COUNTS_SQL),
+    ("fetch_with_retries", pages.fetch_with_retries, pages.FETCH_WITH_RETRIES_SQL),
     ("fetch_quarantine", pages.fetch_quarantine, pages.FETCH_QUARANTINE_SQL),
     ("characters_count", pages.characters_count, pages.CHARACTERS_COUNT_SQL),
     ("url_length", pages.url_length, pages.URL_LENGTH_SQL),
