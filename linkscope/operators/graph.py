@@ -182,21 +182,15 @@ def hop_distances(seeds: DataFrame, adjacency: DataFrame, state_root: str,
 
 def reciprocal_links(edges: DataFrame) -> DataFrame:
     """Unordered pairs (a < b) of nodes linking to each other."""
-    distinct = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    back = distinct.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return (
-        distinct.where(F.col("src") < F.col("dst"))
-        .join(back, ["src", "dst"], "left_semi")
-        .select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    )
+    pairs = edges.where("src != dst").groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    upward = F.col("src") < F.col("dst")
+    return pairs.agg((F.some(upward) & F.some(~upward)).alias("both")).where("both").select("a", "b")
 
 
 def orphan_pages(page_links: DataFrame) -> DataFrame:
     """Pages that no other page of the table links to (self-links ignored)."""
-    linked = (
-        explode_elements(page_links, ["url"], "links", "dst")
-        .where(F.col("dst") != F.col("url"))
-        .select(F.col("dst").alias("url"))
-        .distinct()
-    )
-    return page_links.select("url").join(linked, "url", "left_anti")
+    itself = F.array(F.struct("url", F.lit(True).alias("page")))
+    others = F.filter("links", lambda link: link != F.col("url"))
+    linked = F.transform(others, lambda link: F.struct(link.alias("url"), F.lit(False).alias("page")))
+    named = explode_elements(page_links, [], F.concat(itself, linked), "named").select("named.*")
+    return named.groupBy("url").agg(F.every("page").alias("orphan")).where("orphan").select("url")
