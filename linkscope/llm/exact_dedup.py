@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_with_tasks
 from .encoding import slices
-from .storage import stored
+from .storage import ROW_KEY, stored
 
 SPACE = b" \t\n\x0b\x0c\r"
 SHORTEST, LONGEST = 512, 1 << 16
@@ -58,18 +58,18 @@ def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
 
 
 def recipes(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, code points, SHA-256 of the text without white space, and recipe."""
+    """doc_id, row key, code points, SHA-256 of the text without white space, and recipe."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts, chunks in _chunked(batches):
             recipe = [b"".join([hashlib.blake2b(c, digest_size=width).digest() for c in cs]) for cs in chunks]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pc.utf8_length(rows.column(1)).fill_null(0).cast(pa.int64()),
+                [rows.column(0), rows.column(2), pc.utf8_length(rows.column(1)).fill_null(0).cast(pa.int64()),
                  pa.array([hashlib.sha256(t).hexdigest() for t in texts]), pa.array(recipe, pa.binary())],
-                names=["doc_id", "n_chars", "text_sha256", "recipe"],
+                names=["doc_id", ROW_KEY, "n_chars", "text_sha256", "recipe"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n_chars long, text_sha256 string, recipe binary")
+    return docs.mapInArrow(run, f"doc_id long, {ROW_KEY} long, n_chars long, text_sha256 string, recipe binary")
 
 
 def has_collision(docs: DataFrame, width: int) -> bool:
@@ -92,18 +92,23 @@ def exact_duplicates(docs: DataFrame, width: int = 8) -> DataFrame:
     Of texts that are equal without white space, the row with the most code
     points in the original text stays, then the smallest doc_id. Null text
     counts as empty, and all empty texts are equal. Rows that repeat a doc_id
-    with an equal text are all counted and share one fate. Identifiers that turn
-    out ambiguous are doubled in width, so the result never rests on a hash.
+    with an equal text are all counted and share one fate, unless ``docs`` has row
+    keys: these are then returned too, and just one row of each group is kept.
+    Identifiers that turn out ambiguous are doubled in width, so the result never
+    rests on a hash.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    keyed = ROW_KEY in docs.columns
+    key = F.col(ROW_KEY) if keyed else F.lit(None).cast("long").alias(ROW_KEY)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), key)
     while has_collision(docs, width):
         width *= 2
     found = stored(recipes(docs, width), "recipes")
-    best = F.min(F.struct((-F.col("n_chars")).alias("size"), "doc_id"))
+    best = F.min(F.struct((-F.col("n_chars")).alias("size"), "doc_id", ROW_KEY))
     groups = stored(found.groupBy("recipe").agg(best.alias("best"), F.count("*").alias("group_size")), "recipe-groups")
-    groups = groups.select("recipe", F.col("best.doc_id").alias("keep_id"), "group_size")
+    groups = groups.select("recipe", F.col("best.doc_id").alias("keep_id"), F.col(f"best.{ROW_KEY}").alias("keep_row"), "group_size")
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & F.col(ROW_KEY).eqNullSafe(F.col("keep_row"))
     return found.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", *([ROW_KEY] if keyed else [])
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.shipping import ship_with_tasks
 from ..operators.components import component_roots
 from .encoding import slices
-from .storage import stored
+from .storage import ROW_KEY, stored
 
 SHINGLE = 3
 DISTANCE = 2
@@ -47,17 +47,18 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """doc_id and 64-bit fingerprint of every whole text; null counts as empty."""
+    """doc_id, row key (null if ``docs`` has none) and 64-bit fingerprint of every whole text; null counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, 1, 4 << 20):
                 texts = rows.column(1).cast(pa.binary()).to_pylist()
                 found = pa.array([fingerprint(t or b"", shingle) for t in texts], pa.int64())
-                yield pa.RecordBatch.from_arrays([rows.column(0), found], names=["doc_id", "fp"])
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), found], names=["doc_id", ROW_KEY, "fp"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, fp long")
+    key = F.col(ROW_KEY) if ROW_KEY in docs.columns else F.lit(None).cast("long").alias(ROW_KEY)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), key)
+    return texts.mapInArrow(run, f"doc_id long, {ROW_KEY} long, fp long")
 
 
 def bit_counts(prints: DataFrame) -> np.ndarray:
@@ -170,15 +171,18 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     """doc_id, fingerprint and component_id, the smallest doc_id reachable through near links.
 
     One row per row of ``docs``. Texts without words have fingerprint 0 and are
-    linked like any other; fewer words than a shingle count as one shingle.
+    linked like any other; fewer words than a shingle count as one shingle. If
+    ``docs`` has row keys, they are returned too, with ``kept`` true for the first
+    row of each group.
     """
     found = stored(fingerprints(docs, shingle), "fingerprints")
-    prints = stored(found.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    prints = stored(found.groupBy("fp").agg(F.min(F.struct("doc_id", ROW_KEY)).alias("first")), "distinct-fingerprints")
     roots = component_roots(links(prints, distance)).withColumnRenamed("node", "fp")
     rooted = stored(prints.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root")), "rooted")
-    classes = stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "classes")
-    named = stored(rooted.join(classes, "root").select("fp", "component_id"), "named-fingerprints")
-    return found.join(named, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    classes = stored(rooted.groupBy("root").agg(F.min("first").alias("first")), "classes")
+    named = stored(rooted.drop("first").join(classes, "root").select("fp", F.col("first.doc_id").alias("component_id"), F.col(f"first.{ROW_KEY}").alias("keep_row")), "named-fingerprints")
+    own = [ROW_KEY, (F.col(ROW_KEY) == F.col("keep_row")).alias("kept")] if ROW_KEY in docs.columns else []
+    return found.join(named, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id", *own)
 
 
 ship_with_tasks(__name__)

@@ -12,6 +12,8 @@ from ..functions.shipping import ship_with_tasks
 from ..session import scratch_dir
 from ..sources.tables import table_path
 
+ROW_KEY = "_row_key"
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -40,12 +42,14 @@ def where_text(docs: DataFrame, keep: Callable[[bytes | None], bool]) -> DataFra
     return docs.mapInArrow(run, docs.schema)
 
 
-def where_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each doc_id in ``ids``; a null doc_id can be one of them."""
-    chosen = docs.join(ids.select(F.col("doc_id").alias("of")), F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
-    repeated = docs.groupBy("doc_id").count().where("count > 1")
-    # Keys rarely repeat; texts only move again if they do.
-    return chosen if repeated.isEmpty() else chosen.dropDuplicates(["doc_id"])
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs``, stored, with a number in ROW_KEY that tells all rows apart, also where doc_id is null or repeats."""
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+
+
+def where_row(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose row key is in ``rows``, without the key."""
+    return keyed.join(rows.select(ROW_KEY), ROW_KEY, "left_semi").drop(ROW_KEY)
 
 
 ship_with_tasks(__name__)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from linkscope.llm import exact_dedup, languages, packing, quality, sampling, simhash, token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ids string, length long"
@@ -52,6 +53,19 @@ def test_exact_duplicates(docs):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_dropping_copies_keeps_other_texts_with_the_same_or_no_id(spark):
+    # Made-up texts; "b" repeats under another id, and one copy of "a" shares its id with it.
+    rows = [(None, "first text here"), (None, "another one entirely"), (None, None), (5, "b of a kind"), (5, "a thing apart"),
+            (2, "a thing  apart"), (7, "b of a kind"), (7, "last of them all"), (7, "last of them all")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = {(None, "first text here"), (None, "another one entirely"), (None, None), (5, "b of a kind"), (2, "a thing  apart"), (7, "last of them all")}
+    for stage in (corpus_pipeline.drop_equal_documents, corpus_pipeline.drop_near_documents):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        found = list(map(tuple, kept.collect()))
+        assert len(found) == len(expected) and set(found) == expected
+
+
 def test_equal_texts_are_cut_alike_wherever_they_stand():
     text = os.urandom(50_000)
     alone, = exact_dedup.chunk_texts([text])
