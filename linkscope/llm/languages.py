@@ -72,6 +72,10 @@ def mixture(logs: np.ndarray, n: np.ndarray, steps: int = 12) -> tuple[np.ndarra
     return share, float(n @ (np.log(share @ likely) + top))
 
 
+def has_letter(text: bytes | None) -> bool:
+    return bool(text) and LETTER.search(text.decode()) is not None
+
+
 def identify(text: bytes | None, model: LanguageModel, penalty: float = 2.0) -> tuple[str, float, dict[str, float]]:
     """Main language, its proportion, and the proportions of all languages found.
 
@@ -79,7 +83,7 @@ def identify(text: bytes | None, model: LanguageModel, penalty: float = 2.0) ->
     raises the log likelihood by more than ``penalty`` times the logarithm of
     the text's length. Overlapping n-grams count as a third each.
     """
-    if not text or not model.languages or not LETTER.search(text.decode()):
+    if not model.languages or not has_letter(text):
         return UNDETERMINED, 0.0, {}
     found, n = np.unique(grams(text), return_counts=True)
     n = n / GRAM
@@ -115,7 +119,12 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text is in a language of ``model``."""
+    """The rows of ``docs``, with all their columns, whose text is in a language of ``model``.
+
+    If the model knows no language, every text with a letter stays.
+    """
+    if not model.languages:
+        return where_text(docs, has_letter)
     known = docs.sparkSession.sparkContext.broadcast(model)
     return where_text(docs, lambda text: identify(text, known.value)[0] != UNDETERMINED)
 

@@ -222,6 +222,16 @@ def test_languages(docs, spark):
     assert {r.lang_pred for r in languages.predict_languages(docs, none).collect()} == {"und"}
 
 
+def test_documents_stay_when_their_languages_are_unknown(spark, docs, tmp_dir):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    lettered = {k for k, t in TEXTS.items() if re.search(r"[^\W\d_]", t or "")}
+    unlabelled.write.parquet(f"{tmp_dir}/none/documents.parquet")
+    docs.write.parquet(f"{tmp_dir}/some/documents.parquet")
+    for folder in ("none", "some"):
+        kept = corpus_pipeline.keep_known_languages(spark, unlabelled, f"{tmp_dir}/{folder}")
+        assert {r.doc_id for r in kept.collect()} == lettered
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     both = docs.join(labels.select("doc_id", "quality"), "doc_id").withColumn("fold", F.crc32(F.col("doc_id").cast("string")) % 3)
