@@ -2,7 +2,7 @@
 
 Vectors are split into slices of their components, and every slice scores each
 query on its own. First, each block of vectors reports the totals of the best
-entries of its slices' lists; the k + 1st best report is a cutoff that k vectors
+entries of its slices' lists; the k-th best report is a cutoff that k vectors
 surely reach. A total can only reach it if one of its m partial scores reaches
 an m-th of it. So, second, blocks collect the entries above that uniform
 threshold, and third, complete just those to exact totals.
@@ -27,11 +27,15 @@ VECTOR_BLOCK = 4096
 
 
 def usable_vectors(rows: DataFrame, scale: int) -> DataFrame:
-    """vec_id and floor(scale * x) of each component; vectors with null or non-finite components are left out."""
+    """vec_id, whether it asks, and floor(scale * x) of each component, once for each vec_id and vector.
+
+    Vectors with null or non-finite components are left out.
+    """
     x = F.col("embedding")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
     whole = F.transform(x, lambda v: F.floor(scale * v.cast("double")))
-    return rows.where(x.isNotNull() & finite & F.col("vec_id").isNotNull()).select("vec_id", "asks", whole.alias("vector"))
+    usable = rows.where(x.isNotNull() & finite & F.col("vec_id").isNotNull()).select("vec_id", "asks", whole.alias("vector"))
+    return usable.groupBy("vec_id", "vector").agg(F.max("asks").alias("asks"))
 
 
 def distinct_vectors(rows: DataFrame, k: int) -> DataFrame:
@@ -44,60 +48,62 @@ def distinct_vectors(rows: DataFrame, k: int) -> DataFrame:
 
 
 def blocks(rows: DataFrame, parts: int) -> DataFrame:
-    """(block, ids, cutoffs, data) from id, cutoff and vector: rows dealt into matrices of doubles."""
+    """(block, ids, owners, cutoffs, data) from id, owner, cutoff and vector: rows dealt into matrices of doubles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block, ids, cutoffs = (np.asarray(c) for c in batch.columns[:3])
-            data = np.asarray(batch.column(3).flatten()).astype("<f8").reshape(len(ids), -1)
-            found = [(b, *(x[block == b].tobytes() for x in (ids, cutoffs, data))) for b in np.unique(block).tolist()]
+            block, ids, owners, cutoffs = (np.asarray(c) for c in batch.columns[:4])
+            data = np.asarray(batch.column(4).flatten()).astype("<f8").reshape(len(ids), -1)
+            found = [(b, *(x[block == b].tobytes() for x in (ids, owners, cutoffs, data))) for b in np.unique(block).tolist()]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)] or empty, names=names)
 
-    names = ["block", "ids", "cutoffs", "data"]
-    empty = [pa.array([], t) for t in (pa.int64(), pa.binary(), pa.binary(), pa.binary())]
-    dealt = rows.select(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("block"), "id", "cutoff", "vector")
-    return dealt.repartition(parts, "block").mapInArrow(run, "block long, ids binary, cutoffs binary, data binary")
+    names = ["block", "ids", "owners", "cutoffs", "data"]
+    empty = [pa.array([], t) for t in (pa.int64(), *[pa.binary()] * 4)]
+    dealt = rows.select(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("block"), "id", "owner", "cutoff", "vector")
+    return dealt.repartition(parts, "block").mapInArrow(run, "block long, ids binary, owners binary, cutoffs binary, data binary")
 
 
 def scored(vector_blocks: DataFrame, queries: DataFrame, counts: tuple[int, int], k: int, collect: bool) -> DataFrame:
-    """(query_id, id, score) from every pair of blocks.
+    """(query, query_id, id, score) from every pair of blocks.
 
-    Without ``collect``, the k + 1 best totals among the best entries of each
-    slice; with it, every total that reaches its query's cutoff.
+    Without ``collect``, the k best totals among the best entries of each slice;
+    with it, every total that reaches its query's cutoff. Vectors that only the
+    query's own vec_id has (``cutoff`` is then 1) do not count.
     """
     vector_parts, query_parts = counts
     asked = blocks(queries, query_parts).select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(vector_parts - 1).cast("long"))).alias("block"),
-        F.col("ids").alias("query_ids"), F.col("cutoffs").alias("asked"), F.col("data").alias("query_data"),
+        F.col("ids").alias("queries"), F.col("owners").alias("query_ids"), F.col("cutoffs").alias("asked"), F.col("data").alias("query_data"),
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, data, query_ids, asked, query_data = (np.frombuffer(c[row].as_py(), t) for c, t in zip(batch.columns, types))
+                ids, owners, alone, data, queries, query_ids, asked, query_data = (np.frombuffer(c[row].as_py(), t) for c, t in zip(batch.columns, types))
                 v, q = data.reshape(len(ids), -1), query_data.reshape(len(query_ids), -1)
                 cuts = np.linspace(0, v.shape[1], SLICES + 1).astype(int)
                 # Whole numbers whose sums stay below 2^53, so products of doubles are exact.
                 parts = np.stack([q[:, i:j] @ v[:, i:j].T for i, j in zip(cuts, cuts[1:])])
+                parts[:, (query_ids[:, None] == owners) & (alone > 0)] = -np.inf
                 if collect:
                     of, at = np.nonzero((parts >= asked[:, None] / SLICES).any(0))
                     score = parts[:, of, at].sum(0)
-                    keep = score >= asked[of]
+                    keep = (score >= asked[of]) & (score > -np.inf)
                 else:
-                    n = min(k + 1, len(ids))
+                    n = min(k, len(ids))
                     best = np.argpartition(-parts, n - 1, axis=2)[:, :, :n]
                     pairs = np.unique(np.concatenate([np.arange(len(q))[:, None] * len(ids) + b for b in best], axis=1).ravel())
                     of, at = np.divmod(pairs, len(ids))
                     score = parts[:, of, at].sum(0)
                     order = np.lexsort((-score, of))
                     of, at, score = of[order], at[order], score[order]
-                    keep = np.arange(len(of)) - np.searchsorted(of, of) < n
-                columns = [query_ids[of[keep]], ids[at[keep]], score[keep].astype("i8")]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["query_id", "id", "score"])
+                    keep = (np.arange(len(of)) - np.searchsorted(of, of) < n) & (score > -np.inf)
+                columns = [queries[of[keep]], query_ids[of[keep]], ids[at[keep]], score[keep].astype("i8")]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["query", "query_id", "id", "score"])
 
-    types = ["<i8", "<f8", "<i8", "<f8", "<f8"]
-    pairs = vector_blocks.join(asked, "block").select("ids", "data", "query_ids", "asked", "query_data")
-    return pairs.mapInArrow(run, "query_id long, id long, score long")
+    types = ["<i8", "<i8", "<f8", "<f8", "<i8", "<i8", "<f8", "<f8"]
+    pairs = vector_blocks.join(asked, "block").select("ids", "owners", "cutoffs", "data", "queries", "query_ids", "asked", "query_data")
+    return pairs.mapInArrow(run, "query long, query_id long, id long, score long")
 
 
 def top_products(rows: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
@@ -105,28 +111,30 @@ def top_products(rows: DataFrame, is_query: Column, k: int = 5, scale: int = 256
 
     ``rows`` has vec_id and embedding; ``is_query`` marks the query rows. A query
     never finds its own vec_id; ties go to the smaller one, and a vec_id that
-    repeats is one candidate per distinct vector. Vectors that are null or hold null or
+    repeats is one candidate, and one query, per distinct vector. Vectors that are null or hold null or
     non-finite components take no part; the rest must be equally long.
     """
     vectors = stored(usable_vectors(rows.withColumn("asks", is_query), scale), "vectors")
     if vectors.select(F.size("vector")).distinct().limit(2).count() > 1:
         raise ValueError("all vectors must have the same length")
-    named = stored(distinct_vectors(vectors, k).withColumn("id", F.col("vec_ids")[0]), "distinct-vectors")
-    queries = vectors.where("asks").select(F.col("vec_id").alias("id"), "vector")
+    # Distinct vectors and queries have keys of their own, since one vec_id may have several vectors.
+    key = F.monotonically_increasing_id()
+    named = stored(distinct_vectors(vectors, k).withColumn("id", key), "distinct-vectors")
+    queries = stored(vectors.where("asks").select(key.alias("id"), F.col("vec_id").alias("owner"), "vector"), "queries")
     counts = (max(1, -(-named.count() // VECTOR_BLOCK)), max(1, -(-queries.count() // QUERY_BLOCK)))
-    vector_blocks = stored(blocks(named.withColumn("cutoff", F.lit(0.0)), counts[0]), "vector-blocks")
+    alone = (F.size("vec_ids") == 1).cast("double")
+    vector_blocks = stored(blocks(named.select("id", F.col("vec_ids")[0].alias("owner"), alone.alias("cutoff"), "vector"), counts[0]), "vector-blocks")
     anything = F.lit(float("-inf"))
 
     first = scored(vector_blocks, queries.withColumn("cutoff", anything), counts, k, collect=False)
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
-    # The query itself may be among the reports, hence the k + 1st.
-    cutoffs = first.withColumn("place", place).where(F.col("place") == k + 1).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("cutoff"))
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    cutoffs = first.withColumn("place", place).where(F.col("place") == k).select(F.col("query").alias("id"), F.col("score").cast("double").alias("cutoff"))
     known = stored(cutoffs, "cutoffs")
-    asked = queries.join(known, "id", "left").select("id", "vector", F.coalesce("cutoff", anything).alias("cutoff"))
+    asked = queries.join(known, "id", "left").select("id", "owner", "vector", F.coalesce("cutoff", anything).alias("cutoff"))
     reached = scored(vector_blocks, asked, counts, k, collect=True)
 
     found = reached.join(named.select("id", F.explode("vec_ids").alias("vec_id")), "id").where("vec_id != query_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 

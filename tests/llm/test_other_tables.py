@@ -67,3 +67,19 @@ def test_top_products_match_brute_force(spark, monkeypatch):
     few = nearest.top_products(table.where("vec_id < 3"), F.col("vec_id") >= 0).collect()
     assert sorted((r.query_id, r.rank) for r in few) == [(q, n) for q in range(3) for n in (1, 2)]
     assert nearest.top_products(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_rows_do_not_hide_neighbours(spark):
+    random = np.random.default_rng(4)
+    vectors = [(i, random.normal(size=5).astype("f4").tolist()) for i in range(40)]
+    vectors += [(100 + i, vectors[7][1]) for i in range(3)]  # other ids with the same vector
+    vectors += [(0, random.normal(size=5).astype("f4").tolist()) for _ in range(7)]  # one id with several vectors
+    rows = vectors + [vectors[0]] * 3 + [vectors[7]] * 8 + vectors[10:20]
+    whole = [(i, np.floor(256 * np.array(v)).astype(int)) for i, v in vectors]
+    expected = []
+    for q, v in whole:
+        if q % 10 == 0:
+            best = sorted((-int(v @ w), i) for i, w in whole if i != q)[:5]
+            expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert sorted(map(tuple, nearest.top_products(table, F.col("vec_id") % 10 == 0).collect())) == sorted(expected)
