@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from .storage import stored
 
-#: Turns per block: a window or a rendered part never holds more of a conversation.
+#: Turn numbers per window, and turns per rendered part, of a conversation.
 BLOCK = 256
 SUMS = ["s0", "s1", "s2", "turns"]
 
@@ -62,15 +62,26 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def render(turns: DataFrame) -> DataFrame:
     """conv_id, part, turns and text: turns in order, as ``<|im_start|>role ... <|im_end|>``.
 
-    A conversation is one row unless its turn numbers run past a block of 256;
-    its parts then follow each other. The markers cannot occur inside a turn:
+    A conversation is one row unless it has more than 256 turns; its parts then
+    follow each other, and turns with the same number are in the order of their
+    roles. Rows are numbered in a sorted table whose tasks cut anywhere, so that
+    one conversation may hold any share of it. The markers cannot occur inside a turn:
     ``<|`` in a text or role becomes ``< |``. A null role is "unknown" and a
     null text is empty.
     """
     role, text = (F.replace(F.coalesce(c, F.lit(d)), F.lit("<|"), F.lit("< |")) for c, d in (("role", "unknown"), ("text", "")))
     line = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
-    part = F.floor(F.coalesce(F.col("turn"), F.lit(-1)) / BLOCK).alias("part")
-    lines = turns.select("conv_id", part, F.struct("turn", "role", line.alias("line")).alias("row"))
+    order = ["conv_id", "turn", "role", "mark"]
+    marked = turns.withColumn("mark", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The upper bits of these numbers are the task's, the lower 33 count its rows.
+    placed = stored(marked.withColumn("at", F.monotonically_increasing_id()).withColumn("task", F.shiftright("at", 33)), "sorted-turns")
+    runs = placed.groupBy("conv_id", "task").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    runs = runs.select(F.col("conv_id").alias("of"), F.col("task").alias("in"), (F.col("first") - before).alias("start"))
+    numbered = placed.join(runs, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("task") == F.col("in")))
+    part = F.floor((F.col("at") - F.col("start")) / BLOCK).alias("part")
+    lines = numbered.select("conv_id", part, F.struct("turn", "role", line.alias("line")).alias("row"))
     rows = lines.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("row")).alias("rows"))
     return rows.select("conv_id", "part", F.size("rows").alias("turns"), F.array_join("rows.line", "").alias("text"))
 

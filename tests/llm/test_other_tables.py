@@ -23,6 +23,19 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert conversations.format_chats(turns.limit(0)).count() == 0
 
 
+def test_parts_hold_few_turns_whatever_their_numbers(spark):
+    # Made-up turns without conversation or number, and some that share a number.
+    rows = [(None, None, "user", f"a{i}") for i in range(700)] + [(1, i // 300, "user", f"b{i}") for i in range(600)]
+    found = conversations.format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert sorted((r.conv_id or 0, r.part, r.turns) for r in found) == [
+        (0, 0, 256), (0, 1, 256), (0, 2, 188), (1, 0, 256), (1, 1, 256), (1, 2, 88)
+    ]
+    texts = "".join(r.text for r in sorted(found, key=lambda r: (r.conv_id or 0, r.part))).split("<|im_end|>\n")[:-1]
+    lines = [t.removeprefix("<|im_start|>user\n") for t in texts]
+    assert len(lines) == 1300 and set(lines) == {r[3] for r in rows}
+    assert {int(x[1:]) // 300 for x in lines[700:1000]} == {0}
+
+
 def test_url_rules_and_parts(spark):
     urls = {
         1: "HTTP://A.Example.NET/en/x?q#f", 2: "https://example.net/de/", 3: "https://notexample.com/de/", 4: "https://www.example.com/de/1",
