@@ -8,6 +8,8 @@ members differ.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,18 @@ from .storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEVELS = ["suffix", "domain", "host"]
+#: Common public suffixes of several labels, under which anyone can register; a single last label always is one.
+SUFFIXES = frozenset(f"{second}.{country}" for country, seconds in {
+    "ar": "com edu gob gov net org", "au": "asn com edu gov id net org", "bd": "com edu gov net org", "br": "art blog com edu gov net org",
+    "cn": "ac com edu gov net org", "co": "com edu gov net org", "eg": "com edu gov net org", "es": "com edu gob nom org",
+    "hk": "com edu gov idv net org", "id": "ac co go net or sch web", "il": "ac co gov muni net org", "in": "ac co edu firm gen gov ind net nic org res",
+    "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go ne or sc", "kr": "ac co go ne or pe re", "mx": "com edu gob net org",
+    "my": "com edu gov net org", "ng": "com edu gov net org", "nz": "ac co geek govt iwi maori net org school", "pe": "com edu gob net org",
+    "ph": "com edu gov net org", "pk": "com edu gov net org", "pl": "com edu gov net org", "pt": "com edu gov org",
+    "sa": "com edu gov net org", "sg": "com edu gov net org", "th": "ac co go in net or", "tr": "bel com edu gov k12 net org web",
+    "tw": "com edu gov idv net org", "ua": "com edu gov in net org", "uk": "ac co gov ltd me net nhs org plc police sch",
+    "uy": "com edu gub net org", "ve": "co com edu gob net org", "vn": "ac com edu gov net org", "za": "ac co edu gov law net org school web",
+}.items() for second in seconds.split())
 #: A word that carries repeated or stray symbols, as in generated junk.
 JUNK_WORD = r"[\p{L}\p{N}.,](!!|%%%|\$\$\$|###|\*\*\*|&amp;&amp;&amp;)|> ?\| | \| "
 
@@ -44,18 +58,28 @@ def looks_good(html: Column, most_junk: float = 0.05) -> Column:
     return F.regexp_count(html, F.lit(JUNK_WORD)) <= most_junk * (F.regexp_count(html, F.lit(r"\s")) + 1)
 
 
-def host_reputations(outcomes: DataFrame) -> DataFrame:
+def suffix_labels(host: Column, suffixes: Collection[str]) -> Column:
+    """How many labels the longest of ``suffixes`` that ends the host has; 1 if none does."""
+    found = F.lit(1)
+    for n in sorted({s.count(".") + 1 for s in suffixes} - {1}):
+        known = [s for s in suffixes if s.count(".") + 1 == n]
+        found = F.when(F.substring_index(host, ".", -n).isin(known), n).otherwise(found)
+    return found
+
+
+def host_reputations(outcomes: DataFrame, suffixes: Collection[str] = SUFFIXES) -> DataFrame:
     """(host, rate, spread) from columns host and good: posterior mean and deviation of a host's share of good pages.
 
-    Rows with a null outcome only name their host. ``domain`` is a host's last
-    two labels and ``suffix`` its last one.
+    Rows with a null outcome only name their host. ``suffix`` is the longest of
+    ``suffixes`` that ends a host, or else its last label; ``domain`` has one label more.
     """
     counted = outcomes.groupBy("host").agg(
         F.count("good").cast("double").alias("n"), F.coalesce(F.sum(F.col("good").cast("double")), F.lit(0.0)).alias("good")
     )
-    hosts = stored(counted.select(
-        "host", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"), "n", "good"
-    ), "host-outcomes")
+    labels = F.split("host", r"\.")
+    size = suffix_labels(F.col("host"), suffixes)
+    domain, suffix = (F.array_join(F.slice(labels, -F.least(n, F.size(labels)), n), ".") for n in (size + 1, size))
+    hosts = stored(counted.select("host", domain.alias("domain"), suffix.alias("suffix"), "n", "good"), "host-outcomes")
     total = hosts.agg(F.sum("good"), F.sum("n")).first()
     level = hosts.select("suffix").distinct().withColumn("prior", F.lit(((total[0] or 0) + 1) / ((total[1] or 0) + 2)))
     for name, below in zip(LEVELS, [*LEVELS[1:], None]):
@@ -80,17 +104,20 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     return level
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], good: Column, floor: float = 0.5, deviations: float = 2.0) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: dict[str, str], good: Column, floor: float = 0.5, deviations: float = 2.0, suffixes: Collection[str] = SUFFIXES
+) -> DataFrame:
     """page_id, host, path, rule, verdict, rate and bound for every row with a url.
 
     A rule decides where one fits. Elsewhere a page is blocked if its host's
     share of good pages lies below ``floor`` with confidence: ``bound``, the
     posterior mean plus ``deviations`` deviations, is under it. Null urls have an
-    empty host, which has a reputation like any other; ``good`` may be null.
+    empty host, which has a reputation like any other; ``good`` may be null. Sites
+    are told apart by the public ``suffixes``.
     """
     host, path = url_parts(F.col("url"))
     parts = stored(pages.select("page_id", host.alias("host"), path.alias("path"), good.alias("good")), "url-parts")
-    known = stored(host_reputations(parts), "reputations")
+    known = stored(host_reputations(parts, suffixes), "reputations")
     judged = parts.withColumn("rule", matched_rule(F.col("host"), F.col("path"), rules)).join(known, "host")
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)) if rules else F.lit(None)
     bound = F.least(F.col("rate") + deviations * F.col("spread"), F.lit(1.0))

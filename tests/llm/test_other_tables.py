@@ -62,6 +62,17 @@ def test_reputation_shrinks_hosts_to_their_domain(spark):
     assert rates["b.bad.test"] > 0  # two bad pages prove little
 
 
+def test_sites_under_a_public_suffix_are_told_apart(spark):
+    # Good pages per host: one large bad site, and others under the same suffix.
+    counts = {"www.bad.co.uk": (0, 300), "new.bad.co.uk": (0, 0), "a.good.co.uk": (40, 40), "b.good.co.uk": (0, 0), "c.x.y.z": (1, 1), "co.uk": (1, 1), "": (1, 1)}
+    rows = [(h, i < good) for h, (good, n) in counts.items() for i in range(n)] + [(h, None) for h in counts]
+    outcomes = spark.createDataFrame(rows, "host string, good boolean")
+    rates = {r.host: r.rate for r in reputation.host_reputations(outcomes).collect()}
+    assert set(rates) == set(counts) and rates["b.good.co.uk"] > 0.6 > 0.2 > rates["new.bad.co.uk"]
+    sizes = {r.host: r.n for r in outcomes.select("host", reputation.suffix_labels(F.col("host"), ["co.uk", "x.y.z", "y.z"]).alias("n")).distinct().collect()}
+    assert sizes == {h: 3 if h == "c.x.y.z" else 2 if h.endswith("co.uk") else 1 for h in counts}
+
+
 def test_top_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "VECTOR_BLOCK", 40)
     monkeypatch.setattr(nearest, "QUERY_BLOCK", 3)
