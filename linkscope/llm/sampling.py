@@ -1,7 +1,7 @@
 """Sampled SentencePiece segmentations that repeat for the same row key, and decoding.
 
-A text is a row of fields parted by single spaces, and no piece spans two. All
-ways to cut a field into pieces form a lattice: a forward pass sums the
+A text is a row of fields, each a run of spaces and what follows up to the next;
+as pieces have spaces only in front, none spans two fields. All ways to cut a field into pieces form a lattice: a forward pass sums the
 probability of reaching each position, a backward pass draws pieces from the
 end in proportion to those sums. Each distinct field is filtered once per run
 of rows, and all its occurrences are drawn side by side.
@@ -23,8 +23,6 @@ from .encoding import slices, worker_memory
 
 PIECES = "piece_bpe_32k.model"
 MARK = 0x2581  # stands for a space in pieces
-#: Every path through a field passes each 48th character, so probabilities never vanish.
-STRETCH = 48
 UNKNOWN = 1e-5
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,21 +88,22 @@ class PieceSampler:
     def lattice(self, fields: list[str]) -> tuple[np.ndarray, ...]:
         """Where each position's edges begin; edges' running shares, starts and pieces; fields' first and last positions.
 
-        Positions are numbered by their distance from the last stretch's end, so
-        the forward pass meets the edges in the order in which they are stored.
+        Positions are numbered by their distance from the field's start, so the
+        forward pass meets the edges in the order in which they are stored. Its
+        sums are fractions with exponents of their own, which never vanish.
         """
-        codes = np.frombuffer("".join(["\0" + f for f in fields]).encode("utf-32-le"), "<u4").astype("u8")
-        sizes = np.fromiter(map(len, fields), "i4", len(fields)) + 1
+        codes = np.frombuffer("".join(fields).encode("utf-32-le"), "<u4").astype("u8")
+        sizes = np.fromiter(map(len, fields), "i4", len(fields))
         first = np.cumsum(sizes, dtype="i4") - sizes
         inside = np.arange(len(codes), dtype="i4") - np.repeat(first, sizes)
         codes[codes == MARK] = 0x110000  # a literal mark is no space and is spelled in bytes
-        codes[first] = MARK
-        offset = (inside % STRETCH).astype("i1")
-        room = np.minimum(np.repeat(sizes, sizes) - inside, STRETCH - offset).astype("i1")
+        codes[codes == 32] = MARK
+        room = np.repeat(sizes, sizes) - inside
+        longest = max(self.vocabulary)
         starts, pieces, spans = [], [], []
         at, value = np.arange(len(codes), dtype="i4"), np.zeros(len(codes), "u8")
         single = np.zeros(len(codes), bool)
-        for n in range(1, max(self.vocabulary) + 1):
+        for n in range(1, longest + 1):
             keep = room[at] >= n
             at, value = at[keep], value[keep]
             value = mixed(value + codes[at + (n - 1)] + STEP)
@@ -116,14 +115,14 @@ class PieceSampler:
                 hit = hashes[found] == value[maybe]
                 starts.append(at[maybe[hit]])
                 pieces.append(ids[found[hit]])
-                spans.append(np.full(len(starts[-1]), n, "i1"))
+                spans.append(np.full(len(starts[-1]), n, "i2"))
                 if n == 1:
                     single[starts[-1]] = True
             on = self.begun[high]
             at, value = at[on], value[on]
         rest = np.flatnonzero(~single).astype("i4")
         starts.append(rest)
-        spans.append(np.ones(len(rest), "i1"))
+        spans.append(np.ones(len(rest), "i2"))
         # Characters without a piece: one byte piece, or minus the character until its bytes are written out.
         odd = codes[rest].astype("i4")
         pieces.append(np.where(odd < 128, self.bytes[odd & 127], -odd))
@@ -131,37 +130,49 @@ class PieceSampler:
 
         # Field number f's characters have the places i + f before them and i + f + 1 behind them.
         place = np.arange(len(codes), dtype="i4") + np.repeat(np.arange(len(fields), dtype="i4"), sizes)
-        distance = np.zeros(len(codes) + len(fields), "i1")
-        distance[place + 1] = offset + 1
+        # Short integers sort faster.
+        distance = np.zeros(len(codes) + len(fields), "i2" if sizes.max() < 1 << 15 else "i4")
+        distance[place + 1] = inside + 1
         number = np.empty(len(distance), "i4")
         number[np.argsort(distance, kind="stable")] = np.arange(len(distance), dtype="i4")
         target = number[place[starts] + spans]
-        order = np.argsort(target.astype("i8") * 64 - spans)  # no two edges are equal in both
+        order = np.argsort(target.astype("i8") * (longest + 1) - spans)  # no two edges are equal in both
         target, starts, pieces = target[order], starts[order], pieces[order]
         source = number[place[starts]]
         flow = np.where(pieces < 0, UNKNOWN, self.weight[np.maximum(pieces, 0)])
-        reach = np.zeros(len(distance))
+        total, reach, power = np.ones(len(distance)), np.ones(len(distance)), np.zeros(len(distance), "i4")
+        before = np.zeros(len(distance), "i4")
+        before[number[place + 1]] = number[place]
         begins = np.searchsorted(target, np.arange(len(distance) + 1, dtype="i4")).astype("i4")
-        groups = np.cumsum(np.bincount(distance, minlength=STRETCH + 1))
-        fresh = offset[starts] == 0
-        for i, j in zip(groups, groups[1:]):  # positions at distance 1, 2, ... from a stretch's end
-            if j > i:
-                e = slice(begins[i], begins[j])
-                flow[e] *= np.where(fresh[e], 1.0, reach[source[e]])
-                reach[i:j] = np.add.reduceat(flow[e], begins[i:j] - begins[i])
+        groups = np.cumsum(np.bincount(distance))
+        for i, j in zip(groups, groups[1:]):  # positions at distance 1, 2, ... from a field's start
+            e = slice(begins[i], begins[j])
+            # In units of the position before the target.
+            flow[e] *= np.ldexp(reach[source[e]], power[source[e]] - power[before[target[e]]])
+            total[i:j] = np.add.reduceat(flow[e], begins[i:j] - begins[i])
+            reach[i:j], shift = np.frexp(total[i:j])
+            power[i:j] = power[before[i:j]] + shift
         # Whole numbers, so that a share does not depend on the other fields.
-        total = np.cumsum((flow / reach[target] * 2.0**32).astype("i8"))
-        share = total - np.repeat(np.concatenate([[0], total])[begins[:-1]], np.diff(begins))
+        running = np.cumsum((flow / total[target] * 2.0**32).astype("i8"))
+        share = running - np.repeat(np.concatenate([[0], running])[begins[:-1]], np.diff(begins))
         share[begins[groups[0] + 1 :] - 1] = 1 << 32  # a position's last edge takes whatever is left
         return begins, share, source, pieces, number[place[first]], number[place[first] + sizes]
 
     def sample(self, texts: pa.StringArray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and where each text's begin and end."""
-        lists = pc.split_pattern(texts, " ")
-        offsets = np.asarray(lists.offsets) - lists.offsets[0].as_py()
-        fields = lists.flatten().dictionary_encode()
-        if not len(fields):
-            return np.zeros(0, "i4"), offsets
+        if not len(texts):
+            return np.zeros(0, "i4"), np.zeros(1, "i8")
+        kind = pa.large_string()
+        spaced = pc.binary_join_element_wise(pa.scalar("", kind), texts.cast(kind), pa.scalar(" ", kind))
+        ends = np.frombuffer(spaced.buffers()[1], "<i8")[spaced.offset :][: len(spaced) + 1]
+        data = np.frombuffer(spaced.buffers()[2], "u1")[: ends[-1]]
+        # A field starts with a text and at each space behind another character.
+        starts = data == 32
+        starts[1:] &= data[:-1] != 32
+        starts[ends[:-1]] = True
+        edges = np.append(np.flatnonzero(starts), len(data))
+        offsets = np.searchsorted(edges, ends)
+        fields = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype("<i8")), spaced.buffers()[2]).dictionary_encode()
         begins, share, source, pieces, first, last = self.lattice(fields.dictionary.to_pylist())
         word = np.asarray(fields.indices)
         counts = np.diff(offsets)

@@ -196,14 +196,24 @@ def test_sampling_follows_the_lattice():
             if piece := spelled.get(rest[:n]):
                 yield from (((piece, *p), w * sampler.weight[piece]) for p, w in paths(rest[n:]))
 
-    weights = dict(paths(" these"))
-    n = 40_000
-    ids, edges = sampler.sample(pa.array(["these"] * n), np.arange(n, dtype="u8"))
-    seen = defaultdict(int)
-    for i, j in zip(edges, edges[1:]):
-        seen[tuple(ids[i:j].tolist())] += 1
-    assert set(seen) <= set(weights)
-    assert all(abs(seen[p] / n - w / sum(weights.values())) < 0.012 for p, w in weights.items())
+    def check(text, n=40_000):
+        weights = dict(paths(" " + text))
+        ids, edges = sampler.sample(pa.array([text] * n), np.arange(n, dtype="u8"))
+        seen = defaultdict(int)
+        for i, j in zip(edges, edges[1:]):
+            seen[tuple(ids[i:j].tolist())] += 1
+        assert set(seen) <= set(weights)
+        assert all(abs(seen[p] / n - w / sum(weights.values())) < 0.012 for p, w in weights.items())
+
+    check("these")
+    check("   a")  # pieces for runs of spaces
+    # Pieces lie across any place of a long run, and its probabilities do not vanish.
+    n = 300
+    ids, edges = sampler.sample(pa.array(["the" * 1000] * n), np.arange(n, dtype="u8"))
+    sizes = np.array([len(t or b"") for t in sampler.table.to_pylist()])
+    ends = [set(np.cumsum(sizes[ids[i:j]]).tolist()) for i, j in zip(edges, edges[1:])]
+    assert all(max(e) == 3001 for e in ends)
+    assert all(0 < sum(at in e for e in ends) < n for at in range(48, 2977, 48))
 
 
 def test_languages(docs, spark):
