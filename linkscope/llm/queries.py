@@ -13,6 +13,7 @@ from . import (
     nearest,
     packing,
     quality,
+    ranked_search,
     reputation,
     sampling,
     simhash,
@@ -68,6 +69,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.top_products(corpus_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest for the text of each benchmark item."""
+    return ranked_search.search_documents(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+
+
 def _fold(parts: int) -> Column:
     """A document's fold, by which labels are held out."""
     return F.crc32(F.col("doc_id").cast("string")) % parts

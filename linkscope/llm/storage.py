@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_with_tasks
@@ -30,6 +30,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def query_blocks(queries: DataFrame, size: Column, most: int) -> Iterator[pa.Table]:
+    """``queries`` in blocks of about ``most`` bytes by ``size``, each small enough to hand to all tasks; one at least."""
+    keyed = with_row_key(queries)
+    parts = max(1, -(-(keyed.agg(F.sum(size)).first()[0] or 0) // most))
+    for part in range(parts):
+        yield keyed.where(F.pmod(F.xxhash64(ROW_KEY), F.lit(parts)) == part).drop(ROW_KEY).toArrow()
+
+
 def where_text(docs: DataFrame, keep: Callable[[bytes | None], bool]) -> DataFrame:
     """The rows of ``docs`` for whose UTF-8 text ``keep`` is true, with all their columns."""
     column = docs.columns.index("text")
