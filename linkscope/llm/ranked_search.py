@@ -139,7 +139,7 @@ def ranked_items(docs: DataFrame, items: pa.Table, k: int) -> DataFrame:
     spark = docs.sparkSession
     asked = [text_terms(t) for t in items["text"].cast(pa.binary()).to_pylist()]
     vocabulary = sorted({term for terms in asked for term in terms})
-    shards = stored(term_shards(docs, vocabulary), "term-shards")
+    shards = stored(term_shards(docs, vocabulary), "term-shards", group_rows=1)
     used = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
     filled = F.size(F.filter("lengths", lambda n: n > 0))
     count, length = (int(x or 0) for x in shards.agg(F.sum(filled), F.sum(used)).first())

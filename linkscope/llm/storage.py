@@ -19,14 +19,16 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, group_rows: int | None = None) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read from there.
 
-    Later steps do not repeat its work, and a lost executor costs nothing.
+    Later steps do not repeat its work, and a lost executor costs nothing. Where
+    rows hold megabytes, ``group_rows`` limits how many are read at a time.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    options = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
+    df.write.options(compression="zstd", **options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
