@@ -10,7 +10,7 @@ threshold, and third, complete just those to exact totals.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +26,16 @@ QUERY_BLOCK = 512
 VECTOR_BLOCK = 4096
 
 
-def usable_vectors(rows: DataFrame, scale: int) -> DataFrame:
-    """vec_id, whether it asks, and floor(scale * x) of each component, once for each vec_id and vector.
+def usable_vectors(rows: DataFrame, scale: int, beside: Sequence[str] = ()) -> DataFrame:
+    """vec_id, whether it asks, and floor(scale * x) of each component, once for each vec_id, vector and value ``beside``.
 
     Vectors with null or non-finite components are left out.
     """
     x = F.col("embedding")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
     whole = F.transform(x, lambda v: F.floor(scale * v.cast("double")))
-    usable = rows.where(x.isNotNull() & finite & F.col("vec_id").isNotNull()).select("vec_id", "asks", whole.alias("vector"))
-    return usable.groupBy("vec_id", "vector").agg(F.max("asks").alias("asks"))
+    usable = rows.where(x.isNotNull() & finite & F.col("vec_id").isNotNull()).select("vec_id", "asks", *beside, whole.alias("vector"))
+    return usable.groupBy("vec_id", "vector", *beside).agg(F.max("asks").alias("asks"))
 
 
 def distinct_vectors(rows: DataFrame, k: int) -> DataFrame:

@@ -7,7 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from linkscope.llm import ranked_search
+from pyspark.sql import functions as F
+
+from linkscope.llm import hard_negatives, ranked_search
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -66,3 +68,54 @@ def test_search_stops_before_it_has_seen_all():
     finally:
         ranked_search.direct_scores = first
     assert top.tolist() == [499, 999, 498, 998, 497, 997, 496, 996, 495, 995] and len(reads) < 50
+
+
+def plain_negatives(rows, is_anchor):
+    """Every anchor against all rows, by the definition alone."""
+    whole = [(i, label, np.floor(256 * np.array(v, "f8")).astype(int)) for i, v, label in rows]
+    for anchor, label, vector in whole:
+        if not is_anchor(anchor):
+            continue
+        scores = sorted((-int(vector @ v), i, other) for i, other, v in whole if len(v) == len(vector) and (i != anchor or other != label))
+        alike = [(-s, i) for s, i, other in scores if other == label and i != anchor][:5]
+        for best, positive in alike:
+            inside = [(i, -s) for s, i, other in scores if other != label and 30 * best <= -100 * s <= 90 * best][:10]
+            for rank, (negative, score) in enumerate(inside, 1):
+                yield anchor, positive, rank, negative, best, score
+
+
+@pytest.mark.parametrize("anchors,candidates", [(1024, 4096), (7, 50)])
+def test_hard_negatives(spark, monkeypatch, anchors, candidates):
+    monkeypatch.setattr(hard_negatives, "ANCHORS", anchors)
+    monkeypatch.setattr(hard_negatives, "CANDIDATES", candidates)
+    random = np.random.default_rng(6)
+    centres = random.normal(size=(4, 8))
+    labels = random.integers(0, 4, 400).tolist()
+    # Made-up vectors around a centre per label, with copies under other ids and labels.
+    rows = [(i, (centres[n] + random.normal(size=8)).astype("f4").tolist(), n) for i, n in enumerate(labels)]
+    rows += [(500 + i, rows[0][1], i % 3) for i in range(60)] + [(600, [1.0, 2.0], 1), (610, [2.0, 2.0], 1), (620, [1.0, 1.0], 2), (630, [0.0] * 8, 9)]
+    odd = [(700, None, 1), (710, [None] * 8, 1), (720, [float("nan")] * 8, 1), (730, [float("inf")] * 8, 1), (740, rows[1][1], None), (None, rows[1][1], 1)]
+    table = spark.createDataFrame([(*r, 7) for r in rows + odd + rows[:30]], "vec_id long, embedding array<float>, label int, rank int")
+    found = hard_negatives.hard_negatives(table.repartition(3), F.col("vec_id") % 10 == 0)
+    expected = sorted(plain_negatives(rows, lambda i: i % 10 == 0))
+    assert sorted(map(tuple, found.collect())) == expected and len(expected) > 500
+    assert hard_negatives.hard_negatives(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_tree_bounds_spare_most_products():
+    random = np.random.default_rng(7)
+    anchors = hard_negatives.spanning_tree(np.arange(200), np.zeros(200, int), 1000 + random.integers(0, 9, (200, 6)))
+    assert (anchors.parents[1:] < np.arange(1, 200)).all()
+    vectors = random.integers(-500, 500, (3000, 6))
+    rows = hard_negatives.Candidates(np.arange(3000), np.ones(3000, int), vectors, np.sqrt((vectors**2).sum(1)))
+    scored = 0
+    for i, at, scores in hard_negatives.bounded_scores(anchors, rows, lambda i, low, high: high >= hard_negatives.nth_highest(low, 10)):
+        exact = vectors @ anchors.vectors[i]
+        assert (exact[at] == scores).all() and set(np.argsort(-exact)[:5].tolist()) <= set(at.tolist())
+        scored += len(at)
+    assert scored < 200 * 3000 / 10
+
+
+def test_products_stay_exact():
+    large = np.array([[2**30 + 1, 3]])
+    assert hard_negatives.products(large, large[0]).tolist() == [(2**30 + 1) ** 2 + 9]
