@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_dir
 from . import (
+    bilinear_model,
     conversations,
     exact_dedup,
     languages,
@@ -100,3 +101,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents")
     found = languages.predict_languages(docs, language_model(docs))
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "shares")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned from four folds in five."""
+    scores = bilinear_model.text_scores(corpus_table(spark, folder, "documents"), _fold(5) != 1)
+    return scores.withColumn("held_out", F.coalesce(_fold(5) == 1, F.lit(False)))
