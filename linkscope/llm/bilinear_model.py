@@ -92,8 +92,16 @@ def lexicon(counts: DataFrame, texts: int) -> Lexicon:
     """The lexicon of ``texts`` texts with these word counts; holds at most COUNTED words."""
     by_ending = counts.groupBy((F.crc32(F.substring("word", -3, 3)) % ENDINGS).cast("int").alias("ending"))
     totals = by_ending.agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    frequent = counts.where(F.octet_length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(COUNTED).collect()
-    frequent = {bytes(r.word): r.n for r in frequent}
+    # Eighths of an octave of the count: the lowest from which on the words still fit.
+    octave = F.floor(8 * F.log2("n"))
+    short, above, least = counts.where(F.octet_length("word") <= LONGEST), 0, 0
+    for level, words in sorted(map(tuple, short.groupBy(octave).count().collect()), reverse=True):
+        above += words
+        if above > COUNTED:
+            least = level + 1
+            break
+    held = short.where(octave >= least).select("word", "n").toArrow()
+    frequent = dict(sorted(zip(held["word"].to_pylist(), held["n"].to_pylist()), key=lambda w: (-w[1], w[0])))
     own = {word: i for i, word in enumerate(list(frequent)[: WORDS - 1], 1)}
     mass = np.full(CLASSES, 0.5)
     mass[0] += texts

@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from ..functions.shipping import ship_with_tasks
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Words a worker remembers; a full memory is emptied and refilled.
-MEMORY = 1_000_000
+#: Words a worker remembers, and the bytes of the longest; a full memory is emptied and refilled.
+MEMORY, LONGEST = 1_000_000, 64
 #: A token always ends between a letter and ASCII punctuation, so a space may go there.
 PART_END = r"([a-z])([!-/:-@\[-`{-~])"
 
@@ -71,7 +71,9 @@ class WordEncoder(dict):
         return b"".join([t.id.to_bytes(2, "little") for t in self.model.tokenize(part)])
 
     def __missing__(self, part: bytes) -> bytes:
-        ids = self[part] = self._part(part.decode())
+        ids = self._part(part.decode())
+        if len(part) <= LONGEST:
+            self[part] = ids
         return ids
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:

@@ -86,29 +86,29 @@ def has_collision(docs: DataFrame, width: int) -> bool:
     return not contents.where("low != high").isEmpty()
 
 
-def exact_duplicates(docs: DataFrame, width: int = 8) -> DataFrame:
+def exact_duplicates(docs: DataFrame, width: int = 8, row_key: str | None = None) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
     Of texts that are equal without white space, the row with the most code
-    points in the original text stays, then the smallest doc_id. Null text
+    points in the original text stays, then the smallest doc_id, null last. Null text
     counts as empty, and all empty texts are equal. Rows that repeat a doc_id
-    with an equal text are all counted and share one fate, unless ``docs`` has row
-    keys: these are then returned too, and just one row of each group is kept.
+    with an equal text are all counted and share one fate, unless ``row_key`` names a
+    column that numbers the rows: it is then returned too, and just one row of each
+    group is kept.
     Identifiers that turn out ambiguous are doubled in width, so the result never
     rests on a hash.
     """
-    keyed = ROW_KEY in docs.columns
-    key = F.col(ROW_KEY) if keyed else F.lit(None).cast("long").alias(ROW_KEY)
+    key = (F.col(row_key) if row_key else F.lit(None).cast("long")).alias(ROW_KEY)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), key)
     while has_collision(docs, width):
         width *= 2
     found = stored(recipes(docs, width), "recipes")
-    best = F.min(F.struct((-F.col("n_chars")).alias("size"), "doc_id", ROW_KEY))
+    best = F.min(F.struct((-F.col("n_chars")).alias("size"), F.isnull("doc_id").alias("unnamed"), "doc_id", ROW_KEY))
     groups = stored(found.groupBy("recipe").agg(best.alias("best"), F.count("*").alias("group_size")), "recipe-groups")
     groups = groups.select("recipe", F.col("best.doc_id").alias("keep_id"), F.col(f"best.{ROW_KEY}").alias("keep_row"), "group_size")
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & F.col(ROW_KEY).eqNullSafe(F.col("keep_row"))
     return found.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", *([ROW_KEY] if keyed else [])
+        "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", *([ROW_KEY] if row_key else [])
     )
 
 

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_with_tasks
 from .encoding import slices
-from .storage import where_text
+from .storage import stored, where_text
 
 #: Three bytes share one of 65,536 counters.
 GRAM, COUNTERS = 3, 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
+#: Languages with that many counters each; more languages have fewer, so that the model stays as large.
+LANGUAGES = 128
+#: Letters, and a few numerals and signs that are told apart afterwards.
+WORD_SIGN = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 
 
@@ -48,16 +51,26 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
             for text, lang in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()):
                 counts.setdefault(lang, np.zeros(COUNTERS, "i8"))
                 counts[lang] += np.bincount(grams(text), minlength=COUNTERS)
+                if len(counts) > LANGUAGES:
+                    yield from tables(counts)
+                    counts.clear()
+        yield from tables(counts)
+
+    def tables(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for lang, n in counts.items():
             used = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used)), pa.array(used), pa.array(n[used])], names=["lang", "gram", "n"])
 
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    # At most 65,536 rows for each language.
-    totals = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
-    names = sorted(set(totals["lang"].to_pylist()))
-    counts = np.full((len(names), COUNTERS), 0.5)
-    at = np.array([names.index(x) for x in totals["lang"].to_pylist()], int)
+    sums = stored(rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")), "letter-grams")
+    names = sorted(r.lang for r in sums.select("lang").distinct().collect())
+    counters = COUNTERS
+    while counters > 2 and len(names) * counters > LANGUAGES * COUNTERS:
+        counters //= 2
+    totals = sums.groupBy("lang", (F.col("gram") % counters).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    number = {name: i for i, name in enumerate(names)}
+    counts = np.full((len(names), counters), 0.5)
+    at = np.array([number[x] for x in totals["lang"].to_pylist()], int)
     counts[at, np.asarray(totals["gram"], int)] += np.asarray(totals["n"])
     return LanguageModel(names, np.log(counts / counts.sum(1, keepdims=True)) if names else counts)
 
@@ -73,7 +86,7 @@ def mixture(logs: np.ndarray, n: np.ndarray, steps: int = 12) -> tuple[np.ndarra
 
 
 def has_letter(text: bytes | None) -> bool:
-    return bool(text) and LETTER.search(text.decode()) is not None
+    return bool(text) and any(c.isalpha() for run in WORD_SIGN.finditer(text.decode()) for c in run[0])
 
 
 def identify(text: bytes | None, model: LanguageModel, penalty: float = 2.0) -> tuple[str, float, dict[str, float]]:
@@ -85,7 +98,7 @@ def identify(text: bytes | None, model: LanguageModel, penalty: float = 2.0) ->
     """
     if not model.languages or not has_letter(text):
         return UNDETERMINED, 0.0, {}
-    found, n = np.unique(grams(text), return_counts=True)
+    found, n = np.unique(grams(text) & np.uint16(model.logs.shape[1] - 1), return_counts=True)
     n = n / GRAM
     logs = model.logs[:, found]
     order = np.argsort(-mixture(logs, n)[0], kind="stable")

@@ -17,8 +17,8 @@ from .encoding import encoded, tokenizer_file
 from .storage import stored
 
 CAPACITY = 2048
-#: Sequences a task keeps open; a task gets about half as many sequences' worth of tokens.
-OPEN_BINS = 1 << 14
+#: Sequences that a task keeps open, and the tokens it gets, in sequences for each open one.
+OPEN_BINS, FILLED = 256, 32
 
 
 class BestFit:
@@ -59,11 +59,11 @@ class BestFit:
         return found, self.capacity - space
 
 
-def pack(pieces: DataFrame, keys: list[str], length: str = "length", capacity: int = CAPACITY, open_bins: int = OPEN_BINS) -> DataFrame:
+def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY, open_bins: int = OPEN_BINS) -> DataFrame:
     """``pieces`` with the sequence and offset each goes to.
 
-    Pieces spread evenly over tasks by ``keys``, which tell them apart; each task
-    places its pieces longest first. ``sequence_id`` is unique over all tasks and
+    Pieces spread evenly over tasks, whatever they hold, and each task places them in
+    the order of the table, which must be stored. ``sequence_id`` is unique over all tasks and
     offsets run without gaps from 0. A null length counts as 0; a length over
     ``capacity`` is an error. Columns named like the two new ones are replaced.
     An empty table gives an empty result.
@@ -72,7 +72,7 @@ def pack(pieces: DataFrame, keys: list[str], length: str = "length", capacity: i
     total, longest = pieces.agg(F.sum(length), F.max(length)).first()
     if (longest or 0) > capacity:
         raise ValueError(f"a piece of {longest} does not fit a sequence of {capacity}")
-    tasks = max(1, math.ceil((total or 0) * 2 / (capacity * open_bins)))
+    tasks = max(1, math.ceil((total or 0) / (capacity * open_bins * FILLED)))
     column = pieces.columns.index(length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +84,9 @@ def pack(pieces: DataFrame, keys: list[str], length: str = "length", capacity: i
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "sequence_id", "offset"])
 
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    dealt = pieces.repartition(tasks, F.xxhash64(*keys)).sortWithinPartitions(F.desc(length), *keys)
-    return dealt.mapInArrow(run, schema)
+    number = "_".join(["number", *pieces.columns])
+    dealt = pieces.withColumn(number, F.monotonically_increasing_id()).repartition(tasks, F.xxhash64(number))
+    return dealt.sortWithinPartitions(number).drop(number).mapInArrow(run, schema)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -116,7 +117,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0,
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
     """Place every piece of every document in a sequence of at most 2048 tokens."""
-    return pack(stored(token_pieces(docs, tokenizer, with_ids=with_ids), "pieces"), ["doc_id", "piece"])
+    return pack(stored(token_pieces(docs, tokenizer, with_ids=with_ids), "pieces"))
 
 
 ship_with_tasks(__name__)

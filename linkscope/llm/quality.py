@@ -24,8 +24,10 @@ from .storage import where_text
 CAPITALS, DIGITS = string.ascii_uppercase.encode(), string.digits.encode()
 SYMBOLS = bytes(set(string.punctuation.encode()) - set(b".,'-"))
 STOPS = b".,"
-#: Labelled documents to learn from, and the lines of each that training looks at.
-SAMPLE, SAMPLE_LINES = 6000, 64
+#: Labelled documents to learn from, and their lines altogether.
+SAMPLE, SAMPLE_LINES = 6000, 400_000
+#: Training cuts longer documents into chains of this many lines.
+CHAIN = 64
 
 
 class LineField(NamedTuple):
@@ -79,24 +81,32 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def mean_odds(good: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Log odds of the length-weighted mean probability, along the first axis."""
-    mean = np.clip((good * size).sum(0) / size.sum(0), 1e-6, 1 - 1e-6)
+def mean_odds(mean: np.ndarray) -> np.ndarray:
+    """Log odds of a length-weighted mean probability."""
+    mean = np.clip(mean, 1e-6, 1 - 1e-6)
     return np.log(mean / (1 - mean))
 
 
 def fit_field(docs: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 300, rate: float = 0.05) -> LineField:
-    """Fit by gradient ascent on (line features, line lengths, label); every line bears its document's label."""
+    """Fit by gradient ascent on (line features, line lengths, label); every line bears its document's label.
+
+    All lines count; only the links between the chains of a long document do not.
+    """
     every = np.concatenate([x for x, _, _ in docs])
     mean, scale = every.mean(0), every.std(0) + 1e-6
-    longest = max(len(x) for x, _, _ in docs)
-    x = np.zeros((len(docs), longest, 3 * every.shape[1] + 1))
-    real, size = np.zeros((longest, len(docs))), np.zeros((longest, len(docs)))
-    for i, (lines, lengths, _) in enumerate(docs):
-        x[i, : len(lines)] = with_neighbours((lines - mean) / scale)
-        real[: len(lines), i], size[: len(lines), i] = 1, lengths
+    chains = [(i, at) for i, (lines, _, _) in enumerate(docs) for at in range(0, len(lines), CHAIN)]
+    longest = min(CHAIN, max(len(lines) for lines, _, _ in docs))
+    x = np.zeros((len(chains), longest, 3 * every.shape[1] + 1))
+    real, size = np.zeros((longest, len(chains))), np.zeros((longest, len(chains)))
+    for n, (i, at) in enumerate(chains):
+        if at == 0:
+            beside = with_neighbours((docs[i][0] - mean) / scale)
+        part = beside[at : at + CHAIN]
+        x[n, : len(part)] = part
+        real[: len(part), n], size[: len(part), n] = 1, docs[i][1][at : at + CHAIN]
     x = x.transpose(1, 0, 2)
-    label = np.array([y for _, _, y in docs], float)
+    of = np.array([i for i, _ in chains])
+    label = np.array([docs[i][2] for i in of], float)
     values, speed, spread = np.zeros(x.shape[2] + 2), 0.0, 0.0
     both, lines = real[1:] * real[:-1], real.sum()
     for step in range(1, steps + 1):
@@ -114,7 +124,9 @@ def fit_field(docs: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 300,
         ]) / lines - 1e-3 * values
         speed, spread = 0.9 * speed + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         values = values + rate * speed / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    odds = mean_odds(good, size)
+    # Documents again, each from all its chains.
+    odds = mean_odds(np.bincount(of, (good * size).sum(0)) / np.bincount(of, size.sum(0)))
+    label = np.array([y for _, _, y in docs], float)
     design, fit = np.stack([np.ones_like(odds), odds]), np.array([0.0, 1.0])
     for _ in range(25):  # Newton steps with a weak pull towards the odds themselves
         p = sigmoid(fit @ design)
@@ -124,7 +136,7 @@ def fit_field(docs: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 300,
 
 
 def train_quality(labelled: DataFrame, sample: int = SAMPLE) -> LineField:
-    """Fit the field to at most ``sample`` rows of doc_id, text and quality, chosen by a hash of doc_id.
+    """Fit the field to about ``sample`` rows of text and quality chosen at random, or fewer if they have very many lines.
 
     Rows with a null label are left out; without any labelled row, every text scores a half.
     """
@@ -132,13 +144,15 @@ def train_quality(labelled: DataFrame, sample: int = SAMPLE) -> LineField:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_features(t) for t in batch.column(0).cast(pa.binary()).to_pylist()]
-            data = [np.column_stack(f)[:SAMPLE_LINES].tobytes() for f in found]
+            data = [np.column_stack(f).tobytes() for f in found]
             yield pa.RecordBatch.from_arrays([pa.array(data, pa.binary()), batch.column(1)], names=["lines", "quality"])
 
-    usable = labelled.where("quality IS NOT NULL").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
-    share = sample / max(usable.select("quality").count(), 1)
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))) if share < 1 else usable
-    rows = chosen.select("text", "quality").mapInArrow(run, "lines binary, quality int").limit(2 * sample).collect()
+    usable = labelled.where("quality IS NOT NULL").select("text", F.col("quality").cast("int").alias("quality"))
+    ends = F.coalesce(F.octet_length("text") - F.octet_length(F.translate("text", "\n", "")), F.lit(0))
+    count, lines = usable.agg(F.count("*"), F.sum(ends + 1)).first()
+    share = min(sample / max(count, 1), SAMPLE_LINES / max(lines or 0, 1))
+    chosen = usable.where(F.rand(0) < share) if share < 1 else usable
+    rows = chosen.mapInArrow(run, "lines binary, quality int").collect()
     width = len(line_features(b"")) + 1
     docs = [(x[:, :-1], x[:, -1], r.quality) for r in rows for x in [np.frombuffer(r.lines).reshape(-1, width)]]
     if not docs:
@@ -152,7 +166,7 @@ def score_text(text: bytes | None, field: LineField) -> float:
     lines, size = text_features(text)
     own = with_neighbours((lines - field.mean) / field.scale) @ field.weights
     ahead, back = messages(own, field.stay, np.ones(len(own)))
-    return float(sigmoid(field.fit @ [1.0, mean_odds(sigmoid(ahead + back), size)]))
+    return float(sigmoid(field.fit @ [1.0, mean_odds(np.average(sigmoid(ahead + back), weights=size))]))
 
 
 def quality_scores(docs: DataFrame, field: LineField) -> DataFrame:

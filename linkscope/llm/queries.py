@@ -80,6 +80,11 @@ def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+def _in_fold(parts: int, fold: int) -> Column:
+    """Whether a document is in a fold; without doc_id it is in none, and nothing is learned from it."""
+    return F.coalesce(_fold(parts) == fold, F.lit(False))
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.LineField:
     labels = corpus_table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", "quality")
     return quality.train_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
@@ -93,17 +98,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from four folds in five of the labels."""
     docs = corpus_table(spark, folder, "documents")
     scores = quality.quality_scores(docs, quality_model(spark, docs, folder))
-    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scores.select("doc_id", _in_fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from three folds in four of the known ones."""
     docs = corpus_table(spark, folder, "documents")
     found = languages.predict_languages(docs, language_model(docs))
-    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "shares")
+    return found.select("doc_id", _in_fold(4, 2).alias("held_out"), "lang_pred", "score", "shares")
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document, learned from four folds in five."""
     scores = bilinear_model.text_scores(corpus_table(spark, folder, "documents"), _fold(5) != 1)
-    return scores.withColumn("held_out", F.coalesce(_fold(5) == 1, F.lit(False)))
+    return scores.withColumn("held_out", _in_fold(5, 1))

@@ -46,8 +46,8 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
     return int.from_bytes(np.packbits(2 * sums > len(last)).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """doc_id, row key (null if ``docs`` has none) and 64-bit fingerprint of every whole text; null counts as empty."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, row_key: str | None = None) -> DataFrame:
+    """doc_id, row key (null without ``row_key``) and 64-bit fingerprint of every whole text; null counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,7 +56,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
                 found = pa.array([fingerprint(t or b"", shingle) for t in texts], pa.int64())
                 yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), found], names=["doc_id", ROW_KEY, "fp"])
 
-    key = F.col(ROW_KEY) if ROW_KEY in docs.columns else F.lit(None).cast("long").alias(ROW_KEY)
+    key = (F.col(row_key) if row_key else F.lit(None).cast("long")).alias(ROW_KEY)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), key)
     return texts.mapInArrow(run, f"doc_id long, {ROW_KEY} long, fp long")
 
@@ -167,21 +167,22 @@ def links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return near.union(shared)
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE, row_key: str | None = None) -> DataFrame:
     """doc_id, fingerprint and component_id, the smallest doc_id reachable through near links.
 
     One row per row of ``docs``. Texts without words have fingerprint 0 and are
-    linked like any other; fewer words than a shingle count as one shingle. If
-    ``docs`` has row keys, they are returned too, with ``kept`` true for the first
-    row of each group.
+    linked like any other; fewer words than a shingle count as one shingle.
+    component_id is null only where no row reachable has a doc_id. If ``row_key``
+    names a column that numbers the rows, it is returned too, with ``kept`` true for
+    the row with the smallest doc_id of each group.
     """
-    found = stored(fingerprints(docs, shingle), "fingerprints")
-    prints = stored(found.groupBy("fp").agg(F.min(F.struct("doc_id", ROW_KEY)).alias("first")), "distinct-fingerprints")
+    found = stored(fingerprints(docs, shingle, row_key), "fingerprints")
+    prints = stored(found.groupBy("fp").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW_KEY)).alias("first")), "distinct-fingerprints")
     roots = component_roots(links(prints, distance)).withColumnRenamed("node", "fp")
     rooted = stored(prints.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root")), "rooted")
     classes = stored(rooted.groupBy("root").agg(F.min("first").alias("first")), "classes")
     named = stored(rooted.drop("first").join(classes, "root").select("fp", F.col("first.doc_id").alias("component_id"), F.col(f"first.{ROW_KEY}").alias("keep_row")), "named-fingerprints")
-    own = [ROW_KEY, (F.col(ROW_KEY) == F.col("keep_row")).alias("kept")] if ROW_KEY in docs.columns else []
+    own = [ROW_KEY, (F.col(ROW_KEY) == F.col("keep_row")).alias("kept")] if row_key else []
     return found.join(named, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id", *own)
 
 

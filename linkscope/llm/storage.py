@@ -12,7 +12,8 @@ from ..functions.shipping import ship_with_tasks
 from ..session import scratch_dir
 from ..sources.tables import table_path
 
-ROW_KEY = "_row_key"
+#: Name of the row key inside the operators, which work on their own columns.
+ROW_KEY = "row_key"
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,10 +35,10 @@ def stored(df: DataFrame, purpose: str, group_rows: int | None = None) -> DataFr
 
 def query_blocks(queries: DataFrame, size: Column, most: int) -> Iterator[pa.Table]:
     """``queries`` in blocks of about ``most`` bytes by ``size``, each small enough to hand to all tasks; one at least."""
-    keyed = with_row_key(queries)
+    keyed, key = with_row_key(queries)
     parts = max(1, -(-(keyed.agg(F.sum(size)).first()[0] or 0) // most))
     for part in range(parts):
-        yield keyed.where(F.pmod(F.xxhash64(ROW_KEY), F.lit(parts)) == part).drop(ROW_KEY).toArrow()
+        yield keyed.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part).drop(key).toArrow()
 
 
 def where_text(docs: DataFrame, keep: Callable[[bytes | None], bool]) -> DataFrame:
@@ -52,14 +53,20 @@ def where_text(docs: DataFrame, keep: Callable[[bytes | None], bool]) -> DataFra
     return docs.mapInArrow(run, docs.schema)
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs``, stored, with a number in ROW_KEY that tells all rows apart, also where doc_id is null or repeats."""
-    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, stored, with a new column that numbers its rows, and that column's name.
+
+    The number tells all rows apart, also where doc_id is null or repeats.
+    """
+    name = ROW_KEY
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "keyed-rows"), name
 
 
-def where_row(keyed: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``keyed`` whose row key is in ``rows``, without the key."""
-    return keyed.join(rows.select(ROW_KEY), ROW_KEY, "left_semi").drop(ROW_KEY)
+def where_row(keyed: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose number in ``key`` is a row key of ``rows``, without that column."""
+    return keyed.join(rows.select(F.col(ROW_KEY).alias(key)), key, "left_semi").drop(key)
 
 
 ship_with_tasks(__name__)

@@ -1,18 +1,21 @@
 """Corpus operators on small tables with odd rows, against plain-Python versions."""
 
 import hashlib
+import itertools
+import math
 import os
 import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from linkscope.llm import exact_dedup, languages, packing, quality, sampling, simhash, token_files
+from linkscope.llm import encoding, exact_dedup, languages, packing, quality, sampling, simhash, token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ids string, length long"
 LONG = " ".join(f"word{i % 97} it's, œuvre{i % 31}!" for i in range(20_000))
@@ -66,6 +69,15 @@ def test_dropping_copies_keeps_other_texts_with_the_same_or_no_id(spark):
         assert len(found) == len(expected) and set(found) == expected
 
 
+def test_copies_without_an_id(spark):
+    # Made-up texts; a row without an id never stands for one that has one.
+    docs = spark.createDataFrame([(None, "the same text"), (5, "the same text"), (7, "the same text"), (None, "alone")], "doc_id long, text string")
+    found = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(docs).collect()}
+    assert found == {(None, 5, 3, False), (5, 5, 3, True), (7, 5, 3, False), (None, None, 1, True)}
+    found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert found == {(None, 5), (5, 5), (7, 5), (None, None)}
+
+
 def test_equal_texts_are_cut_alike_wherever_they_stand():
     text = os.urandom(50_000)
     alone, = exact_dedup.chunk_texts([text])
@@ -227,6 +239,7 @@ def test_languages(docs, spark):
     assert languages.identify(texts["de"].encode(), model) == ("de", 1.0, {"de": 1.0})
     found = {r.doc_id: (r.lang_pred, r.score) for r in languages.predict_languages(docs, model).collect()}
     assert {k for k, v in found.items() if v == ("und", 0.0)} == {3, 4, 5, 14, 16}
+    assert not any(map(languages.has_letter, map(str.encode, ("½ ²", "① Ⅳ_", "12")))) and languages.has_letter("1 ½é".encode())
     assert languages.keep_identified(docs, model).columns == docs.columns
     none = languages.train_languages(docs.limit(0))
     assert {r.lang_pred for r in languages.predict_languages(docs, none).collect()} == {"und"}
@@ -251,6 +264,49 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert right >= 0.95 * len(held) > 50
 
 
+def test_many_languages_share_the_counters(spark, monkeypatch):
+    monkeypatch.setattr(languages, "LANGUAGES", 3)
+    # Made-up languages, each with letters of its own.
+    rows = [(f"l{i:02}", " ".join(f"{chr(97 + i)}{chr(98 + i)}{c}" for c in "aeiou") * 9) for i in range(20)]
+    model = languages.train_languages(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.logs.size <= 3 * languages.COUNTERS and model.languages == [lang for lang, _ in rows]
+    assert [languages.identify(text.encode(), model)[0] for _, text in rows] == model.languages
+
+
+def test_long_words_are_not_remembered():
+    encoder = encoding.WordEncoder(encoding.tokenizer_file())
+    encoder.encode(pa.array([" ".join("ab" * n for n in range(1, 200))]))
+    assert len(encoder) > 20 and max(map(len, encoder)) <= encoding.LONGEST
+
+
+def test_marginals_match_all_labelings():
+    random = np.random.default_rng(9)
+    own, stay = random.normal(size=6), np.array([0.7, 0.4])
+    weights = {}
+    for labels in itertools.product((0, 1), repeat=6):
+        pairs = sum(stay[a] for a, b in zip(labels, labels[1:]) if a == b)
+        weights[labels] = math.exp(own @ labels + pairs)
+    ahead, back = quality.messages(own, stay, np.ones(6))
+    expected = [sum(w for x, w in weights.items() if x[t]) / sum(weights.values()) for t in range(6)]
+    assert np.allclose(quality.sigmoid(ahead + back), expected)
+
+
+def test_mixture_reaches_the_highest_likelihood():
+    logs = np.log([[0.7, 0.2, 0.1], [0.1, 0.3, 0.6]])
+    n = np.array([30.0, 20.0, 50.0])
+    share, likelihood = languages.mixture(logs, n, steps=500)
+    tried = [(float(n @ np.log(np.exp(logs).T @ [a, 1 - a])), a) for a in np.linspace(0.001, 0.999, 999)]
+    assert abs(likelihood - max(tried)[0]) < 1e-3 and abs(share[0] - max(tried)[1]) < 2e-3
+
+
+def test_lines_late_in_a_document_are_learned(spark):
+    # Made-up documents that only differ after their hundredth line.
+    good = [("plain words of a calm line\n" * 150, 1)] * 20
+    bad = [("plain words of a calm line\n" * 100 + "$$ ## %% ^^ ||\n" * 50, 0)] * 20
+    field = quality.train_quality(spark.createDataFrame(good + bad, "text string, quality int"))
+    assert quality.score_text(bad[0][0].encode(), field) < 0.3 < 0.7 < quality.score_text(good[0][0].encode(), field)
+
+
 def test_quality_of_odd_texts(docs):
     field = quality.train_quality(docs.limit(0).withColumn("quality", F.lit(1)))
     scores = quality.quality_scores(docs, field).collect()
