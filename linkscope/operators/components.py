@@ -19,7 +19,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Each round every node joins the neighbour that comes first in a fresh random
     order, or stays if it comes first itself, and edges are redrawn between the
     nodes that remain. A constant share of the nodes goes each round, so the
-    rounds grow with the logarithm of the graph. Neighbours are reduced by a
+    rounds grow with the logarithm of the graph, and their moves, joined once at
+    the end, shrink from one to the next. Neighbours are reduced by a
     partial aggregate, and every join reads two written tables, so that Spark
     can split a node with very many links over tasks. Edges from a node to
     itself and edges with a null end are ignored.
@@ -35,8 +36,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
         return df.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     edges = written(between(edges.select("a", "b")), "edges")
-    roots, round_no = None, 0
+    rounds = []
     while not edges.isEmpty():
+        round_no = len(rounds)
         both = edges.union(edges.select("b", "a"))
         first = both.groupBy("a").agg(F.min(ranked("b", round_no)).alias("first"))
         moves = written(
@@ -46,11 +48,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
         half = edges.join(to_a, "a").select(F.col("to_a").alias("a"), "b")
         to_b = moves.select(F.col("node").alias("b"), F.col("root").alias("to_b"))
         edges = written(between(half.join(to_b, "b").select("a", F.col("to_b").alias("b"))), f"edges-{round_no}")
-        if roots is None:
-            roots = moves
-        else:
-            step = moves.select(F.col("node").alias("root"), F.col("root").alias("next"))
-            moved = roots.join(step, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
-            roots = written(moved, f"roots-{round_no}")
-        round_no += 1
-    return roots if roots is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        rounds.append(moves)
+    if not rounds:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    roots = rounds[0]
+    for moves in rounds[1:]:
+        step = moves.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        roots = roots.join(step, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+    return written(roots, "roots")

@@ -2,25 +2,21 @@
 
 The link graph has an edge src -> dst for every element dst of the link
 list of every ok page src (repeated elements are parallel edges); its nodes
-are all srcs and dsts. Iterative algorithms cut lineage every round with a
-reliable checkpoint (to ``spark.checkpoint.dir``), so plans stay one round
-deep and a lost executor costs at most one round of recomputation.
+are all srcs and dsts. Iterative algorithms work on 64-bit ids and name the URLs
+once at the end. They write every round to shared storage, so plans stay one
+round deep and a lost executor costs at most one round of recomputation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialised
 from ..sources.files import Files
 from .components import component_roots
 from .links import explode_elements
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from .url_ids import url_ids
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:
@@ -76,19 +72,20 @@ def pagerank(edges: DataFrame, pages: DataFrame | None = None, iterations: int =
     source (:func:`salt_by_source`), partitioned by (src, salt) once and
     reused every round. Each round only the rank table (one row per node
     and salt) and the per-target partial sums cross the network; the edges
-    never move again, and no task holds more than its share of any hub.
+    never move again, and no task holds more than its share of any hub. The
+    ranks of nodes without out-edges are summed while a round is written.
     """
     spark = edges.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = graph_nodes(edges)
-    if pages is not None:
-        nodes = nodes.unionByName(pages.select("url")).distinct()
-    distinct_edges = edges.groupBy("src", "dst").agg(F.count("*").alias("mult"))
+    urls = graph_nodes(edges)
+    ids = url_ids(urls if pages is None else urls.unionByName(pages.select("url")))
+    distinct_edges = materialised(ids.number(edges, "src", "dst").groupBy("src", "dst").agg(F.count("*").alias("mult")))
     salted, salts = salt_by_source(distinct_edges, n_parts)
     # Loop invariants stay cached with their hash partitioning. Their lineage
-    # is one parse and a few aggregates, so a lost block is cheap to recompute.
+    # is a few aggregates over written ids, so a lost block is cheap to recompute.
     nodes = (
-        nodes.join(salts.withColumnRenamed("src", "url"), "url", "left")
+        ids.known.select(F.col("id").alias("url"))
+        .join(salts.withColumnRenamed("src", "url"), "url", "left")
         .select("url", F.col("salts").isNotNull().alias("has_out"), F.coalesce("salts", F.lit(1)).alias("salts"))
         .repartition(n_parts, "url")
         .cache()
@@ -98,42 +95,34 @@ def pagerank(edges: DataFrame, pages: DataFrame | None = None, iterations: int =
         .repartition(n_parts, "src", "salt")
         .cache()
     )
-    n = nodes.count()
+    n, ends = nodes.agg(F.count("*"), F.count_if(~F.col("has_out"))).first()
     if n == 0:
-        return nodes.select("url", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("url", "has_out", "salts", F.lit(1.0 / n).alias("rank"))
+        return ids.known.select("url", F.lit(0.0).alias("rank"))
+    ranks, dangling = nodes.withColumn("rank", F.lit(1.0 / n)), ends / n
     for _ in range(iterations):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contributions = (
             weighted.join(salted_sources(ranks.where("has_out"), "rank"), ["src", "salt"])
-            .groupBy("dst")
+            .groupBy(F.col("dst").alias("url"))
             .agg(F.sum(F.col("rank") * F.col("weight")).alias("incoming"))
         )
-        base = (1.0 - damping) / n + damping * dangling / n
-        ranks = _checkpoint(
-            nodes.join(contributions.withColumnRenamed("dst", "url"), "url", "left").select(
-                "url",
-                "has_out",
-                "salts",
-                (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank"),
-            )
-        )
+        rank = F.lit((1.0 - damping + damping * dangling) / n) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))
+        left = Observation()
+        moved = nodes.join(contributions, "url", "left").select("url", "has_out", "salts", rank.alias("rank"))
+        ranks = materialised(moved.observe(left, F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("rank")))
+        dangling = left.get["rank"] or 0.0
     nodes.unpersist()
     weighted.unpersist()
-    return ranks.select("url", "rank")
+    return ids.name(ranks.select(F.col("url").alias("id"), "rank"), "id").select("url", "rank")
 
 
 def connected_components(edges: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Weakly connected components: url and the smallest url of its component."""
-    nodes = graph_nodes(edges)
-    if pages is not None:
-        nodes = nodes.unionByName(pages.select("url")).distinct()
-    roots = component_roots(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
-    smallest = _checkpoint(roots.groupBy("root").agg(F.min("node").alias("component")))
-    labels = roots.join(smallest, "root").select(F.col("node").alias("url"), "component")
-    return nodes.join(labels, "url", "left").select(
-        "url", F.coalesce("component", "url").alias("component")
-    )
+    urls = graph_nodes(edges)
+    ids = url_ids(urls if pages is None else urls.unionByName(pages.select("url")))
+    roots = component_roots(ids.number(edges, "src", "dst").toDF("a", "b")).withColumnRenamed("node", "id")
+    rooted = materialised(ids.known.join(roots, "id", "left").select("url", F.coalesce("root", "id").alias("root")))
+    smallest = rooted.groupBy("root").agg(F.min("url").alias("component"))
+    return rooted.join(smallest, "root").select("url", "component")
 
 
 def hop_distances(seeds: DataFrame, adjacency: DataFrame, state_root: str,
@@ -145,17 +134,18 @@ def hop_distances(seeds: DataFrame, adjacency: DataFrame, state_root: str,
     expanded. Each hop's new URLs are written once under ``state_root``; the
     set of reached URLs is those folders, read back for the anti join of the
     next hop, so no hop's plan contains an earlier one, and a rerun with the
-    same ``state_root`` resumes from the hops already committed.
+    same ``state_root`` and tables resumes from the hops already committed.
     """
     spark = seeds.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Distinct edges, salted by source, stay cached and partitioned by
     # (src, salt) for every hop, so each hop shuffles only its frontier (one
     # row per url and salt) to meet them, and a hub's edges spread over tasks.
-    salted, salts = salt_by_source(adjacency.select("src", "dst").distinct(), n_parts)
+    ids = url_ids(graph_nodes(adjacency).unionByName(seeds.select("url")))
+    salted, salts = salt_by_source(materialised(ids.number(adjacency.select("src", "dst"), "src", "dst").distinct()), n_parts)
     adj = salted.select("src", "salt", "dst").repartition(n_parts, "src", "salt").cache()
     salts = salts.withColumnRenamed("src", "url").repartition(n_parts, "url").cache()
-    frontier = seeds.select("url").distinct()
+    frontier = ids.number(seeds.select("url"), "url").distinct()
     hop = 0
     paths = []
     files = Files(spark)
@@ -177,7 +167,7 @@ def hop_distances(seeds: DataFrame, adjacency: DataFrame, state_root: str,
         hop += 1
     adj.unpersist()
     salts.unpersist()
-    return spark.read.parquet(*paths)
+    return ids.name(spark.read.parquet(*paths).withColumnRenamed("url", "id"), "id").select("url", "hops")
 
 
 def reciprocal_links(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from ..functions.keys import seed_items
 from ..operators import graph as G
 from ..operators.links import link_edges
 from ..operators.pages import page_links
-from ..session import scratch_dir
+from ..session import materialised, scratch_dir
 from ..sources import snapshot as S
 from ..sources.tables import crawl_requests, web_fetches
 
@@ -19,7 +19,7 @@ def _page_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    links = G._checkpoint(_page_links(spark, folder))
+    links = materialised(_page_links(spark, folder))
     return link_edges(links), links.select("url")
 
 

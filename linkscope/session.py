@@ -64,6 +64,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialised(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in shared storage, which outlives any executor."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` computed once and read back from shared storage, which outlives any executor.
+
+    Readers load only the columns they use.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, "rows")
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

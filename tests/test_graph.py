@@ -1,8 +1,10 @@
 """Graph algorithms against plain-Python versions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkscope.operators import graph as G
+from linkscope.operators.url_ids import url_ids
 from linkscope.plans import graph as plans
 from tests import brute
 
@@ -105,3 +107,21 @@ def test_hub_edges_are_salted_and_results_unchanged(spark, tmp_dir):
     seeds = spark.createDataFrame([("n2",)], "url string")
     hops = {r.url: r.hops for r in G.hop_distances(seeds, edges, f"{tmp_dir}/hops").collect()}
     assert hops == brute.bfs_hops(["n2"], graph)
+
+
+@pytest.mark.parametrize("range_", [3, 1 << 40])
+def test_urls_that_share_a_hash_get_ids_of_their_own(spark, range_):
+    urls = [f"https://{i}.test/" for i in range(50)]
+    table = spark.createDataFrame([(u,) for u in urls * 2] + [(None,)], "url string")
+
+    def hashed(url, attempt):  # few values at first, so that URLs clash; then more with each attempt
+        return F.pmod(F.xxhash64(url, F.lit(attempt)), F.lit(range_ * 30**attempt))
+
+    ids = url_ids(table, hashed)
+    known = {r.url: r.id for r in ids.known.collect()}
+    assert set(known) == set(urls) and len(set(known.values())) == len(urls)
+    assert (ids.changed is None) == (range_ > 3)
+    edges = spark.createDataFrame(list(zip(urls, urls[1:])), "src string, dst string")
+    numbered = {(r.src, r.dst) for r in ids.number(edges, "src", "dst").collect()}
+    assert numbered == {(known[a], known[b]) for a, b in zip(urls, urls[1:])}
+    assert {r.url for r in ids.name(ids.known.select("id"), "id").collect()} == set(urls)
