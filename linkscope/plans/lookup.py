@@ -29,7 +29,7 @@ from .model import train_model
 
 
 def _distinct_keys(requests: DataFrame, endpoint: str) -> DataFrame:
-    return requested_keys(requests, [endpoint]).select(F.col("key").alias("url")).distinct()
+    return materialised(requested_keys(requests, [endpoint]).select(F.col("key").alias("url")).distinct())
 
 
 def one_features_row(features: DataFrame) -> DataFrame:
@@ -38,16 +38,16 @@ def one_features_row(features: DataFrame) -> DataFrame:
     return best.select("url", *[F.col(f"m.{c}").alias(c) for c in FEATURE_COLUMNS])
 
 
-def features_for_keys(keys: DataFrame, store_features: DataFrame, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def features_for_keys(keys: DataFrame, store: PageStore, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Measures for each key: stored if present, else measured from an ok fetch.
 
     Returns ``(answers, fetched)``: answers are url, five measures and
     source ('stored' or 'fetched'); fetched are the full features rows
-    measured from the log, to be appended to the store.
+    measured from the log, to be appended to the store. Of a store cut by URL,
+    only the parts that hold a key are read.
     """
-    stored = one_features_row(store_features.join(keys, "url", "left_semi"))
-    hits = stored.withColumn("source", F.lit("stored"))
-    misses = keys.join(store_features.select("url"), "url", "left_anti")
+    hits = materialised(one_features_row(store.find("features", keys)).withColumn("source", F.lit("stored")))
+    misses = keys.join(hits.select("url"), "url", "left_anti")
     pages = S.pages_of(S.latest_outcomes(fetches).join(misses, "url", "left_semi"), fetches)
     # Saved before anything is derived from them, so no page is fetched or parsed twice.
     fetched = materialised(page_features(pages))
@@ -65,7 +65,7 @@ def answer_feature_requests(requests: DataFrame, store: PageStore, fetches: Data
     written with the reason as the store's ``rejections``.
     """
     keys = _distinct_keys(requests, "features")
-    answers, fetched = features_for_keys(keys, store.read("features"), fetches)
+    answers, fetched = features_for_keys(keys, store, fetches)
     answers = materialised(answers)
     refused = unanswered_requests(requests.where(F.col("endpoint") == "features"), answers)
     store.replace("rejections", refused)
@@ -89,12 +89,12 @@ def answer_prediction_requests(requests: DataFrame, store: PageStore, fetches: D
     table, never to the observed counts.
     """
     keys = _distinct_keys(requests, "prediction")
-    counted = one_answer(store.answers().join(keys, "url", "left_semi"))
+    counted = materialised(one_answer(store.find_answers(keys)))
     stored = counted.select(
         "url", F.col("appearances").cast("double").alias("prediction"), F.lit("stored").alias("source")
     )
-    uncounted = keys.join(counted.select("url"), "url", "left_anti")
-    measured, fetched = features_for_keys(uncounted, store.read("features"), fetches)
+    uncounted = materialised(keys.join(counted.select("url"), "url", "left_anti"))
+    measured, fetched = features_for_keys(uncounted, store, fetches)
     measured = materialised(measured)
     if measured.isEmpty():
         result = materialised(stored)
@@ -155,9 +155,9 @@ def answer_requests(requests: DataFrame, store: PageStore, fetches: DataFrame) -
     fetched once. Fetched pages and model answers are then appended to the store.
     """
     asked, guessed = (_distinct_keys(requests, endpoint) for endpoint in ("features", "prediction"))
-    counted = one_answer(store.answers().join(guessed, "url", "left_semi"))
+    counted = materialised(one_answer(store.find_answers(guessed)))
     uncounted = materialised(guessed.join(counted, "url", "left_anti"))
-    measured, fetched = features_for_keys(asked.union(uncounted).distinct(), store.read("features"), fetches)
+    measured, fetched = features_for_keys(materialised(asked.union(uncounted).distinct()), store, fetches)
     measured = materialised(measured)
     unknown = measured.join(uncounted, "url", "left_semi")
     if unknown.isEmpty():

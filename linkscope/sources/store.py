@@ -12,7 +12,9 @@ committed (it holds ``_SUCCESS``). Replacing a table writes the next version,
 so a job may read a table and replace it in the same plan, and readers never
 see a half-written replacement. Appends add files to the current version.
 Observed counts and predictions are separate tables so that training only
-ever learns from observed counts; lookups read both.
+ever learns from observed counts; lookups read both. These tables are cut into
+folders by URL (``url_parts``), so that looking up a small batch reads a small
+part of them.
 
 A store can also be opened over ``given`` tables. Those are read where they
 lie, and appended rows go to the store's own folder beside them, until a
@@ -25,6 +27,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from .url_parts import read_parts, rows_of, write_parts
 
 TABLE_SCHEMAS = {
     "features": schemas.FEATURES,
@@ -34,10 +37,14 @@ TABLE_SCHEMAS = {
     "evaluations": schemas.EVALUATIONS,
 }
 
+#: Tables that lookups search by URL.
+BY_URL = ("features", "appearances", "predictions")
+
 
 class PageStore:
-    def __init__(self, spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None, parts: int | None = None):
         self.spark = spark
+        self.parts = parts
         self.given = dict(given or {})
         self.root = root.rstrip("/")
 
@@ -76,13 +83,20 @@ class PageStore:
     # -- tables -------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         """The table's committed rows; an empty frame before its first write."""
-        schema = TABLE_SCHEMAS[table]
+        names = TABLE_SCHEMAS[table].fieldNames()
+        given, own = self.given.get(table), self._own(table)
+        return own.select(*names) if given is None else given.select(*names).unionByName(own.select(*names))
+
+    def _own(self, table: str) -> DataFrame:
         path = self.current_path(table)
-        given = self.given.get(table)
-        if path is None:
-            return self.spark.createDataFrame([], schema) if given is None else given.select(*schema.fieldNames())
-        own = self.spark.read.schema(schema).parquet(path)
-        return own if given is None else given.select(*schema.fieldNames()).unionByName(own)
+        schema = TABLE_SCHEMAS[table]
+        return self.spark.createDataFrame([], schema) if path is None else read_parts(self.spark, path, schema)
+
+    def find(self, table: str, keys: DataFrame) -> DataFrame:
+        """The table's committed rows for the URLs of ``keys``, which should be stored and few."""
+        names = TABLE_SCHEMAS[table].fieldNames()
+        given, own = self.given.get(table), rows_of(self._own(table), keys).select(*names)
+        return own if given is None else rows_of(given.select(*names), keys).unionByName(own)
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the table's next version: one commit."""
@@ -99,21 +113,32 @@ class PageStore:
         versions = self._versions(table, committed_only=False)
         nxt = (versions[-1] + 1) if versions else 0
         path = self._version_path(table, nxt)
-        df.select(*TABLE_SCHEMAS[table].fieldNames()).write.parquet(path)
+        self._write(table, df, path)
         return path
 
+    def _write(self, table: str, df: DataFrame, path: str) -> None:
+        df = df.select(*TABLE_SCHEMAS[table].fieldNames())
+        if table in BY_URL:
+            write_parts(df, path, self.parts)
+        else:
+            df.write.mode("append").parquet(path)
+
     def append(self, table: str, df: DataFrame) -> None:
         """Add ``df``'s rows to the current version, creating it if needed."""
         path = self.current_path(table)
         if path is None:
             self._write_next(table, df)
             return
-        df.select(*TABLE_SCHEMAS[table].fieldNames()).write.mode("append").parquet(path)
+        self._write(table, df, path)
 
     def answers(self) -> DataFrame:
         """Stored in-link counts, observed and predicted: url, appearances."""
         return self.read("appearances").unionByName(self.read("predictions"))
 
+    def find_answers(self, keys: DataFrame) -> DataFrame:
+        """Stored in-link counts, observed and predicted, of the URLs of ``keys``."""
+        return self.find("appearances", keys).unionByName(self.find("predictions", keys))
+
     # -- model --------------------------------------------------------------
     @property
     def model_path(self) -> str:
@@ -164,9 +189,10 @@ class PageStore:
         root: str,
         features: DataFrame | None = None,
         appearances: DataFrame | None = None,
+        parts: int | None = None,
     ) -> "PageStore":
-        """A store at ``root`` whose tables start as the given frames."""
-        store = cls(spark, root)
+        """A store at ``root`` whose tables start as the given frames, cut into ``parts`` folders by URL."""
+        store = cls(spark, root, parts=parts)
         if features is not None:
             store.replace("features", features)
         if appearances is not None:

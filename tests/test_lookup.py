@@ -1,6 +1,7 @@
 """Lookup batches against a page store: hits, misses, rejects and reruns."""
 
 import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -211,3 +212,25 @@ def test_prediction_jobs_over_whole_tables(spark, data_root):
     written = {r.url: r.appearances for r in L.prediction_writeback(spark, folder).collect()}
     # Each call trains and scores on its own copy of the store, with the same seed.
     assert written == {k: int(r.prediction) for k, r in answers.items() if r.source == "model"}
+
+
+def test_small_batches_read_only_their_parts_of_the_store(spark, tmp_dir):
+    names = [f"https://s.test/{i}" for i in range(200)]
+    rows = spark.createDataFrame([(u, i) for i, u in enumerate(names)], "url string, appearances long")
+    store = PageStore.create(spark, f"{tmp_dir}/store", appearances=rows, parts=16)
+    store.append("appearances", spark.createDataFrame([(names[7], 1000)], "url string, appearances long"))
+    spark.createDataFrame([(names[7],), ("https://unknown.test/",)], "url string").write.parquet(f"{tmp_dir}/keys")
+    keys = spark.read.parquet(f"{tmp_dir}/keys")
+    found = store.find("appearances", keys)
+    assert "dynamicpruning" in found._jdf.queryExecution().toString()
+    wanted = {r.part for r in keys.select(F.pmod(F.xxhash64("url"), F.lit(16)).alias("part")).collect()}
+    # Files of all other parts are spoilt on purpose, so that reading one of them would fail.
+    spoilt = 0
+    for folder in Path(store.current_path("appearances").removeprefix("file:")).glob("url_part_of_16=*"):
+        if int(folder.name.split("=")[1]) not in wanted:
+            for file in folder.glob("*.parquet"):
+                file.write_bytes(b"not parquet")
+                (folder / f".{file.name}.crc").unlink(missing_ok=True)
+                spoilt += 1
+    assert spoilt >= 10
+    assert sorted(map(tuple, found.collect())) == [(names[7], 7), (names[7], 1000)]
