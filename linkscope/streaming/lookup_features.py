@@ -1,33 +1,40 @@
 """Features requests answered continuously, each missing page fetched once.
 
-Every micro-batch answers the keys of its 'features' requests that no
-earlier batch answered: from the initial store when it holds the key
-(source 'stored'), otherwise from an ok snapshot fetch (source 'fetched'),
-whose features row is then appended to the store. A key fetched in an
-earlier batch is found in the store and never fetched again.
+Streaming state holds every key seen so far, so each key reaches a micro-batch
+once, when it is first requested. It is then answered from the initial store when
+that holds the key (source 'stored'), otherwise from an ok snapshot fetch (source
+'fetched'), whose features row is kept as an addition to the store. Requests for
+keys that neither has are refused, each time they come.
+
+The initial store and the outcomes of all fetches are written once, cut by URL
+(``sources.url_parts``), and a batch reads only the parts that hold its keys. It
+never reads what earlier batches wrote, so its work does not grow with them.
 
 Appended rows, answers and rejected requests are written as the batch's own
-write-once folders, and batch N reads the store as the initial rows plus the
-committed output of earlier batches only. A batch replayed after a crash
-therefore sees the same store and produces the same rows, and readers take
-one attempt per batch: each fetched key lands in the store exactly once,
-across restarts and repeated deliveries.
+write-once folders. A batch replayed after a crash gets the same keys from the
+restored state and produces the same rows, and readers take one attempt per
+batch: each fetched key lands in the store exactly once, across restarts and
+repeated deliveries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
+from ..functions.keys import has_key, request_key
 from ..operators.pages import page_features
-from ..operators.requests import rejected_requests, requested_keys
+from ..operators.requests import unanswered_requests
 from ..plans.lookup import one_features_row
 from ..schemas import FEATURE_COLUMNS
+from ..session import materialised
 from ..sources.files import Files
 from ..sources.snapshot import latest_outcomes, pages_of
-from .common import committed_batches, read_batches, write_batch
+from ..sources.url_parts import read_parts, rows_of, write_parts
+from .common import read_batches, write_batch
 
 ANSWERS_SCHEMA = (
     "url string, characters_count int, images_count int, links_count int, "
@@ -37,17 +44,20 @@ REJECTED_SCHEMA = "request_id long, endpoint string, url string, reason string,
 
 
 def _appended_schema():
-    from pyspark.sql import types as T
-
     return T.StructType(schemas.FEATURES.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def _initial_copy(spark: SparkSession, initial_features: DataFrame, root: str) -> str:
-    """The committed copy of the initial store, written once per output folder."""
-    for path in committed_batches(spark, root):
-        return path
-    write_batch(initial_features, root, 0)
-    return committed_batches(spark, root)[0]
+def _kept_by_url(table: DataFrame, path: str) -> DataFrame:
+    """``table`` as it was when ``path`` was first used, cut by URL."""
+    spark = table.sparkSession
+    return read_parts(spark, Files(spark).write_once(path, lambda attempt: write_parts(table, attempt)), table.schema)
+
+
+def with_new_keys(requests: DataFrame) -> DataFrame:
+    """The stream's features requests, and a row with just the ``key`` when a key is first requested."""
+    asked = requests.where(F.col("endpoint") == "features").select("request_id", "endpoint", "url")
+    keys = asked.select(request_key("url").alias("key")).where(has_key("key")).dropDuplicates(["key"])
+    return asked.unionByName(keys, allowMissingColumns=True)
 
 
 def start(requests: DataFrame, initial_features: DataFrame, fetches: DataFrame, out_root: str,
@@ -56,41 +66,28 @@ def start(requests: DataFrame, initial_features: DataFrame, fetches: DataFrame,
 
     Both are read as they were when the output folder was first used.
     """
-    spark = requests.sparkSession
-    appended_path = f"{out_root}/appended_features"
-    answers_path = f"{out_root}/answers"
-    rejected_path = f"{out_root}/rejected"
-    outcomes_path = Files(spark).write_once(
-        f"{out_root}/outcomes", lambda path: latest_outcomes(fetches).write.parquet(path)
-    )
-    initial_path = _initial_copy(spark, initial_features, f"{out_root}/initial_features")
+    initial = _kept_by_url(one_features_row(initial_features), f"{out_root}/initial_features")
+    outcomes = _kept_by_url(latest_outcomes(fetches), f"{out_root}/outcomes")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        outcomes = spark.read.parquet(outcomes_path)
-        initial = spark.read.schema(schemas.FEATURES).parquet(initial_path)
-        appended = read_batches(spark, appended_path, _appended_schema(), before=batch_id)
-        store = initial.unionByName(appended.drop("batch_id"))
-        features_requests = batch.where(F.col("endpoint") == "features")
-        no_counts = spark.createDataFrame([], schemas.APPEARANCES)
-        write_batch(rejected_requests(features_requests, store, no_counts, outcomes), rejected_path, batch_id)
-
-        keys = requested_keys(features_requests).select(F.col("key").alias("url")).distinct()
-        earlier = read_batches(spark, answers_path, ANSWERS_SCHEMA, before=batch_id).select("url")
-        fresh = keys.join(earlier, "url", "left_anti")
-        stored = one_features_row(initial.join(fresh, "url", "left_semi")).withColumn(
-            "source", F.lit("stored")
-        )
-        misses = fresh.join(store.select("url"), "url", "left_anti")
-        fetched = page_features(pages_of(outcomes.join(misses, "url", "left_semi"), fetches))
-        fetched = fetched.checkpoint(eager=True)
-        write_batch(fetched, appended_path, batch_id)
-        answers = stored.unionByName(
-            fetched.select("url", *FEATURE_COLUMNS).withColumn("source", F.lit("fetched"))
-        )
-        write_batch(answers, answers_path, batch_id)
+        rows = materialised(batch)  # the state behind the batch is worked out once
+        asked = rows.where("key IS NULL").select("request_id", "endpoint", "url")
+        fresh = rows.where("key IS NOT NULL").select(F.col("key").alias("url"))
+        keys = materialised(asked.select(request_key("url").alias("url")).where(has_key("url")).distinct())
+
+        known = materialised(rows_of(initial, keys))
+        fetched_well = materialised(rows_of(outcomes, keys).where("ok").join(known, "url", "left_anti"))
+        answerable = known.select("url").unionByName(fetched_well.select("url"))
+        write_batch(unanswered_requests(asked, answerable), f"{out_root}/rejected", batch_id)
+
+        fetched = materialised(page_features(pages_of(fetched_well.join(fresh, "url", "left_semi"), fetches)))
+        write_batch(fetched, f"{out_root}/appended_features", batch_id)
+        stored = known.join(fresh, "url", "left_semi").withColumn("source", F.lit("stored"))
+        measured = fetched.select("url", *FEATURE_COLUMNS).withColumn("source", F.lit("fetched"))
+        write_batch(stored.unionByName(measured), f"{out_root}/answers", batch_id)
 
     writer = (
-        requests.writeStream.option("checkpointLocation", f"{out_root}/_checkpoint")
+        with_new_keys(requests).writeStream.option("checkpointLocation", f"{out_root}/_checkpoint")
         .foreachBatch(answer)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer

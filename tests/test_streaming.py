@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkscope import schemas
-from linkscope.plans import crawl, links, lookup
+from linkscope.plans import crawl, links, lookup, requests
 from linkscope.sources import snapshot as S
 from linkscope.sources.tables import stored_features, web_fetches
 from linkscope.streaming import crawl_requests, jobs, link_appearances, lookup_features, request_counts
@@ -120,6 +120,23 @@ def test_lookup_features_stream_fetches_each_key_once(spark, data_root, tmp_dir)
     appended = lookup_features.appended_features(spark, out)
     assert appended.count() == appended.select("url").distinct().count()
     assert appended.count() == sum(1 for r in expected if r[-1] == "fetched")
+    refused = requests.rejected_requests(spark, folder).where("endpoint = 'features'")
+    assert_same_rows(lookup_features.rejected(spark, out), [tuple(r) for r in refused.collect()])
+
+
+def test_a_lookup_batch_reads_no_earlier_answers(spark, data_root, tmp_dir):
+    folder = f"{data_root}/odd"
+    paths = split_into_files(f"{folder}/lookup_requests.parquet", "request_id", tmp_dir, 2)
+    live, out = f"{tmp_dir}/live", f"{tmp_dir}/out"
+    for upto in (1, 2):
+        stage(paths, live, upto)
+        run_to_end(lookup_features.start(stream(spark, live, "lookup_requests"), stored_features(spark, folder), web_fetches(spark, folder), out))
+        if upto == 1:  # out of the second batch's sight
+            os.rename(f"{out}/answers", f"{out}/answers-1")
+            os.rename(f"{out}/appended_features", f"{out}/appended-1")
+    first = spark.read.parquet(f"{out}/answers-1/*").select("url")
+    second = spark.read.parquet(f"{out}/answers/*").select("url")
+    assert first.count() and second.count() and first.intersect(second).isEmpty()
 
 
 def test_crawl_requests_stream_runs_each_run_once(spark, data_root, tmp_dir):
