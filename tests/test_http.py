@@ -2,6 +2,7 @@
 
 
 from linkscope.operators import crawl as C
+from linkscope.sources import http
 from linkscope.sources.http import fetch_pages, seconds_until
 
 # Made-up sites served by a fake transport; nothing touches the network.
@@ -54,6 +55,60 @@ def test_large_body_arrives_whole_after_retry_after(spark):
     assert (refused.status, refused.ok, refused.error) == (503, False, None)
 
 
+class FakeClock:
+    """Time that passes only by sleeping."""
+
+    def __init__(self):
+        self.now, self.slept = 0.0, []
+
+    def monotonic(self):
+        return self.now
+
+    def sleep(self, seconds):
+        self.slept.append(seconds)
+        self.now += seconds
+
+
+def fetched(urls, replies, **pace):
+    """What becomes of ``urls``, when they were asked for, and the clock; each URL's replies come in turn."""
+    clock, asked = FakeClock(), []
+
+    def get(url, timeout):
+        asked.append((clock.now, url))
+        reply = replies[url].pop(0) if len(replies[url]) > 1 else replies[url][0]
+        if reply is None:
+            raise ConnectionError("reset")
+        return reply
+
+    found = list(http.fetch_in_turn(iter(urls), get, 1.0, http.Pace(**pace), clock))
+    return {r.url: (r.status, r.ok) for r in found}, asked, clock, found
+
+
+def test_a_waiting_host_delays_only_its_own_urls():
+    urls = [f"https://busy.mock/{i}" for i in range(3)] + [f"https://calm.mock/{i}" for i in range(50)]
+    replies = {u: [(200, "page", None)] for u in urls} | {urls[0]: [(429, "", 3600.0), (200, "page", None)]}
+    found, asked, clock, order = fetched(urls, replies, longest_wait=7200.0)
+    assert set(found.values()) == {(200, True)} and len(found) == 53
+    assert all(at == 0 for at, url in asked if "calm" in url) and clock.slept == [3600.0]
+    assert [url for at, url in asked if at > 0] == urls[:3]
+
+
+def test_waits_are_bounded_and_final_replies_are_final():
+    urls = [f"https://{name}.mock/" for name in ("days", "moved", "fine", "down")]
+    replies = dict(zip(urls, ([(503, "", 1e6)], [(301, "", 5.0)], [(200, "page", 5.0)], [None])))
+    found, asked, clock, order = fetched(urls, replies, retries=2, backoff=1.0, longest_wait=60.0)
+    assert found == {urls[0]: (503, False), urls[1]: (301, False), urls[2]: (200, True), urls[3]: (None, False)}
+    assert [url for _, url in asked].count(urls[3]) == 3 and len(asked) == 6 and clock.slept == [1.0, 2.0]
+    assert next(r.error for r in order if r.url == urls[0]) == "asked to wait 1000000 seconds"
+
+
+def test_hosts_are_asked_at_most_every_so_often(monkeypatch):
+    monkeypatch.setattr(http, "WAITING", 4)
+    urls = [f"https://a.mock/{i}" for i in range(5)] + ["https://b.mock/", "https://[", "mailto:x"]
+    found, asked, clock, _ = fetched(urls, {u: [(200, "", None)] for u in urls}, between=10.0)
+    assert len(found) == 8 and [at for at, url in asked if "a.mock" in url] == [0, 10, 20, 30, 40]
+
+
 def test_retry_after_header():
     assert seconds_until("120") == 120.0
     assert seconds_until("Wed, 21 Oct 2015 07:28:00 GMT") == 0.0
