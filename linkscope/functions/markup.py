@@ -2,7 +2,7 @@
 
 A lenient HTML tokenizer (the standard library's ``html.parser``) reads each
 page once and yields the raw ``href`` of every ``<a>`` element, in document
-order, and the number of ``<img>`` elements. Tag and attribute names match in
+order, the number of ``<img>`` elements, and the first ``href`` of a ``<base>``. Tag and attribute names match in
 any case, values may be quoted or not, character references are decoded, the
 last of repeated ``href`` attributes wins, and nothing inside comments,
 ``<script>`` or ``<style>`` counts. An anchor without ``href`` yields null;
@@ -28,6 +28,7 @@ ship_with_tasks(__name__)
 SCAN_TYPE = T.StructType([
     T.StructField("hrefs", T.ArrayType(T.StringType())),
     T.StructField("images", T.IntegerType()),
+    T.StructField("base", T.StringType()),
 ])
 
 
@@ -36,20 +37,25 @@ class _MarkupScanner(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.hrefs: list[str | None] = []
         self.images = 0
+        self.base: str | None = None
 
     def handle_starttag(self, tag, attrs):
-        if tag == "a":
+        if tag in ("a", "base"):
             href = None
             for name, value in attrs:
                 if name == "href":
                     href = "" if value is None else value
-            self.hrefs.append(href)
+            if tag == "a":
+                self.hrefs.append(href)
+            elif self.base is None:
+                self.base = href
         elif tag == "img":
             self.images += 1
 
     def scan(self, html: str) -> tuple[list[str | None], int]:
         self.hrefs = []
         self.images = 0
+        self.base = None
         while html:
             self.reset()
             try:
@@ -69,25 +75,33 @@ class _MarkupScanner(HTMLParser):
 
 
 def scan_documents(documents) -> tuple[list, list]:
-    """Scan an iterable of HTML strings (None allowed); used by the UDF."""
+    """Hrefs and image counts of an iterable of HTML strings (None allowed)."""
+    return scan_with_bases(documents)[:2]
+
+
+def scan_with_bases(documents) -> tuple[list, list, list]:
+    """Hrefs, image counts and base hrefs of an iterable of HTML strings; used by the UDF."""
     scanner = _MarkupScanner()
     hrefs: list = []
     images: list = []
+    bases: list = []
     for doc in documents:
         if doc is None or (isinstance(doc, float) and doc != doc):
             hrefs.append(None)
             images.append(None)
+            bases.append(None)
             continue
         h, i = scanner.scan(doc)
         hrefs.append(h)
         images.append(i)
-    return hrefs, images
+        bases.append(scanner.base)
+    return hrefs, images, bases
 
 
 @F.pandas_udf(SCAN_TYPE)
 def _scan_udf(html: pd.Series) -> pd.DataFrame:
-    hrefs, images = scan_documents(html)
-    return pd.DataFrame({"hrefs": hrefs, "images": pd.array(images, dtype="Int32")})
+    hrefs, images, bases = scan_with_bases(html)
+    return pd.DataFrame({"hrefs": hrefs, "images": pd.array(images, dtype="Int32"), "base": pd.array(bases, dtype=object)})
 
 
 # Marked nondeterministic so the optimizer never duplicates the scan into two
@@ -96,5 +110,5 @@ scan_udf = _scan_udf.asNondeterministic()
 
 
 def scan_markup(html: Column | str) -> Column:
-    """struct<hrefs: array<string>, images: int> for an HTML column."""
+    """struct<hrefs: array<string>, images: int, base: string> for an HTML column."""
     return scan_udf(F.col(html) if isinstance(html, str) else html)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.links import cut_query_fragment, is_valid_link, link_host, resolve_link
+from ..functions.references import link_parts, resolve, url_parts
 from .pages import scan_pages
 
 
@@ -22,6 +23,23 @@ def anchor_hrefs(pages: DataFrame) -> DataFrame:
     ).select("url", (F.col("pos") + 1).cast("int").alias("ordinal"), "href")
 
 
+def resolved_references(pages: DataFrame) -> DataFrame:
+    """url, ordinal and absolute target of every anchor with an href, as browsers resolve it.
+
+    The page's first ``<base href>`` counts, itself resolved against the page.
+    The target is null where neither the href nor the base has a scheme.
+    """
+    # Each step names its result, so that Spark splits every URL only once.
+    scanned = scan_pages(pages.select("url", "html")).select(
+        "url", "scan", url_parts(F.col("url")).alias("page"), link_parts(F.coalesce("scan.base", F.lit(""))).alias("own")
+    )
+    above = F.when(F.col("scan.base").isNull(), F.col("url")).otherwise(F.coalesce(resolve(F.col("page"), F.col("own")), F.lit("")))
+    based = scanned.select("url", "scan", above.alias("above")).select("url", "scan", url_parts(F.col("above")).alias("base"))
+    anchors = based.select("url", "base", F.posexplode("scan.hrefs").alias("pos", "href")).where("href IS NOT NULL")
+    split = anchors.select("url", (F.col("pos") + 1).cast("int").alias("ordinal"), "base", link_parts(F.col("href")).alias("link"))
+    return split.select("url", "ordinal", resolve(F.col("base"), F.col("link")).alias("target"))
+
+
 def cut_hrefs(hrefs: DataFrame) -> DataFrame:
     """Present hrefs cut at their first '?' or '#': url, ordinal, cut."""
     h = F.col("href")

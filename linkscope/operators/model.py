@@ -9,6 +9,9 @@ unsigned integer, modulo 10 are below 7.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -128,4 +131,52 @@ def mean_model_rmse(rows: DataFrame, seed: int = 42) -> DataFrame:
         "test_rows",
         F.when(both, mean).alias("train_mean"),
         F.when(both, F.col("rmse")).alias("rmse"),
-    )
\ No newline at end of file
+    )
+
+
+def conformal_bounds(scored: DataFrame, calibration: DataFrame, share: float = 0.9) -> DataFrame:
+    """Adds ``lower`` and ``upper``, between which the true count lies for about ``share`` of new rows.
+
+    Split-conformal prediction: ``calibration`` has the model's predictions for
+    labelled rows that it was not fitted on. Their errors, relative to one more than
+    the prediction, tell how far a new row may be off. With too few of them for the
+    share, both bounds are null.
+    """
+    size = F.col("prediction") + 1
+    far = calibration.select((F.abs(F.col(LABEL) - F.col("prediction")) / size).alias("far"))
+    n = far.count()
+    rank = math.ceil(share * (n + 1))
+    # The summary may miss the rank by n / accuracy, so that much is added.
+    accuracy = 10_000
+    reach = far.agg(F.percentile_approx("far", min(1.0, rank / n + 1 / accuracy), accuracy)).first()[0] if 0 < rank <= n else None
+    off = F.lit(reach).cast("double") * size
+    none_below = F.greatest(F.col("prediction") - off, F.least(F.col("prediction"), F.lit(0.0)))
+    return scored.withColumn("lower", F.when(off.isNotNull(), none_below)).withColumn("upper", F.col("prediction") + off)
+
+
+#: Chances that a row occurs at most 0, 1, 2, ... times in a resample: a Poisson distribution with mean 1.
+OCCURS = [math.exp(-1) * sum(1 / math.factorial(i) for i in range(k + 1)) for k in range(16)]
+
+
+def bootstrap_rmse(scored: DataFrame, predictions: list[str], resamples: int = 1000, level: float = 0.95) -> dict[str, tuple]:
+    """(rmse, low, high) of each prediction column against the label, with a confidence interval.
+
+    Every resample gives each row a weight drawn from a hash of its url, so one pass
+    makes them all, with the same result for any order and partitioning, and all
+    columns meet the same resamples. Without rows, all three are None.
+    """
+    number = F.explode(F.sequence(F.lit(0), F.lit(resamples)))
+    errors = [((F.col(p) - F.col(LABEL)) ** 2).alias(f"error{i}") for i, p in enumerate(predictions)]
+    drawn = F.pmod(F.xxhash64("url", "resample"), F.lit(1 << 52)) / float(1 << 52)
+    times = sum(((drawn >= chance).cast("int") for chance in OCCURS[1:]), (drawn >= OCCURS[0]).cast("int"))
+    weighted = scored.select("url", *errors, number.alias("resample")).withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(times))
+    means = [F.sqrt(F.sum(F.col("times") * F.col(f"error{i}")) / F.nullif(F.sum("times"), F.lit(0))) for i in range(len(predictions))]
+    rows = weighted.groupBy("resample").agg(*[m.alias(f"rmse{i}") for i, m in enumerate(means)]).orderBy("resample").collect()
+    if not rows:
+        return {p: (None, None, None) for p in predictions}
+    tails = [(1 - level) / 2, (1 + level) / 2]
+    found = {}
+    for i, name in enumerate(predictions):
+        drawn = [r[f"rmse{i}"] for r in rows[1:] if r[f"rmse{i}"] is not None] or [rows[0][f"rmse{i}"]]
+        found[name] = (rows[0][f"rmse{i}"], *(float(q) for q in np.quantile(drawn, tails)))
+    return found

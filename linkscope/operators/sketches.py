@@ -2,27 +2,22 @@
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
 the Greenwald-Khanna summary behind ``percentile_approx``, both built into
-Spark. The most linked-to targets come from a Misra-Gries summary
-(Misra and Gries 1982; merged as in Agarwal et al., "Mergeable Summaries",
-PODS 2012): each partition keeps at most ``k`` counters while streaming its
-links in Arrow batches, so memory is bounded by ``k`` plus one batch, and the
-partition summaries are merged by a Spark aggregate. Every estimate is at
-most the true count and at least the true count minus T/(k+1), where T is
-the number of link elements.
+Spark. The most linked-to targets come from a frequent-items summary
+(``approx_top_k``), which keeps a bounded number of counters wherever it runs.
+The targets that two sites share are estimated from Theta sketches: samples of
+the hashes of each site's targets, which can be intersected without the targets.
 """
 
 from __future__ import annotations
 
-import math
+from itertools import combinations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.shipping import ship_with_tasks
-from .links import link_edges, ranked
-
-ship_with_tasks(__name__)
+from ..functions.links import link_host
+from ..session import materialised
+from .links import explode_elements, link_edges, ranked
 
 
 def approx_distinct_targets(page_links: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -52,45 +47,32 @@ def approx_quantiles(appearances: DataFrame, quantiles: tuple[float, ...] = (0.5
     )
 
 
-def misra_gries(batches, k: int):
-    """Misra-Gries summary with at most ``k`` counters over Arrow batches of ``item``."""
-    counters = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = batch["item"].value_counts()
-        counters = counters.add(counts, fill_value=0).astype("int64")
-        if len(counters) > k:
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    return counters
-
-
-def _summarise(k: int):
-    def run(batches):
-        counters = misra_gries(batches, k)
-        yield pd.DataFrame({"item": counters.index.astype(object), "count": counters.values})
-
-    return run
-
+def approx_top_linked(page_links: DataFrame, n: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Up to n targets with the largest estimated in-link counts.
 
-def heavy_hitters(items: DataFrame, column: str, k: int) -> DataFrame:
-    """item and estimated count for every item a merged Misra-Gries summary keeps."""
-    summaries = items.select(F.col(column).alias("item")).mapInPandas(
-        _summarise(k), "item string, count long"
-    )
-    return summaries.groupBy("item").agg(F.sum("count").alias("estimate"))
+    With ``tracked`` counters, estimates are within 3.5 / ``tracked`` of the total
+    link count; ties are ranked by url.
+    """
+    top = link_edges(page_links).agg(F.expr(f"approx_top_k(dst, {n}, {tracked})").alias("top")).select(F.explode("top").alias("t"))
+    named = top.select(F.col("t.item").alias("url"), F.col("t.count").cast("double").alias("estimate"))
+    return ranked(named, ["estimate", "url"], [True, False]).select("rank", "url", "estimate")
 
 
-def approx_top_linked(page_links: DataFrame, n: int = 10, error_fraction: float = 0.0005) -> DataFrame:
-    """Up to n targets with the largest estimated in-link counts.
+def host_target_overlap(page_links: DataFrame, hosts: int = 100, log_size: int = 18) -> DataFrame:
+    """host_a, host_b and the estimated number of distinct targets that both link to.
 
-    Estimates are within ``error_fraction`` of the total link count below
-    the truth; ties are ranked by url.
+    Covers every pair of the ``hosts`` hosts with the most pages, ties by host. A
+    host's sketch holds at most 2 ** ``log_size`` hashes, and is exact below that;
+    beyond, the standard error is 2 ** (-``log_size`` / 2) of the pair's targets.
     """
-    k = math.ceil(1 / error_fraction)
-    hitters = heavy_hitters(link_edges(page_links), "dst", k)
-    top = (
-        hitters.select(F.col("item").alias("url"), F.col("estimate").cast("double").alias("estimate"))
-        .orderBy(F.col("estimate").desc(), F.col("url").asc())
-        .limit(n)
-    )
-    return ranked(top, ["estimate", "url"], [True, False]).select("rank", "url", "estimate")
+    pages = page_links.select(link_host("url").alias("host"), "links").where("host IS NOT NULL")
+    largest = pages.groupBy("host").count().orderBy(F.desc("count"), "host").limit(hosts).select("host")
+    linked = explode_elements(pages.join(largest, "host"), ["host"], "links", "dst")
+    sketches = linked.groupBy("host").agg(F.theta_sketch_agg("dst", log_size).alias("sketch"))
+    sketches = materialised(largest.join(sketches, "host", "left"))
+    names = sorted(r.host for r in sketches.select("host").collect())  # at most ``hosts``
+    pairs = page_links.sparkSession.createDataFrame(list(combinations(names, 2)), "host_a string, host_b string")
+    for side in "ab":
+        pairs = pairs.join(sketches.select(F.col("host").alias(f"host_{side}"), F.col("sketch").alias(side)), f"host_{side}")
+    shared = F.theta_sketch_estimate(F.theta_intersection("a", "b")).cast("double")
+    return pairs.select("host_a", "host_b", F.coalesce(shared, F.lit(0.0)).alias("shared"))

@@ -28,3 +28,8 @@ def approx_appearance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_linked(spark: SparkSession, folder: str) -> DataFrame:
     """The most linked-to targets, estimated in one bounded-memory pass."""
     return K.approx_top_linked(_page_links(spark, folder), 10)
+
+
+def host_target_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many link targets each pair of the hundred largest sites has in common, estimated."""
+    return K.host_target_overlap(_page_links(spark, folder))

@@ -28,6 +28,11 @@ def extract_hrefs(spark: SparkSession, folder: str) -> DataFrame:
     return L.anchor_hrefs(_pages(spark, folder))
 
 
+def resolve_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Absolute URL of every anchor of every ok page by the web's own standard, base elements included."""
+    return L.resolved_references(_pages(spark, folder))
+
+
 def strip_query_fragment(spark: SparkSession, folder: str) -> DataFrame:
     """Present hrefs cut at their first '?' or '#'."""
     return L.cut_hrefs(L.anchor_hrefs(_pages(spark, folder)))

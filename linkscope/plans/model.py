@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import model as M
 from ..operators.crawl import crawl
+from ..operators.links import link_appearances
 from ..operators.pages import page_features
 from ..operators.store import training_set as join_training_set
 from ..schemas import EVALUATIONS, FEATURE_COLUMNS
@@ -194,3 +195,49 @@ def rebuild_store_and_model(spark: SparkSession, folder: str, depth: int = 3) ->
     pages = crawled.features.select("url", "level", *FEATURE_COLUMNS).join(store.read("appearances"), "url", "left")
     part = F.when(F.col("appearances").isNotNull(), M.split_part("url"))
     return M.score(report.model, pages).select("url", "level", "appearances", part.alias("part"), "prediction")
+
+
+def predict_with_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """In-link estimate of every stored page, with bounds that hold for about nine pages in ten.
+
+    Half of the labelled URLs fit the model, a fifth calibrate its bounds, and the
+    rest are only predicted, as are pages without a stored count.
+    """
+    features, counts = stored_features(spark, folder), stored_appearances(spark, folder)
+    rows = features.select("url", *FEATURE_COLUMNS).join(counts.select("url", "appearances"), "url", "left")
+    tenth = M.split_tenth("url")
+    part = F.when(tenth < 5, "fit").when(tenth < 7, "calibrate").otherwise("test")
+    rows = materialised(rows.withColumn("part", F.when(F.col("appearances").isNotNull(), part)))
+    model = M.fit_forest(rows.where("part = 'fit'").drop("part"))
+    scored = M.score(model, rows)
+    bounded = M.conformal_bounds(scored, scored.where("part = 'calibrate'"))
+    return bounded.select("url", "appearances", "part", "prediction", "lower", "upper")
+
+
+def replace_if_better(rows: DataFrame, store: PageStore, seed: int = 42) -> DataFrame:
+    """Fit a forest on the training part of ``rows``; save it in ``store`` if it beats the saved one on the test part.
+
+    One row per model, 'saved' and 'new': test_rows, rmse, its 95 % confidence
+    interval (low, high) and in_use. Without test rows the saved model stays.
+    """
+    rows = materialised(M.assign_split(rows, seed))
+    saved, new = store.load_model(), M.fit_forest(rows.where("part = 'train'").drop("part"), seed=seed)
+    test = rows.where("part = 'test'")
+    scored = M.score(new, M.score(saved, test).withColumnRenamed("prediction", "saved")).withColumnRenamed("prediction", "new")
+    scored = materialised(scored.select("url", M.LABEL, "saved", "new"))
+    errors, count = M.bootstrap_rmse(scored, ["saved", "new"]), scored.count()
+    better = count > 0 and errors["new"][0] < errors["saved"][0]
+    if better:
+        store.save_model(new)
+    return rows.sparkSession.createDataFrame(
+        [(name, count, *errors[name], better == (name == "new")) for name in ("saved", "new")],
+        "model string, test_rows long, rmse double, low double, high double, in_use boolean",
+    )
+
+
+def retrain_if_better(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the saved model and of one fitted on the current snapshot; the better one stays in use."""
+    _, store = _train(spark, folder, "retrain-if-better")
+    pages = materialised(page_features(S.ok_pages(web_fetches(spark, folder))))
+    rows = pages.select("url", *FEATURE_COLUMNS).join(link_appearances(pages.select("url", "links")), "url")
+    return replace_if_better(rows, store)

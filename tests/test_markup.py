@@ -3,6 +3,7 @@
 import pytest
 
 from linkscope.functions.markup import scan_documents
+from linkscope.operators.links import resolved_references
 from linkscope.operators.pages import page_features, page_links
 from tests import brute
 
@@ -91,3 +92,43 @@ def test_reading_goes_on_after_a_malformed_declaration():
     hrefs, images = scan_documents(pages)
     assert hrefs == [["/1", "/2"], ["/1", "/3"], []]
     assert images == [0, 2, 0]
+
+
+#: Examples of RFC 3986, section 5.4, on http://a/b/c/d;p?q.
+REFERENCES = {
+    "g:h": "g:h", "g": "http://a/b/c/g", "./g": "http://a/b/c/g", "g/": "http://a/b/c/g/", "/g": "http://a/g", "//g": "http://g",
+    "?y": "http://a/b/c/d;p?y", "g?y": "http://a/b/c/g?y", "#s": "http://a/b/c/d;p?q#s", "g#s": "http://a/b/c/g#s",
+    "g?y#s": "http://a/b/c/g?y#s", ";x": "http://a/b/c/;x", "g;x": "http://a/b/c/g;x", "g;x?y#s": "http://a/b/c/g;x?y#s",
+    "": "http://a/b/c/d;p?q", ".": "http://a/b/c/", "./": "http://a/b/c/", "..": "http://a/b/", "../": "http://a/b/", "../g": "http://a/b/g",
+    "../..": "http://a/", "../../": "http://a/", "../../g": "http://a/g", "../../../g": "http://a/g", "../../../../g": "http://a/g",
+    "/./g": "http://a/g", "/../g": "http://a/g", "g.": "http://a/b/c/g.", ".g": "http://a/b/c/.g", "g..": "http://a/b/c/g..",
+    "..g": "http://a/b/c/..g", "./../g": "http://a/b/g", "./g/.": "http://a/b/c/g/", "g/./h": "http://a/b/c/g/h", "g/../h": "http://a/b/c/h",
+    "g;x=1/./y": "http://a/b/c/g;x=1/y", "g;x=1/../y": "http://a/b/c/y", "g?y/./x": "http://a/b/c/g?y/./x", "g?y/../x": "http://a/b/c/g?y/../x",
+    "g#s/./x": "http://a/b/c/g#s/./x", "g#s/../x": "http://a/b/c/g#s/../x", "http:g": "http:g",
+    # White space around a link, empty segments, and paths without an authority.
+    " \t/g\n": "http://a/g", "//c.test/d/./e": "http://c.test/d/e", "mailto:u": "mailto:u", "/g//h/../i": "http://a/g//i", "x:h/../i": "x:/i", "x:../i": "x:i",
+}
+
+
+def references(spark, pages):
+    table = spark.createDataFrame(pages, "url string, html string")
+    return {(r.url, r.ordinal): r.target for r in resolved_references(table).collect()}
+
+
+def test_references_resolve_as_the_standard_says(spark):
+    html = "<a>none</a>" + "".join(f'<a href="{r}"></a>' for r in REFERENCES)
+    page = "http://a/b/c/d;p?q"
+    assert references(spark, [(page, html)]) == {(page, i): t for i, t in enumerate(REFERENCES.values(), 2)}
+
+
+def test_base_elements_and_pages_without_a_scheme(spark):
+    link = '<a href="x?y"></a><a href="#f"></a><a href="http://o.test"></a>'
+    pages = {
+        "https://a.test": ["https://a.test/x?y", "https://a.test#f", "http://o.test"],
+        "https://b.test/p#q": ["https://b.test/d/x?y", "https://b.test/d/e#f", "http://o.test"],
+        "https://c.test/p/": ["https://c.test/p/x?y", "https://c.test/p/#f", "http://o.test"],
+        "no/scheme": [None, None, "http://o.test"],
+    }
+    head = {"https://b.test/p#q": '<base target="_top"><BASE HREF=" /d/e#g "><base href="/late/">', "https://c.test/p/": '<!-- <base href="/no/"> -->'}
+    found = references(spark, [(url, head.get(url, "") + link) for url in pages])
+    assert found == {(url, i): t for url, targets in pages.items() for i, t in enumerate(targets, 1)}
