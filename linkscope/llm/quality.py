@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_with_tasks
 from .encoding import slices
-from .storage import where_text
+from .storage import stored, where_text
 
 CAPITALS, DIGITS = string.ascii_uppercase.encode(), string.digits.encode()
 SYMBOLS = bytes(set(string.punctuation.encode()) - set(b".,'-"))
@@ -136,23 +136,26 @@ def fit_field(docs: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 300,
 
 
 def train_quality(labelled: DataFrame, sample: int = SAMPLE) -> LineField:
-    """Fit the field to about ``sample`` rows of text and quality chosen at random, or fewer if they have very many lines.
+    """Fit the field to about ``sample`` rows of doc_id, text and quality, or fewer if they have very many lines.
 
-    Rows with a null label are left out; without any labelled row, every text scores a half.
+    Rows are chosen by a hash of doc_id, so that only their texts move, and then at
+    random where that leaves too many. Rows with a null label or doc_id are left out;
+    without any labelled row, every text scores a half.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [text_features(t) for t in batch.column(0).cast(pa.binary()).to_pylist()]
-            data = [np.column_stack(f).tobytes() for f in found]
-            yield pa.RecordBatch.from_arrays([pa.array(data, pa.binary()), batch.column(1)], names=["lines", "quality"])
-
-    usable = labelled.where("quality IS NOT NULL").select("text", F.col("quality").cast("int").alias("quality"))
-    ends = F.coalesce(F.octet_length("text") - F.octet_length(F.translate("text", "\n", "")), F.lit(0))
-    count, lines = usable.agg(F.count("*"), F.sum(ends + 1)).first()
-    share = min(sample / max(count, 1), SAMPLE_LINES / max(lines or 0, 1))
-    chosen = usable.where(F.rand(0) < share) if share < 1 else usable
-    rows = chosen.mapInArrow(run, "lines binary, quality int").collect()
+            found = [np.column_stack(text_features(t)) for t in batch.column(0).cast(pa.binary()).to_pylist()]
+            data = pa.array([x.tobytes() for x in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([data, pa.array([len(x) for x in found], pa.int64()), batch.column(1)], names=["lines", "n", "quality"])
+
+    usable = labelled.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
+    share = sample / max(usable.select("quality").count(), 1)
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))) if share < 1 else usable
+    found = stored(chosen.select("text", "quality").mapInArrow(run, "lines binary, n long, quality int"), "line-features")
+    count, lines = found.agg(F.count("*"), F.sum("n")).first()
+    share = min(2 * sample / max(count, 1), SAMPLE_LINES / max(lines or 0, 1))
+    rows = (found.where(F.rand(0) < share) if share < 1 else found).select("lines", "quality").collect()
     width = len(line_features(b"")) + 1
     docs = [(x[:, :-1], x[:, -1], r.quality) for r in rows for x in [np.frombuffer(r.lines).reshape(-1, width)]]
     if not docs:

@@ -303,7 +303,7 @@ def test_lines_late_in_a_document_are_learned(spark):
     # Made-up documents that only differ after their hundredth line.
     good = [("plain words of a calm line\n" * 150, 1)] * 20
     bad = [("plain words of a calm line\n" * 100 + "$$ ## %% ^^ ||\n" * 50, 0)] * 20
-    field = quality.train_quality(spark.createDataFrame(good + bad, "text string, quality int"))
+    field = quality.train_quality(spark.createDataFrame([(i, *r) for i, r in enumerate(good + bad)], "doc_id long, text string, quality int"))
     assert quality.score_text(bad[0][0].encode(), field) < 0.3 < 0.7 < quality.score_text(good[0][0].encode(), field)
 
 
