@@ -29,7 +29,9 @@ from .storage import stored
 WORDS, ENDINGS = 768, 256
 CLASSES = WORDS + ENDINGS
 #: Most frequent words whose counts every task holds, if no longer than this; others are joined.
-COUNTED, LONGEST = 1 << 18, 64
+COUNTED, LONGEST = 1 << 17, 64
+#: Bytes of text or classes that a task works on at a time.
+SLICE = 4 << 20
 DIMENSIONS, BATCH, SHARED_NOISE, NOISE = 16, 4096, 64, 25
 #: Rounds of training, each on its share of the texts; small corpora are repeated up to this many batches.
 ROUNDS, LEAST_BATCHES, RATE = 4, 800, 0.2
@@ -64,7 +66,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, 0):
+            for rows in slices(batch, 0, SLICE):
                 distinct, of, _ = words_of(rows.column(0))
                 n = np.bincount(of, minlength=len(distinct))
                 used = np.flatnonzero(n)
@@ -126,7 +128,7 @@ def encoded_texts(docs: DataFrame, known: Lexicon) -> DataFrame:
         known = sent.value
         log_mass = np.log10(known.mass)
         for batch in batches:
-            for rows in slices(batch, 3):
+            for rows in slices(batch, 3, SLICE):
                 words, of, text = words_of(rows.column(3))
                 counts = np.array([known.counts.get(w, -1) for w in words], "i8")
                 classes = np.array([known.own.get(w) or ending_class(w) for w in words], "i8")
@@ -213,8 +215,8 @@ def trained_once(texts: DataFrame, values: np.ndarray, share: np.ndarray, repeat
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, seen = Trainer(*unflat(np.frombuffer(sent.value[0], "f4")), sent.value[1]), 0
-        for batch in batches:
-            tokens = contexts(batch.column(0).to_pylist())
+        for rows in (rows for batch in batches for rows in slices(batch, 0, SLICE)):
+            tokens = contexts(rows.column(0).to_pylist())
             random = np.random.default_rng(len(tokens))
             for _ in range(repeats):
                 for at in np.split(random.permutation(len(tokens)), range(BATCH, len(tokens), BATCH)):
@@ -276,7 +278,7 @@ def class_totals(texts: DataFrame, network: Network) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         norms = np.full(CLASSES * CLASSES, np.nan, "f4")
         for batch in batches:
-            for rows in slices(batch, 0, 4 << 20):
+            for rows in slices(batch, 0, SLICE):
                 ids = rows.column(0).to_pylist()
                 scores = class_scores(sent.value, contexts(ids), norms).astype("f8")
                 totals = np.add.reduceat(scores, np.cumsum([0, *(len(i) // 2 for i in ids[:-1])]))
