@@ -1,12 +1,15 @@
 """The one HTML scan per page.
 
-A lenient HTML tokenizer (the standard library's ``html.parser``) reads each
-page once and yields the raw ``href`` of every ``<a>`` element, in document
-order, the number of ``<img>`` elements, and the first ``href`` of a ``<base>``. Tag and attribute names match in
-any case, values may be quoted or not, character references are decoded, the
-last of repeated ``href`` attributes wins, and nothing inside comments,
-``<script>`` or ``<style>`` counts. An anchor without ``href`` yields null;
-one with a bare ``href`` yields the empty string.
+Each page is read once and yields the raw ``href`` of every ``<a>`` element, in
+document order, the number of ``<img>`` elements, and the first ``href`` of a
+``<base>``. Tag and attribute names match in any case, values may be quoted or
+not, character references are decoded, the last of repeated ``href`` attributes
+wins, and nothing inside comments, ``<script>`` or ``<style>`` counts. An anchor
+without ``href`` yields null; one with a bare ``href`` yields the empty string.
+
+Pages whose markup is well formed throughout are read by two patterns, which parse
+only the elements that matter. In all others, a lenient HTML tokenizer (the standard
+library's ``html.parser``) decides what the markup means.
 
 The scan runs as an Arrow-batched pandas UDF returning one struct, so every
 other link rule and measure stays a native Spark expression.
@@ -14,6 +17,7 @@ other link rule and measure stays a native Spark expression.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -32,6 +36,27 @@ SCAN_TYPE = T.StructType([
 ])
 
 
+_SPACE = r"[ \t\n\r\f]"
+_VALUE = r"""(?:"[^"<>]*+"|'[^'<>]*+'|[^\s"'<>=`\x00-\x1f\x7f-\U0010ffff][^\s"'<>`\x00-\x1f\x7f-\U0010ffff]*+)"""
+_ATTRIBUTES = rf"(?:{_SPACE}++[a-z_:@][a-z0-9_:@.-]*+(?:{_SPACE}*+={_SPACE}*+{_VALUE})?+)*+{_SPACE}*+"
+#: Elements in which tags may be plain text.
+_TEXT_ONLY = r"(?:script|style|title|textarea|xmp|iframe|noembed|noframes|noscript|plaintext)\b"
+_COMMENT = "<!--(?!-?>)(?:[^-]++|-(?!-))*+-->"
+_RAW_ELEMENT = "(?:" + "|".join(
+    rf"<{name}{_ATTRIBUTES}(?<!/)>[^<]*+(?:<(?!/{name}|!)[^<]*+)*+</{name}>" for name in ("script", "style")
+) + ")"
+
+#: A page in which every "<" starts a complete tag, comment or doctype, and no attribute holds "<" or ">".
+WELL_FORMED = re.compile(
+    rf"(?:[^<]++|<(?!{_TEXT_ONLY})[a-z][a-z0-9]*+{_ATTRIBUTES}/?>|</(?!{_TEXT_ONLY})[a-z][a-z0-9]*+{_SPACE}*+>"
+    rf"|<title>[^<]*+</title>|{_RAW_ELEMENT}|{_COMMENT}|<!doctype{_SPACE}[^<>]*+>)*+",
+    re.IGNORECASE | re.ASCII,
+)
+#: In a well-formed page: what to skip, or the name and attributes of an element that counts.
+ELEMENTS = re.compile(rf"{_COMMENT}|{_RAW_ELEMENT}|<(a|img|base)(?![a-z0-9])([^>]*+)>", re.IGNORECASE | re.ASCII)
+ATTRIBUTE = re.compile(rf"([a-z_:@][a-z0-9_:@.-]*+)(?:{_SPACE}*+={_SPACE}*+({_VALUE}))?+", re.IGNORECASE | re.ASCII)
+
+
 class _MarkupScanner(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -56,6 +81,23 @@ class _MarkupScanner(HTMLParser):
         self.hrefs = []
         self.images = 0
         self.base = None
+        if WELL_FORMED.fullmatch(html):
+            self._scan_elements(html)
+        else:
+            self._tokenize(html)
+        return self.hrefs, self.images
+
+    def _scan_elements(self, html: str) -> None:
+        for name, attributes in ELEMENTS.findall(html):
+            if len(name) == 3:
+                self.images += 1
+            elif "&" in attributes:
+                self._tokenize(f"<{name}{attributes}>")
+            elif name:
+                pairs = ATTRIBUTE.findall(attributes)
+                self.handle_starttag(name.lower(), [(n.lower(), v[1:-1] if v[:1] in ("'", '"') else v) for n, v in pairs])
+
+    def _tokenize(self, html: str) -> None:
         while html:
             self.reset()
             try:
@@ -66,7 +108,6 @@ class _MarkupScanner(HTMLParser):
                 # The tokenizer gives up on some malformed declarations, such as
                 # <![x[y]]>; reading goes on behind the declaration's end.
                 html = html[self._position(html):].partition(">")[2]
-        return self.hrefs, self.images
 
     def _position(self, html: str) -> int:
         """Where in ``html`` the tokenizer stands."""

@@ -1,7 +1,12 @@
 """The HTML scan and the link rules on hand-made markup."""
 
+from random import Random
+from time import process_time
+
+import pyarrow.parquet as pq
 import pytest
 
+from linkscope.functions import markup
 from linkscope.functions.markup import scan_documents
 from linkscope.operators.links import resolved_references
 from linkscope.operators.pages import page_features, page_links
@@ -132,3 +137,40 @@ def test_base_elements_and_pages_without_a_scheme(spark):
     head = {"https://b.test/p#q": '<base target="_top"><BASE HREF=" /d/e#g "><base href="/late/">', "https://c.test/p/": '<!-- <base href="/no/"> -->'}
     found = references(spark, [(url, head.get(url, "") + link) for url in pages])
     assert found == {(url, i): t for url, targets in pages.items() for i, t in enumerate(targets, 1)}
+
+
+class Tokenizer(markup._MarkupScanner):
+    """The scan with the tokenizer alone."""
+
+    def _scan_elements(self, html):
+        self._tokenize(html)
+
+
+#: Pieces of markup, some broken, made up for the test below.
+PIECES = [
+    '<a href="/x">', "<a", " href", " href=", "'", '"', "/", ">", "<", "=", " ", "<!--", "-->", "--", "!", "<script>", "</script>", "<style>", "</style>",
+    "<img src=x/>", "<title>", "</title>", "&amp;", "&copy=1", '<base href="b">', '<p title="a>b">', "</p>", "<![CDATA[", "]]>", "<!doctype html>", "<?",
+    "<textarea>", "</textarea>", "\n", "<A HREF=/q?a=1&b>", "<br/>", "<svg>", "é", "\xa0", "\x00", "\x0b", "<script src=a/>", "<a href = \"k\" href='l\"m'>",
+    "</script >", "<a/>", '<a-b href="n">', "<noscript>",
+]
+
+
+def test_well_formed_pages_are_read_as_the_tokenizer_reads_them(data_root):
+    random = Random(5)
+    pages = ["".join(random.choices(PIECES, k=random.randint(1, 9))) for _ in range(60_000)]
+    for folder in ("odd", "sf0.01", "sf0.1"):
+        table = pq.read_table(f"{data_root}/{folder}/web_fetches.parquet", columns=["html"])
+        pages += table["html"].drop_null().to_pylist()
+    fast, slow, well_formed = markup._MarkupScanner(), Tokenizer(), 0
+    for html in pages:
+        assert (*fast.scan(html), fast.base) == (*slow.scan(html), slow.base), html
+        well_formed += markup.WELL_FORMED.fullmatch(html) is not None
+    assert well_formed > 10_000
+
+
+def test_time_to_read_a_broken_page_grows_with_its_length():
+    # Deliberately broken markup, made up for this test: each piece could be tried from many places.
+    for piece in ("<a ", "<a b=", '<a b="', "<!--", "<script>", "<!-- -", "<p a a a"):
+        start = process_time()
+        markup.WELL_FORMED.fullmatch(piece * 50_000)
+        assert process_time() - start < 2, piece
