@@ -9,6 +9,7 @@ from ..functions.keys import seed_items
 from ..operators import graph as G
 from ..operators.links import link_edges
 from ..operators.pages import page_links
+from ..operators.seeds import choose_seeds as most_reaching
 from ..session import materialised, scratch_dir
 from ..sources import snapshot as S
 from ..sources.tables import crawl_requests, web_fetches
@@ -50,3 +51,8 @@ def reciprocal_links(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Ok pages that no other ok page links to."""
     return G.orphan_pages(_page_links(spark, folder))
+
+
+def choose_seeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten seeds from which a crawl of depth 3 reaches the most pages, each chosen after those before it."""
+    return most_reaching(materialised(_page_links(spark, folder)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import model as M
 from ..operators.crawl import crawl
+from ..operators.history import page_history
 from ..operators.links import link_appearances
 from ..operators.pages import page_features
 from ..operators.store import training_set as join_training_set
@@ -241,3 +243,30 @@ def retrain_if_better(spark: SparkSession, folder: str) -> DataFrame:
     pages = materialised(page_features(S.ok_pages(web_fetches(spark, folder))))
     rows = pages.select("url", *FEATURE_COLUMNS).join(link_appearances(pages.select("url", "links")), "url")
     return replace_if_better(rows, store)
+
+
+def backtest(fetches: DataFrame) -> DataFrame:
+    """Error of the in-link model had it been fitted at the start of each month, on pages first fetched in that month.
+
+    One row per UTC month with both kinds of rows: month, train_rows, test_rows, rmse,
+    and mean_rmse, the error of predicting the mean training count. Only link targets
+    have a count to learn or to predict. Fetches after a month don't change its row.
+    """
+    history = page_history(fetches)
+    found = []
+    # One model per calendar month in which new pages appeared.
+    for (month,) in history.pages.select("first").distinct().orderBy("first").collect():
+        train = materialised(history.state(month))
+        test = materialised(history.state((month + timedelta(days=31)).replace(day=1)).where(F.col("first") == F.lit(month)))
+        train_rows, mean = train.agg(F.count("*"), F.avg(M.LABEL)).first()
+        if not train_rows or test.isEmpty():
+            continue
+        scored = M.score(M.fit_forest(train), test).withColumn("mean", F.lit(mean))
+        errors = M.rmse(scored).first()
+        found.append((month, train_rows, errors["rows"], errors["rmse"], M.rmse(scored, "mean").first()["rmse"]))
+    return fetches.sparkSession.createDataFrame(found, "month date, train_rows long, test_rows long, rmse double, mean_rmse double")
+
+
+def backtest_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """The in-link model's error month by month, each time learned from earlier fetches only."""
+    return backtest(web_fetches(spark, folder))
