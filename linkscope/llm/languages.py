@@ -7,6 +7,7 @@ likelihood decides how many languages the document has.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -26,6 +27,8 @@ GRAM, COUNTERS = 3, 1 << 16
 LANGUAGES = 128
 #: Letters, and a few numerals and signs that are told apart afterwards.
 WORD_SIGN = re.compile(r"[^\W\d_]+")
+#: Numbers, addresses and codes, which belong to no language.
+CODE = re.compile(rb"\S*[0-9]\S*")
 UNDETERMINED = "und"
 
 
@@ -89,15 +92,15 @@ def has_letter(text: bytes | None) -> bool:
     return bool(text) and any(c.isalpha() for run in WORD_SIGN.finditer(text.decode()) for c in run[0])
 
 
-def identify(text: bytes | None, model: LanguageModel, penalty: float = 2.0) -> tuple[str, float, dict[str, float]]:
-    """Main language, its proportion, and the proportions of all languages found.
+def explain(text: bytes, model: LanguageModel, penalty: float) -> tuple[dict[str, float], float]:
+    """Proportions of the languages found, and by how much an n-gram they fail to explain the text.
 
     Languages join in the order of their share in the full mixture while each
     raises the log likelihood by more than ``penalty`` times the logarithm of
-    the text's length. Overlapping n-grams count as a third each.
+    the text's length. By the same measure they fail to explain a text that is
+    likelier where all n-grams are equally frequent; the second value is then above 0.
+    Overlapping n-grams count as a third each.
     """
-    if not model.languages or not has_letter(text):
-        return UNDETERMINED, 0.0, {}
     found, n = np.unique(grams(text) & np.uint16(model.logs.shape[1] - 1), return_counts=True)
     n = n / GRAM
     logs = model.logs[:, found]
@@ -108,11 +111,49 @@ def identify(text: bytes | None, model: LanguageModel, penalty: float = 2.0) ->
         if likelihood - best <= penalty * np.log(n.sum() + 1):
             break
         share, best = wider, likelihood
-    shares = {model.languages[i]: float(s) for i, s in zip(order, share)}
+    plain = -n.sum() * np.log(model.logs.shape[1])
+    return {model.languages[i]: float(s) for i, s in zip(order, share)}, float(plain - best - penalty * np.log(n.sum() + 1)) / n.sum()
+
+
+def identify(text: bytes | None, model: LanguageModel, penalty: float = 2.0) -> tuple[str, float, dict[str, float]]:
+    """Main language, its proportion, and the proportions of all languages found."""
+    if not model.languages or not has_letter(text):
+        return UNDETERMINED, 0.0, {}
+    shares, _ = explain(text, model, penalty)
     main = max(shares, key=shares.get)
     return main, shares[main], shares
 
 
+def strangeness(text: bytes | None, model: LanguageModel, penalty: float = 2.0) -> float:
+    """By how much an n-gram the languages fail to explain a text's words, those with digits aside.
+
+    Infinite without a letter, and 0 at most for text that they explain.
+    """
+    if not has_letter(text):
+        return math.inf
+    words = CODE.sub(b" ", text)
+    return explain(words, model, penalty)[1] if model.languages and has_letter(words) else 0.0
+
+
+def usual_strangeness(clean: DataFrame, model: LanguageModel, share: float = 0.999, sample: int = 5000) -> float:
+    """What ``share`` of clean texts that the model did not learn from stay below; 0 at least.
+
+    It is 0 for a model of many texts, which knows nearly all n-grams of its languages.
+    About ``sample`` rows are read, chosen by a hash of doc_id.
+    """
+    known = clean.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [strangeness(t, known.value) for t in batch.column(0).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64())], names=["far"])
+
+    part = sample / max(clean.select("doc_id").count(), 1)
+    chosen = clean.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(part * (1 << 20))) if part < 1 else clean
+    far = chosen.select("text").mapInArrow(run, "far double").where(F.col("far") < math.inf)
+    return max(far.agg(F.percentile_approx("far", share)).first()[0] or 0.0, 0.0)
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred, score and the share of each language found, per row of ``docs``.
 
@@ -131,15 +172,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, lang_pred string, score double, shares map<string,double>")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text is in a language of ``model``.
+def keep_identified(docs: DataFrame, model: LanguageModel, most: float = 0.0) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is in languages of ``model``.
 
-    If the model knows no language, every text with a letter stays.
+    Null texts, texts without a letter and those of more than the ``most`` strangeness,
+    such as random letters, go. If the model knows no language, every text with a letter stays.
     """
-    if not model.languages:
-        return where_text(docs, has_letter)
     known = docs.sparkSession.sparkContext.broadcast(model)
-    return where_text(docs, lambda text: identify(text, known.value)[0] != UNDETERMINED)
+    return where_text(docs, lambda text: strangeness(text, known.value) <= most)
 
 
 ship_with_tasks(__name__)

@@ -1,9 +1,8 @@
 """Exact top-k inner products in three phases under a uniform threshold.
 
 Vectors are split into slices of their components, and every slice scores each
-query on its own. First, each block of vectors reports the totals of the best
-entries of its slices' lists; the k-th best report is a cutoff that k vectors
-surely reach. A total can only reach it if one of its m partial scores reaches
+query on its own. First, each task reports the totals of the best entries of its
+slices' lists; the k-th best report is a cutoff that k vectors surely reach. A total can only reach it if one of its m partial scores reaches
 an m-th of it. So, second, blocks collect the entries above that uniform
 threshold, and third, complete just those to exact totals.
 """
@@ -11,6 +10,7 @@ threshold, and third, complete just those to exact totals.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from .storage import stored
 SLICES = 2
 QUERY_BLOCK = 512
 VECTOR_BLOCK = 4096
+#: Groups of vectors that each query visits, and blocks of queries that one task holds.
+ROWS, HELD = 1024, 256
 
 
 def usable_vectors(rows: DataFrame, scale: int, beside: Sequence[str] = ()) -> DataFrame:
@@ -63,60 +65,124 @@ def blocks(rows: DataFrame, parts: int) -> DataFrame:
     return dealt.repartition(parts, "block").mapInArrow(run, "block long, ids binary, owners binary, cutoffs binary, data binary")
 
 
-def scored(vector_blocks: DataFrame, queries: DataFrame, counts: tuple[int, int], k: int, collect: bool) -> DataFrame:
-    """(query, query_id, id, score) from every pair of blocks.
+def facing(vector_blocks: DataFrame, query_blocks: DataFrame, counts: tuple[int, int]) -> DataFrame:
+    """Every block of vectors beside every block of queries.
 
-    Without ``collect``, the k best totals among the best entries of each slice;
-    with it, every total that reaches its query's cutoff. Vectors that only the
-    query's own vec_id has (``cutoff`` is then 1) do not count.
+    They meet in the cells of a grid. Queries are copied to its ``ROWS`` rows at
+    most, and vectors to one column for each ``HELD`` blocks of queries, so that a
+    task holds that many while the vectors pass.
     """
-    vector_parts, query_parts = counts
-    asked = blocks(queries, query_parts).select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(vector_parts - 1).cast("long"))).alias("block"),
+    rows, columns = min(counts[0], ROWS), -(-counts[1] // HELD)
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    vectors = vector_blocks.select((F.col("block") % rows).cast("int").alias("row"), every(columns).alias("column"), "ids", "owners", "cutoffs", "data")
+    asked = query_blocks.select(
+        every(rows).alias("row"), (F.col("block") % columns).cast("int").alias("column"), F.col("block").alias("asked_block"),
         F.col("ids").alias("queries"), F.col("owners").alias("query_ids"), F.col("cutoffs").alias("asked"), F.col("data").alias("query_data"),
     )
+    return vectors.join(asked, ["row", "column"]).drop("row", "column")
+
+
+class Pair(NamedTuple):
+    """A block of vectors, of which some stand ``alone`` with their owner's id, and a block of queries with their cutoffs."""
+
+    ids: np.ndarray
+    owners: np.ndarray
+    alone: np.ndarray
+    vectors: np.ndarray
+    block: int
+    queries: np.ndarray
+    query_ids: np.ndarray
+    asked: np.ndarray
+    query_vectors: np.ndarray
+
+    def products(self, part: slice, among: slice | np.ndarray = slice(None)) -> np.ndarray:
+        """Scores of one slice of the components; a query's own vector, if no other id has it, scores nothing."""
+        found = self.query_vectors[:, part] @ self.vectors[among, part].T
+        found[(self.query_ids[:, None] == self.owners[among]) & (self.alone[among] > 0)] = -np.inf
+        return found
+
+
+def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Pair, list[slice]]]:
+    """Each pair of blocks, and the slices of its vectors' components."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            ids, owners, alone, data, block, queries, query_ids, asked, query_data = (c[row].as_py() for c in batch.columns)
+            ids, owners, queries, query_ids = (np.frombuffer(c, "<i8") for c in (ids, owners, queries, query_ids))
+            alone, asked, data, query_data = (np.frombuffer(c, "<f8") for c in (alone, asked, data, query_data))
+            vectors = data.reshape(len(ids), -1)
+            cuts = np.linspace(0, vectors.shape[1], SLICES + 1).astype(int).tolist()
+            pair = Pair(ids, owners, alone, vectors, block, queries, query_ids, asked, query_data.reshape(len(queries), -1))
+            yield pair, [slice(i, j) for i, j in zip(cuts, cuts[1:])]
+
+
+def reports(pairs: DataFrame, k: int) -> DataFrame:
+    """(query, score): in each task, a query's k best totals among the best entries of the slices' lists."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                ids, owners, alone, data, queries, query_ids, asked, query_data = (np.frombuffer(c[row].as_py(), t) for c, t in zip(batch.columns, types))
-                v, q = data.reshape(len(ids), -1), query_data.reshape(len(query_ids), -1)
-                cuts = np.linspace(0, v.shape[1], SLICES + 1).astype(int)
-                # Whole numbers whose sums stay below 2^53, so products of doubles are exact.
-                parts = np.stack([q[:, i:j] @ v[:, i:j].T for i, j in zip(cuts, cuts[1:])])
-                parts[:, (query_ids[:, None] == owners) & (alone > 0)] = -np.inf
-                if collect:
-                    of, at = np.nonzero((parts >= asked[:, None] / SLICES).any(0))
-                    score = parts[:, of, at].sum(0)
-                    keep = (score >= asked[of]) & (score > -np.inf)
-                else:
-                    n = min(k, len(ids))
-                    best = np.argpartition(-parts, n - 1, axis=2)[:, :, :n]
-                    pairs = np.unique(np.concatenate([np.arange(len(q))[:, None] * len(ids) + b for b in best], axis=1).ravel())
-                    of, at = np.divmod(pairs, len(ids))
-                    score = parts[:, of, at].sum(0)
-                    order = np.lexsort((-score, of))
-                    of, at, score = of[order], at[order], score[order]
-                    keep = (np.arange(len(of)) - np.searchsorted(of, of) < n) & (score > -np.inf)
-                columns = [queries[of[keep]], query_ids[of[keep]], ids[at[keep]], score[keep].astype("i8")]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["query", "query_id", "id", "score"])
-
-    types = ["<i8", "<i8", "<f8", "<f8", "<i8", "<i8", "<f8", "<f8"]
-    pairs = vector_blocks.join(asked, "block").select("ids", "owners", "cutoffs", "data", "queries", "query_ids", "asked", "query_data")
+        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for pair, slices in pairs_of(batches):
+            parts = [pair.products(s) for s in slices]
+            n = min(k, len(pair.ids))
+            # An entry may lead several lists, but counts once.
+            at = np.sort(np.concatenate([np.argpartition(-p, n - 1, axis=1)[:, :n] for p in parts], axis=1), axis=1)
+            score = np.take_along_axis(sum(parts), at, axis=1)
+            score[:, 1:][at[:, 1:] == at[:, :-1]] = -np.inf
+            if pair.block in best:
+                score = np.concatenate([best[pair.block][1], score], axis=1)
+            best[pair.block] = pair.queries, -np.sort(-score, axis=1)[:, :k]
+        for queries, score in best.values():
+            of, at = np.nonzero(score > -np.inf)
+            yield pa.RecordBatch.from_arrays([pa.array(queries[of]), pa.array(score[of, at])], names=["query", "score"])
+
+    return pairs.mapInArrow(run, "query long, score double")
+
+
+def reaching(pairs: DataFrame) -> DataFrame:
+    """(query, query_id, id, score) of every total that reaches its query's cutoff.
+
+    The last slice is only multiplied for vectors that can still reach a cutoff: it
+    adds at most the product of the lengths of both sides.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair, (*slices, last) in pairs_of(batches):
+            parts = [pair.products(s) for s in slices]
+            lengths = [np.sqrt((x[:, last] ** 2).sum(1)) * (1 + 1e-9) for x in (pair.query_vectors, pair.vectors)]
+            open_ = np.flatnonzero((sum(parts) + np.outer(*lengths) >= pair.asked[:, None]).any(0))
+            parts = np.stack([*(p[:, open_] for p in parts), pair.products(last, open_)])
+            of, at = np.nonzero((parts >= pair.asked[:, None] / SLICES).any(0))
+            score = parts[:, of, at].sum(0)
+            keep = (score >= pair.asked[of]) & (score > -np.inf)
+            of, at = of[keep], at[keep]
+            columns = [pair.queries[of], pair.query_ids[of], pair.ids[open_[at]], score[keep].astype("i8")]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["query", "query_id", "id", "score"])
+
     return pairs.mapInArrow(run, "query long, query_id long, id long, score long")
 
 
+def equally_long(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with zeros after the shorter ones."""
+    least, most = vectors.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if least == most and most != 0:
+        return vectors
+    zeros = F.array_repeat(F.lit(0).cast("long"), F.lit(max(most or 0, 1)) - F.size("vector"))
+    padded = vectors.withColumn("vector", F.concat("vector", zeros))
+    return stored(padded.groupBy("vec_id", "vector").agg(F.max("asks").alias("asks")), "padded-vectors")
+
+
 def top_products(rows: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
     """query_id, rank, vec_id and score: each query's k highest integer inner products.
 
     ``rows`` has vec_id and embedding; ``is_query`` marks the query rows. A query
     never finds its own vec_id; ties go to the smaller one, and a vec_id that
     repeats is one candidate, and one query, per distinct vector. Vectors that are null or hold null or
-    non-finite components take no part; the rest must be equally long.
+    non-finite components take no part; where a vector is shorter than another, its
+    missing components count as zero. Scores are exact up to 2^53.
     """
-    vectors = stored(usable_vectors(rows.withColumn("asks", is_query), scale), "vectors")
-    if vectors.select(F.size("vector")).distinct().limit(2).count() > 1:
-        raise ValueError("all vectors must have the same length")
+    vectors = equally_long(stored(usable_vectors(rows.withColumn("asks", is_query), scale), "vectors"))
     # Distinct vectors and queries have keys of their own, since one vec_id may have several vectors.
     key = F.monotonically_increasing_id()
     named = stored(distinct_vectors(vectors, k).withColumn("id", key), "distinct-vectors")
@@ -126,12 +192,12 @@ def top_products(rows: DataFrame, is_query: Column, k: int = 5, scale: int = 256
     vector_blocks = stored(blocks(named.select("id", F.col("vec_ids")[0].alias("owner"), alone.alias("cutoff"), "vector"), counts[0]), "vector-blocks")
     anything = F.lit(float("-inf"))
 
-    first = scored(vector_blocks, queries.withColumn("cutoff", anything), counts, k, collect=False)
+    first = reports(facing(vector_blocks, blocks(queries.withColumn("cutoff", anything), counts[1]), counts), k)
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
-    cutoffs = first.withColumn("place", place).where(F.col("place") == k).select(F.col("query").alias("id"), F.col("score").cast("double").alias("cutoff"))
+    cutoffs = first.withColumn("place", place).where(F.col("place") == k).select(F.col("query").alias("id"), F.col("score").alias("cutoff"))
     known = stored(cutoffs, "cutoffs")
     asked = queries.join(known, "id", "left").select("id", "owner", "vector", F.coalesce("cutoff", anything).alias("cutoff"))
-    reached = scored(vector_blocks, asked, counts, k, collect=True)
+    reached = reaching(facing(vector_blocks, blocks(asked, counts[1]), counts))
 
     found = reached.join(named.select("id", F.explode("vec_ids").alias("vec_id")), "id").where("vec_id != query_id")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))

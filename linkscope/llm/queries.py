@@ -90,8 +90,19 @@ def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.
     return quality.train_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
 
 
+def learnable_languages(docs: DataFrame) -> DataFrame:
+    return docs.where(_fold(4) != 2).where("text IS NOT NULL AND lang IS NOT NULL")
+
+
 def language_model(docs: DataFrame) -> languages.LanguageModel:
-    return languages.train_languages(docs.where(_fold(4) != 2))
+    return languages.train_languages(learnable_languages(docs))
+
+
+def keep_known_languages(docs: DataFrame, learned: DataFrame) -> DataFrame:
+    """The ``docs`` in the languages of ``learned``, as strictly as its texts of the fold held out allow."""
+    model = language_model(learned)
+    held_out = learned.where(_in_fold(4, 2)).where("lang IS NOT NULL")
+    return languages.keep_identified(docs, model, languages.usual_strangeness(held_out, model) if model.languages else 0.0)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

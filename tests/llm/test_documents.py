@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from linkscope.llm import encoding, exact_dedup, languages, packing, quality, sampling, simhash, token_files
+from linkscope.llm import encoding, exact_dedup, languages, packing, quality, queries, sampling, simhash, token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ids string, length long"
 LONG = " ".join(f"word{i % 97} it's, œuvre{i % 31}!" for i in range(20_000))
@@ -245,6 +245,18 @@ def test_languages(docs, spark):
     assert {r.lang_pred for r in languages.predict_languages(docs, none).collect()} == {"und"}
 
 
+def test_random_letters_are_in_no_language(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    random = np.random.default_rng(8)
+    # Made-up texts: random letters, and a sentence of the table's own words among numbers.
+    letters = ["".join(random.choice(list("abcdefghijklmnopqrstuvwxyz   "), 300)) for _ in range(20)]
+    known = " 4929-1203 ".join(docs.where("lang = 'en'").first().text.split()[:20])
+    added = spark.createDataFrame([(-i - 1, t, None) for i, t in enumerate([known, *letters])], docs.schema)
+    kept = queries.keep_known_languages(docs.union(added), docs)
+    assert {r.doc_id for r in kept.where("doc_id < 0").collect()} == {-1}
+    assert kept.where("doc_id >= 0").count() == docs.where(r"text RLIKE '\\p{L}'").count()
+
+
 def test_documents_stay_when_their_languages_are_unknown(spark, docs, tmp_dir):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     lettered = {k for k, t in TEXTS.items() if re.search(r"[^\W\d_]", t or "")}

@@ -107,3 +107,28 @@ def test_repeated_rows_do_not_hide_neighbours(spark):
             expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert sorted(map(tuple, nearest.top_products(table, F.col("vec_id") % 10 == 0).collect())) == sorted(expected)
+
+
+def test_shorter_vectors_end_in_zeros(spark, monkeypatch):
+    for size in ("VECTOR_BLOCK", "QUERY_BLOCK", "ROWS", "HELD"):
+        monkeypatch.setattr(nearest, size, 2)
+    random = np.random.default_rng(5)
+    vectors = [random.normal(size=n % 5).round(1).tolist() for n in range(30)]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    whole = [np.floor(256 * np.array(v + [0.0] * (4 - len(v)))).astype(int) for v in vectors]
+    expected = []
+    for q in range(0, 30, 3):
+        best = sorted((-int(whole[q] @ w), i) for i, w in enumerate(whole) if i != q)[:5]
+        expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, nearest.top_products(table, F.col("vec_id") % 3 == 0).collect())) == expected
+    assert nearest.top_products(table.where(F.size("embedding") == 0), F.lit(True)).where("score != 0").count() == 0
+
+
+def test_maximal_conversations_of_random_logs(spark):
+    # Made-up logs of few different turns, so that many conversations begin alike.
+    random = np.random.default_rng(6)
+    logs = {k: tuple(random.choice(["yes", "no"], random.integers(1, 7)).tolist()) for k in range(120)}
+    rows = [(k, i, "user", text) for k, turns in logs.items() for i, text in enumerate(turns)]
+    found = conversations.maximal_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    expected = {k for k, a in logs.items() if not any(b[: len(a)] == a and (len(b) > len(a) or j < k) for j, b in logs.items() if j != k)}
+    assert {r.conv_id for r in found.collect()} == expected
