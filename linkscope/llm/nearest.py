@@ -70,7 +70,8 @@ def facing(vector_blocks: DataFrame, query_blocks: DataFrame, counts: tuple[int,
 
     They meet in the cells of a grid. Queries are copied to its ``ROWS`` rows at
     most, and vectors to one column for each ``HELD`` blocks of queries, so that a
-    task holds that many while the vectors pass.
+    task holds that many while the vectors pass. Both sides are always shuffled: Spark
+    measures them before they are copied, and would broadcast all copies of few queries.
     """
     rows, columns = min(counts[0], ROWS), -(-counts[1] // HELD)
 
@@ -82,7 +83,7 @@ def facing(vector_blocks: DataFrame, query_blocks: DataFrame, counts: tuple[int,
         every(rows).alias("row"), (F.col("block") % columns).cast("int").alias("column"), F.col("block").alias("asked_block"),
         F.col("ids").alias("queries"), F.col("owners").alias("query_ids"), F.col("cutoffs").alias("asked"), F.col("data").alias("query_data"),
     )
-    return vectors.join(asked, ["row", "column"]).drop("row", "column")
+    return vectors.join(asked.hint("merge"), ["row", "column"]).drop("row", "column")
 
 
 class Pair(NamedTuple):

@@ -132,3 +132,11 @@ def test_maximal_conversations_of_random_logs(spark):
     found = conversations.maximal_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     expected = {k for k, a in logs.items() if not any(b[: len(a)] == a and (len(b) > len(a) or j < k) for j, b in logs.items() if j != k)}
     assert {r.conv_id for r in found.collect()} == expected
+
+
+def test_vectors_meet_queries_without_a_broadcast(spark):
+    rows = spark.range(60).select("id", F.col("id").alias("owner"), F.lit(0.0).alias("cutoff"), F.array(F.col("id")).alias("vector"))
+    facing = nearest.facing(nearest.blocks(rows, 4), nearest.blocks(rows.where("id < 9"), 2), (4, 2))
+    assert facing.count() == 8
+    facing.collect()
+    assert "Broadcast" not in facing._jdf.queryExecution().executedPlan().toString()
