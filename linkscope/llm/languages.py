@@ -135,11 +135,11 @@ def strangeness(text: bytes | None, model: LanguageModel, penalty: float = 2.0)
     return explain(words, model, penalty)[1] if model.languages and has_letter(words) else 0.0
 
 
-def usual_strangeness(clean: DataFrame, model: LanguageModel, share: float = 0.999, sample: int = 5000) -> float:
+def usual_strangeness(clean: DataFrame, model: LanguageModel, share: float = 0.999) -> float:
     """What ``share`` of clean texts that the model did not learn from stay below; 0 at least.
 
     It is 0 for a model of many texts, which knows nearly all n-grams of its languages.
-    About ``sample`` rows are read, chosen by a hash of doc_id.
+    Every row counts; the share is met to a hundred-thousandth of them.
     """
     known = clean.sparkSession.sparkContext.broadcast(model)
 
@@ -148,10 +148,8 @@ def usual_strangeness(clean: DataFrame, model: LanguageModel, share: float = 0.9
             found = [strangeness(t, known.value) for t in batch.column(0).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64())], names=["far"])
 
-    part = sample / max(clean.select("doc_id").count(), 1)
-    chosen = clean.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(part * (1 << 20))) if part < 1 else clean
-    far = chosen.select("text").mapInArrow(run, "far double").where(F.col("far") < math.inf)
-    return max(far.agg(F.percentile_approx("far", share)).first()[0] or 0.0, 0.0)
+    far = clean.select("text").mapInArrow(run, "far double").where(F.col("far") < math.inf)
+    return max(far.agg(F.percentile_approx("far", share, 100_000)).first()[0] or 0.0, 0.0)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

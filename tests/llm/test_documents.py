@@ -324,3 +324,14 @@ def test_quality_of_odd_texts(docs):
     scores = quality.quality_scores(docs, field).collect()
     assert len(scores) == len(TEXTS) and {r.score for r in scores} == {0.5}
     assert quality.keep_good(docs, field).count() == len(TEXTS)
+
+
+def test_the_strangest_of_many_clean_texts_counts(spark):
+    # Made-up sentences, and one text of random letters among them.
+    usual = "the house with the green door that they were watching "
+    model = languages.train_languages(spark.createDataFrame([(usual * 5000, "en")], "text string, lang string"))
+    odd = "".join(np.random.default_rng(10).choice(list("abcdefghijklmnopqrstuvwxyz "), 300))
+    text = F.when(F.col("id") == 7, odd).otherwise(usual)
+    clean = spark.range(20_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    expected = languages.strangeness(odd.encode(), model)
+    assert expected > 0 and languages.usual_strangeness(clean, model, 1.0) == pytest.approx(expected)
