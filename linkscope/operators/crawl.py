@@ -149,7 +149,7 @@ def crawl(
     as it is fetched, so no page is fetched again when later stages rerun.
 
     Every call adds an attempt to ``<out_root>/appearances`` and ``attempts``,
-    partitioned by ``run_id``; for each run, readers take the newest attempt
+    in as many files as Spark has tasks, however many runs there are; for each run, readers take the newest attempt
     that holds it, so crawling a run again replaces its rows and leaves other
     runs alone. ``state_root`` holds the per-level state of each set of requests
     and the pages fetched, which the output refers to, so it must stay. Pass the
@@ -216,7 +216,7 @@ def crawl(
     earlier = [int(a.split("-")[0]) for a in _attempts(spark, out_root)]
     attempt = f"{max(earlier, default=0) + 1:06d}-{uuid.uuid4().hex[:12]}"
     for name, df in (("appearances", appearances), ("attempts", attempts)):
-        df.write.partitionBy("run_id").parquet(f"{out_root}/{name}/attempt={attempt}")
+        df.write.parquet(f"{out_root}/{name}/attempt={attempt}")
     # An attempt counts once its list of runs, and of the folders with their pages, is there.
     listed = runs.select("run_id").distinct().withColumn("pages", F.array(*map(F.lit, pages)).cast("array<string>"))
     listed.write.parquet(f"{out_root}/runs/attempt={attempt}")
