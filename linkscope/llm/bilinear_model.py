@@ -32,6 +32,8 @@ CLASSES = WORDS + ENDINGS
 COUNTED, LONGEST = 1 << 17, 64
 #: Bytes of text or classes that a task works on at a time.
 SLICE = 4 << 20
+#: Tokens whose vectors are looked up at a time.
+SCORED = 1 << 16
 DIMENSIONS, BATCH, SHARED_NOISE, NOISE = 16, 4096, 64, 25
 #: Rounds of training, each on its share of the texts; small corpora are repeated up to this many batches.
 ROUNDS, LEAST_BATCHES, RATE = 4, 800, 0.2
@@ -266,8 +268,12 @@ def class_scores(network: Network, tokens: np.ndarray, norms: np.ndarray) -> np.
         scores = (mixed[0][before] + mixed[1][last]) @ outputs[:, :-1].T + outputs[:, -1]
         top = scores.max(1)
         norms[fresh[at : at + BATCH]] = np.log(np.exp(scores - top[:, None]).sum(1)) + top
-    of_next = outputs[tokens[:, 2]]
-    return np.einsum("nd,nd->n", mixed[0][tokens[:, 0]] + mixed[1][tokens[:, 1]], of_next[:, :-1]) + of_next[:, -1] - norms[pairs]
+    found = -norms[pairs]
+    for at in range(0, len(tokens), SCORED):
+        first, last, next_ = tokens[at : at + SCORED].T
+        of_next = outputs[next_]
+        found[at : at + SCORED] += np.einsum("nd,nd->n", mixed[0][first] + mixed[1][last], of_next[:, :-1]) + of_next[:, -1]
+    return found
 
 
 def class_totals(texts: DataFrame, network: Network) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -84,3 +85,18 @@ def test_words_of_a_part_of_a_column():
     assert [(words[w].decode(), t) for w, t in zip(of, text)] == [
         (w, t) for t, x in enumerate(texts.to_pylist()) for w in (y.decode() for y in plain_words(x))
     ]
+
+
+def test_scoring_holds_the_vectors_of_few_tokens():
+    random = np.random.default_rng(9)
+    network = model.first_network(np.full(model.CLASSES, 1 / model.CLASSES))
+    network = model.Network(*(np.asarray(x, "f4") for x in network))
+    tokens = random.integers(0, 20, (600_000, 3)).astype("i4")
+    norms = np.full(model.CLASSES**2, np.nan, "f4")
+    few = model.class_scores(network, tokens[-1000:], norms)
+    tracemalloc.start()
+    scores = model.class_scores(network, tokens, norms)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(scores[-1000:], few)
+    assert peak < 60 << 20
