@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,10 +58,13 @@ def _newest_per_url(batches):
     """The newest fetch of each url in every Arrow batch.
 
     Only a page's newest fetch can change its links, so a page polled constantly
-    sends one row, and one body to scan, per batch to the per-page state.
+    sends one row, and one body to scan, per batch to the per-page state. Bodies stay
+    in Arrow's memory; as Python text they would take up to four times as much.
     """
-    for pdf in batches:
-        yield pdf.sort_values(["fetched_at", "fetch_id"]).drop_duplicates("url", keep="last")
+    for batch in batches:
+        keys = batch.select(["url", "fetched_at", "fetch_id"]).to_pandas()
+        newest = keys.sort_values(["fetched_at", "fetch_id"]).drop_duplicates("url", keep="last")
+        yield batch.take(pa.array(newest.index))
 
 
 def link_deltas(fetches: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def link_deltas(fetches: DataFrame) -> DataFrame:
         "status",
         "html",
     )
-    newest = slim.mapInPandas(_newest_per_url, slim.schema)
+    newest = slim.mapInArrow(_newest_per_url, slim.schema)
     links = F.when(is_ok(), project_links(F.col("url"), scan_markup("html").getField("hrefs")))
     parsed = newest.select("url", "fetched_at", "fetch_id", links.alias("links"))
     return parsed.groupBy("url").applyInPandasWithState(

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -181,3 +182,16 @@ def test_folder_and_file_tables_stream_alike(spark, data_root, tmp_dir):
         rows = [tuple(r) for r in job(spark, source).collect()]
         assert rows
         assert_same_rows(job(spark, tmp_dir), rows)
+
+
+def test_newest_fetches_leave_bodies_in_arrow():
+    batch = pa.RecordBatch.from_pylist([
+        {"url": "a", "fetched_at": 2, "fetch_id": 1, "status": 200, "html": "new"},
+        {"url": "a", "fetched_at": 1, "fetch_id": 3, "status": 200, "html": "old"},
+        {"url": "b", "fetched_at": 1, "fetch_id": 4, "status": None, "html": None},
+        {"url": "b", "fetched_at": 1, "fetch_id": 5, "status": 200, "html": ""},
+    ])
+    newest, = link_appearances._newest_per_url([batch])
+    assert isinstance(newest, pa.RecordBatch) and newest.schema == batch.schema
+    assert sorted(newest["html"].to_pylist()) == ["", "new"]
+    assert next(link_appearances._newest_per_url([batch.slice(0, 0)])).num_rows == 0
