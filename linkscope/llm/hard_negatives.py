op13_anchor_tree_negatives: convert vectors once and sort only rows that can win

Symptom: Mining hard negatives spent most of its CPU time in Python, 523 seconds per GB of input, nearly all in the search for negatives.
Evidence: A profile showed every anchor copying and converting the candidates' vectors again, and every window sorting all rows inside it to keep ten.
Fix: Each group of candidates is converted once, rows are only picked out where few are wanted, and a window sorts only rows that can be among its first.
Effect: at 0.6 GB of input CPU 212 -> 201 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.04 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3158 -> 1321 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 237 -> 190 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -45,11 +45,19 @@ class Candidates(NamedTuple):
     lengths: np.ndarray
 
 
+def multipliable(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whole numbers as floating point, which multiplies fast, unless an inner product with ``others`` might pass 2^53."""
+    if vectors.dtype == "f8":
+        return vectors
+    if vectors.size and others.size and float(np.abs(vectors).max()) * float(np.abs(others).max()) * others.shape[-1] >= 2**53:
+        return vectors
+    return vectors.astype("f8")
+
+
 def products(vectors: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole numbers, by fast floating point where no sum can pass 2^53."""
-    if len(vectors) and len(anchor) and float(np.abs(vectors).max()) * float(np.abs(anchor).max()) * len(anchor) >= 2**53:
-        return vectors @ anchor
-    return (vectors.astype("f8") @ anchor.astype("f8")).astype("i8")
+    """Exact inner products of whole numbers."""
+    vectors = multipliable(vectors, anchor)
+    return (vectors @ anchor.astype(vectors.dtype)).astype("i8")
 
 
 def spanning_tree(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> Anchors:
@@ -83,8 +91,10 @@ def bounded_scores(anchors: Anchors, rows: Candidates, wanted: Callable[[int, np
         if i:
             low[i], high[i] = low[parent] - slack, high[parent] + slack
         at = np.flatnonzero(wanted(i, low[i], high[i]))
-        scores = products(rows.vectors[at], anchors.vectors[i])
-        low[i, at] = high[i, at] = scores
+        # Picking rows out costs more than multiplying them, unless few are wanted.
+        many = 2 * len(at) > len(rows.ids)
+        scores = products(rows.vectors, anchors.vectors[i])[at] if many else products(rows.vectors[at], anchors.vectors[i])
+        low[i][at] = high[i][at] = scores
         yield i, at, scores
 
 
@@ -105,7 +115,9 @@ class FirstRows:
         return float(scores[-1]) if len(scores) == self.n else -np.inf
 
     def add(self, window: int, ids: np.ndarray, scores: np.ndarray) -> None:
-        ids, scores = (np.concatenate(pair) for pair in zip(self.rows[window], (ids, scores)))
+        # Only rows that can be among the first are sorted.
+        near = scores >= max(self.reached(window), nth_highest(scores, self.n))
+        ids, scores = (np.concatenate(pair) for pair in zip(self.rows[window], (ids[near], scores[near])))
         first = np.lexsort((ids, -scores))[: self.n]
         self.rows[window] = ids[first], scores[first]
 
@@ -115,13 +127,14 @@ class FirstRows:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["window", "id", "score"])
 
 
-def candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Candidates]:
+def candidate_groups(batches: Iterator[pa.RecordBatch], anchors: Anchors) -> Iterator[Candidates]:
+    """The rows of ``batches`` in groups, ready to be multiplied with all ``anchors``."""
     for batch in batches:
         for at in range(0, batch.num_rows, CANDIDATES):
             rows = batch.slice(at, CANDIDATES)
             ids, labels = (np.asarray(rows.column(c), "i8") for c in (0, 1))
-            vectors = np.asarray(rows.column(2).flatten(), "i8").reshape(len(ids), -1)
-            yield Candidates(ids, labels, vectors, np.sqrt((vectors.astype("f8") ** 2).sum(1)))
+            vectors = multipliable(np.asarray(rows.column(2).flatten(), "i8").reshape(len(ids), -1), anchors.vectors)
+            yield Candidates(ids, labels, vectors, np.sqrt((vectors.astype("f8", copy=False) ** 2).sum(1)))
 
 
 def positives(rows: DataFrame, anchors: Anchors) -> DataFrame:
@@ -131,7 +144,7 @@ def positives(rows: DataFrame, anchors: Anchors) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = sent.value
         best = FirstRows(len(anchors.ids), POSITIVES)
-        for group in candidate_groups(batches):
+        for group in candidate_groups(batches, anchors):
             def wanted(i: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
                 alike = (group.labels == anchors.labels[i]) & (group.ids != anchors.ids[i])
                 return alike & (high >= max(best.reached(i), nth_highest(low[alike], POSITIVES)))
@@ -153,7 +166,7 @@ def negatives(rows: DataFrame, anchors: Anchors, known: np.ndarray, least: int,
         # Scores are whole, so the window's ends round inwards.
         bottom, top = (-(-least * known[:, 2] // 100)).tolist(), (most * known[:, 2] // 100).tolist()
         best = FirstRows(len(known), NEGATIVES)
-        for group in candidate_groups(batches):
+        for group in candidate_groups(batches, anchors):
             def wanted(i: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
                 other, found = group.labels != anchors.labels[i], np.zeros(len(low), bool)
                 for w in windows[i]:
@@ -163,8 +176,9 @@ def negatives(rows: DataFrame, anchors: Anchors, known: np.ndarray, least: int,
 
             for i, at, scores in bounded_scores(anchors, group, wanted):
                 for w in windows[i]:
-                    inside = (scores >= bottom[w]) & (scores <= top[w])
-                    best.add(w, group.ids[at][inside], scores[inside])
+                    inside = np.flatnonzero((scores >= max(bottom[w], best.reached(w))) & (scores <= top[w]))
+                    if len(inside):
+                        best.add(w, group.ids[at[inside]], scores[inside])
         yield best.table()
 
     return first_rows(rows.mapInArrow(run, "window long, id long, score long"), NEGATIVES)

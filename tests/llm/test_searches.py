@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -119,3 +120,20 @@ def test_tree_bounds_spare_most_products():
 def test_products_stay_exact():
     large = np.array([[2**30 + 1, 3]])
     assert hard_negatives.products(large, large[0]).tolist() == [(2**30 + 1) ** 2 + 9]
+
+
+def test_candidates_are_converted_once_where_products_stay_exact():
+    anchors = hard_negatives.spanning_tree(np.arange(2), np.zeros(2, int), np.array([[2**30 + 1, 3], [5, 7]]))
+    for vectors, kind in (([[1, -2], [3, 4]], "f8"), ([[2**30 + 1, 3], [3, 4]], "i8")):
+        batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([0, 1]), pa.array(vectors)], names=["vec_id", "label", "vector"])
+        (group,) = hard_negatives.candidate_groups([batch], anchors)
+        assert group.vectors.dtype == kind
+        for i, at, scores in hard_negatives.bounded_scores(anchors, group, lambda i, low, high: high > -np.inf):
+            assert scores.tolist() == (np.array(vectors) @ anchors.vectors[i]).tolist()
+
+
+def test_first_rows_keep_the_smallest_ids_of_equal_scores():
+    best = hard_negatives.FirstRows(2, 3)
+    for ids, scores in (([9, 8, 7, 6], [5, 5, 5, 5]), ([], []), ([5, 4], [4, 5]), ([3, 2], [9, 1])):
+        best.add(1, np.array(ids, "i8"), np.array(scores, "i8"))
+    assert best.table().to_pydict() == {"window": [1, 1, 1], "id": [3, 4, 6], "score": [9, 5, 5]}
